@@ -16,11 +16,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number: optional sign and digits.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 
-# One CSV field after a leading comma: either a complete quoted field (quotes
-# doubled inside) that ends at a comma or the end of the line, or any run of
-# non-comma characters.  The line gets a comma prepended, so every match
-# consumes at least that comma and empty fields are never skipped.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One CSV field after its leading comma: a run of quoted segments ("...",
+# commas allowed inside) and characters other than comma and quote; an
+# unterminated quote runs to the end of the line.  This splits exactly at the
+# commas outside double quotes.  The line gets a comma prepended, so every
+# match consumes at least one character and empty fields are never skipped.
+CSV_FIELD_PATTERN = r',((?:"[^"]*+"|"[^"]*+\z|[^,"]++)*+)'
 _QUOTED = r'^"(?:[^"]|"")*"$'
 
 
@@ -62,7 +63,7 @@ def csv_fields(line: Column | str) -> Column:
     Commas inside double quotes do not split; a quoted field loses its quotes
     and a doubled quote inside it stands for one.  Nothing is trimmed.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD_PATTERN), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(
