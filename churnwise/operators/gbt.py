@@ -1,0 +1,174 @@
+"""Class-weighted boosted-tree churn classifier on MLlib.
+
+Training uses ``GBTClassifier`` (logistic loss, row sampling, per-node
+feature sampling, per-row weights for the positive class).  Early stopping
+follows validation error with a patience window: MLlib's own
+``validationIndicatorCol`` watches the loss with a tolerance and no patience,
+so instead all rounds are fitted once, the per-round history is computed from
+the trees' individual outputs, and the model is refitted to the stopping
+length (same seed and input give the same first trees).
+
+Missing inputs are allowed: ``InputsToVector`` maps them to a sentinel far
+below any real value, so every split sends them to its lower side.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+
+from churnwise.operators import metrics
+
+MISSING_SENTINEL = -1.0e9
+
+
+class InputsToVector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """array<double> model inputs -> ML vector, NULL/NaN -> MISSING_SENTINEL."""
+
+    inputCol = Param(Params._dummy(), "inputCol", "input array column", typeConverter=TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "output vector column", typeConverter=TypeConverters.toString)
+
+    def __init__(self, inputCol: str = "inputs", outputCol: str = "features"):
+        super().__init__()
+        self._setDefault(inputCol="inputs", outputCol="features")
+        self._set(inputCol=inputCol, outputCol=outputCol)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        arr = F.transform(
+            F.col(self.getOrDefault(self.inputCol)),
+            lambda x: F.coalesce(F.nanvl(x, F.lit(None).cast("double")), F.lit(MISSING_SENTINEL)),
+        )
+        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(arr))
+
+
+@dataclass
+class BoostingParams:
+    """Settings of the reference training run."""
+
+    max_depth: int = 6
+    eta: float = 0.1
+    subsample: float = 0.8
+    colsample_bytree: float = 0.8
+    num_round: int = 100
+    scale_pos_weight: float = 2.77
+    early_stopping_rounds: int = 10
+    seed: int = 42
+
+
+def with_weight(df: DataFrame, scale_pos_weight: float, label: str = "label") -> DataFrame:
+    """Per-row training weight: scale_pos_weight for positives, 1 otherwise."""
+    return df.withColumn("weight", F.when(F.col(label) == 1, F.lit(scale_pos_weight)).otherwise(F.lit(1.0)))
+
+
+def fit_gbt(train: DataFrame, params: BoostingParams, rounds: int | None = None) -> GBTClassificationModel:
+    """Fits the ensemble on (label, features, weight) rows."""
+    gbt = GBTClassifier(
+        featuresCol="features", labelCol="label", weightCol="weight",
+        lossType="logistic", maxDepth=params.max_depth, stepSize=params.eta,
+        subsamplingRate=params.subsample, featureSubsetStrategy=str(params.colsample_bytree),
+        maxIter=rounds or params.num_round, seed=params.seed, maxBins=32, checkpointInterval=10,
+    )
+    return gbt.fit(train)
+
+
+def probability(df: DataFrame, col: str = "probability") -> DataFrame:
+    """Adds ``p``, the positive-class probability."""
+    return df.withColumn("p", vector_to_array(F.col(col))[1])
+
+
+def score(model, df: DataFrame) -> DataFrame:
+    """Applies a fitted model or pipeline and keeps ``p`` (drops ML columns)."""
+    out = probability(model.transform(df))
+    return out.drop("rawPrediction", "probability", "prediction")
+
+
+_HISTORY_SCHEMA = StructType([
+    StructField("split", StringType()), StructField("round", IntegerType()),
+    StructField("label", IntegerType()), StructField("p", DoubleType()),
+])
+
+
+def _cumulative_margins(batches):
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        contrib = np.stack(pdf["contrib"].to_numpy())
+        margins = np.cumsum(contrib, axis=1)
+        n, t = margins.shape
+        p = 1.0 / (1.0 + np.exp(-2.0 * margins))
+        yield pd.DataFrame({
+            "split": np.repeat(pdf["split"].to_numpy(), t),
+            "round": np.tile(np.arange(t, dtype=np.int32), n),
+            "label": np.repeat(pdf["label"].to_numpy().astype(np.int32), t),
+            "p": p.reshape(-1),
+        })
+
+
+def per_round_scores(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """(split, round, label, p): the probability from the first round + 1
+    trees for every row.  Each tree's output is computed JVM-side; only the
+    running sum per row (a NumPy cumsum over a batch) runs in Python."""
+    out = rows.select("split", "label", "features")
+    names = []
+    for i, tree in enumerate(model.trees):
+        name = f"__t{i}"
+        out = tree.setFeaturesCol("features").setPredictionCol(name).transform(out)
+        names.append(name)
+    weights = model.treeWeights
+    contrib = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, weights)])
+    return out.select("split", F.col("label").cast("int"), contrib.alias("contrib")).mapInPandas(
+        _cumulative_margins, _HISTORY_SCHEMA
+    )
+
+
+def eval_history(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """Per split and round: exact ROC AUC and error at 0.5, unweighted."""
+    per_round = per_round_scores(model, rows)
+    aucs = metrics.exact_auc(per_round, ["split", "round"])
+    errors = metrics.error_rate(per_round, ["split", "round"])
+    return aucs.join(errors, ["split", "round"]).select("split", "round", "auc", F.col("error_rate").alias("error"))
+
+
+def early_stopping(validation_history: DataFrame, patience: int = 10) -> DataFrame:
+    """best_round, stop_round, trees, best_error from per-round validation error.
+
+    best(r) is the earliest round with the lowest error in rounds 0..r; the
+    stop round is the first r with r - best(r) = patience, else the last
+    round.  The window spans the rounds of one run (bounded by num_round).
+    """
+    w = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    best = F.min(F.struct("error", "round")).over(w).getField("round")
+    h = validation_history.select("round", best.alias("best"))
+    hit = F.when(F.col("round") - F.col("best") == patience, F.col("round"))
+    stop = h.agg(F.coalesce(F.min(hit), F.max("round"))).scalar()
+    seen = validation_history.where(F.col("round") <= stop).agg(
+        F.min(F.struct("error", "round")).alias("b"), F.max("round").alias("stop_round")
+    )
+    return seen.where(F.col("stop_round").isNotNull()).select(
+        F.col("b.round").cast("int").alias("best_round"),
+        F.col("stop_round").cast("int"),
+        (F.col("stop_round") + 1).cast("int").alias("trees"),
+        F.col("b.error").alias("best_error"),
+    )
+
+
+def build_scoring_pipeline(features_stage, encoder, model: GBTClassificationModel) -> PipelineModel:
+    """Raw rows -> features -> codes -> vector -> boosted trees."""
+    return PipelineModel(stages=[features_stage, encoder, InputsToVector(), model])
+
+
+def request_tail(pipeline: PipelineModel) -> PipelineModel:
+    """The part of a scoring pipeline that takes encoded ``inputs`` arrays."""
+    stages = pipeline.stages
+    start = next(i for i, s in enumerate(stages) if isinstance(s, InputsToVector))
+    return PipelineModel(stages=stages[start:])
