@@ -204,3 +204,25 @@ FROM u GROUP BY flag, value
 PREVIEW_SQL = """
 SELECT * FROM featured ORDER BY ALL ASC NULLS FIRST LIMIT 5
 """
+
+_DOUBLE_COLUMNS = {"MonthlyCharges", "TotalCharges", "tenure_years", "charges_per_tenure",
+                   "avg_monthly_charges", "service_adoption_rate"}
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLE_COLUMNS else f"({c} IS NULL)"
+
+
+MISSING_VALUES_SQL = (
+    "SELECT count(*)::BIGINT AS rows, (33 * count(*))::BIGINT AS cells, coalesce(sum("
+    + " + ".join(f"{_missing_sql(c)}::INT" for c in S.FEATURED_COLUMNS)
+    + "), 0)::BIGINT AS missing_cells FROM featured"
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", {i + 1} AS position, "
+    f"'{column_role(c, c not in _DOUBLE_COLUMNS and dict(S.ENGINEERED).get(c) is None and c not in S.RAW_INT_COLUMNS)}' AS role, "
+    f"(count(*) FILTER (WHERE {_missing_sql(c)}))::BIGINT AS missing, {str(c in S.CHECKED_COLUMNS).lower()} AS checked "
+    "FROM featured"
+    for i, c in enumerate(S.FEATURED_COLUMNS)
+)
