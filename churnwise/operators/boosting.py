@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions import searchsorted
+from churnwise.session import checkpoint_root
 
 log = logging.getLogger("churnwise")
 
@@ -263,6 +264,7 @@ class HistogramBooster:
         code is compiled once per training run rather than once per job.
         """
         p = self.p
+        checkpoint_root(train.sparkSession)
         n_features = len(train.first()["features"])
         cuts = quantile_cuts(train, n_features, p.max_bins)
         rng = np.random.default_rng(p.seed)

@@ -3,11 +3,14 @@
 Everything a job writes for itself goes under the session's checkpoint
 directory (``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``), which
 on a cluster is a shared file system every executor can reach.  The library
-never falls back to a machine-local temporary folder.
+never falls back to a machine-local temporary folder on a cluster; only a
+``local[...]`` session without a configured directory gets a fresh folder of
+its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir to a shared folder "
