@@ -132,11 +132,14 @@ def per_round_scores(model: GBTClassificationModel, rows: DataFrame) -> DataFram
 
 
 def eval_history(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    """Per split and round: exact ROC AUC and error at 0.5, unweighted."""
+    """Per split and round: exact ROC AUC and error at 0.5, unweighted.
+
+    The per-round scores (rows x rounds) feed one AUC pass that also counts
+    the misclassified rows, so the trees are applied once per row."""
     per_round = per_round_scores(model, rows)
-    aucs = metrics.exact_auc(per_round, ["split", "round"])
-    errors = metrics.error_rate(per_round, ["split", "round"])
-    return aucs.join(errors, ["split", "round"]).select("split", "round", "auc", F.col("error_rate").alias("error"))
+    return metrics.exact_auc(per_round, ["split", "round"], error_threshold=0.5).select(
+        "split", F.col("round").cast("int").alias("round"), "auc", "error"
+    )
 
 
 def early_stopping(validation_history: DataFrame, patience: int = 10) -> DataFrame:

@@ -1,12 +1,11 @@
 """Classification metrics over any table of (group..., label, score).
 
-ROC AUC is computed exactly, without collecting scores anywhere: scores are
-first aggregated to (group, score) -> (positives, negatives); the distinct
-scores of each group are then cut into buckets at approximate quantiles, so
-the running count of negatives below each score is a windowed sum inside a
-bucket plus a per-bucket offset.  No task ever holds more than about
-1/buckets of one group's distinct scores, even when a single group (or a
-single score value) holds most rows.
+ROC AUC is computed exactly, without collecting scores anywhere and reading
+its input once: rows collapse to distinct scores inside fixed-width,
+monotone score buckets; a running sum inside each bucket and another over
+the bucket totals give every score the number of negatives below it.  No
+task ever holds more than one bucket of one group's distinct scores, even
+when a single group (or a single score value) holds most rows.
 """
 
 from __future__ import annotations
@@ -34,47 +33,94 @@ def _quantile_cuts(df: DataFrame, group_cols: list[str], score: str, buckets: in
     )
 
 
+# Fixed-width score buckets per unit of score on [-1, 1] (probabilities and
+# their negations); scores outside that range share one bucket on each side.
+SCORE_BUCKETS = 1 << 20
+
+
+def score_bucket(score: Column, per_unit: int = SCORE_BUCKETS) -> Column:
+    """A monotone bucket number of a score that needs no pass over the data."""
+    return (
+        F.when(score < F.lit(-1.0), F.lit(-per_unit - 1))
+        .when(score > F.lit(1.0), F.lit(per_unit + 1))
+        .otherwise(F.floor(score * F.lit(float(per_unit))))
+        .cast("long")
+    )
+
+
 def exact_auc(
     scored: DataFrame,
     group_cols: list[str],
     label: str = "label",
     score: str = "p",
-    buckets: int = 256,
+    error_threshold: float | None = None,
+    buckets_per_unit: int = SCORE_BUCKETS,
 ) -> DataFrame:
     """Exact ROC AUC per group; ties count one half; NULL when a class is absent.
 
-    Returns group columns, ``positives``, ``negatives`` and ``auc``.  Rows with
-    a NULL score or label must be removed by the caller.
+    Returns group columns, ``positives``, ``negatives`` and ``auc``; with
+    ``error_threshold``, also ``error``, the share of rows whose prediction
+    (score strictly above the threshold) differs from the label.  Rows with
+    a NULL or NaN score or a NULL label must be removed by the caller.
+
+    One linear pipeline, reading its input once:
+
+    1. rows collapse to (group, bucket, score) -> (positives, negatives),
+       combined map-side, so a score value holding most rows is one row per
+       task before the shuffle;
+    2. inside a (group, bucket) window, each distinct score gets the number
+       of negatives below it in the bucket; buckets are monotone in the score
+       and by default 2**20 per unit wide, so no task holds more than one bucket of
+       distinct scores (``buckets_per_unit`` sets the width; the result does
+       not depend on it);
+    3. per bucket, the wins ``sum(pos * (below + neg / 2))`` and the class
+       counts are summed (same partitioning, no shuffle);
+    4. per group, a running sum over the (at most 2**21 + 2) bucket totals
+       gives the negatives in lower buckets, and
+       ``u = sum(bucket wins + bucket positives * negatives below the bucket)``.
+
+    Pair counts are exact integers (``decimal(38,0)``, kept doubled so the
+    halves of ties stay whole); only the final ratio is a double.
     """
     g = list(group_cols)
+    wide = "decimal(38,0)"
+    s = F.col(score)
     is_pos = (F.col(label) == 1).cast("long")
-    distinct = scored.groupBy(*g, score).agg(
-        F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")
-    )
-    cuts = _quantile_cuts(distinct, g, score, buckets, "cuts")
-    bucketed = null_safe_join(distinct, cuts, g).select(
-        *g, score, "pos", "neg", searchsorted("cuts", score, buckets).alias("bucket")
-    )
-    offsets = bucketed.groupBy(*g, "bucket").agg(F.sum("neg").alias("bneg"))
-    offsets = offsets.select(
-        *g, "bucket",
-        (F.sum("bneg").over(Window.partitionBy(*g).orderBy("bucket")) - F.col("bneg")).alias("offset"),
+    aggs = [F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")]
+    per_score = scored.select(*g, score_bucket(s, buckets_per_unit).alias("__bucket"), s.alias("__score"), label).groupBy(
+        *g, "__bucket", "__score"
+    ).agg(*[a for a in aggs])
+    if error_threshold is None:
+        wrong = F.lit(0)
+    else:
+        wrong = F.when(F.col("__score") > F.lit(error_threshold), F.col("neg")).otherwise(F.col("pos"))
+    within = Window.partitionBy(*g, "__bucket").orderBy("__score").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(within), F.lit(0))
+    ranked = per_score.select(*g, "__bucket", "pos", "neg", below.alias("below"), wrong.alias("wrong"))
+    twice_wins = F.col("pos").cast(wide) * (F.lit(2) * F.col("below").cast(wide) + F.col("neg").cast(wide))
+    per_bucket = ranked.groupBy(*g, "__bucket").agg(
+        F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"),
+        F.sum(twice_wins).alias("bwins2"), F.sum("wrong").alias("bwrong"),
     )
-    local = Window.partitionBy(*g, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn("below", F.coalesce(F.sum("neg").over(local), F.lit(0)))
-    ranked = null_safe_join(ranked, offsets, g + ["bucket"])
-    wins = F.col("pos").cast("double") * (
-        (F.col("offset") + F.col("below")).cast("double") + F.col("neg").cast("double") / 2.0
+    lower = Window.partitionBy(*g).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("neg_lower", F.coalesce(F.sum("bneg").over(lower), F.lit(0)))
+    cross2 = F.lit(2) * F.col("bpos").cast(wide) * F.col("neg_lower").cast(wide)
+    totals = per_bucket.groupBy(*g).agg(
+        F.sum("bpos").cast("bigint").alias("positives"),
+        F.sum("bneg").cast("bigint").alias("negatives"),
+        F.sum(F.col("bwins2") + cross2).alias("u2"),
+        F.sum("bwrong").cast("bigint").alias("wrong"),
     )
-    return ranked.groupBy(*g).agg(
-        F.sum("pos").cast("bigint").alias("positives"),
-        F.sum("neg").cast("bigint").alias("negatives"),
-        F.sum(wins).alias("u"),
-    ).select(
-        *g, "positives", "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("u") / (F.col("positives").cast("double") * F.col("negatives").cast("double"))).alias("auc"),
+    pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
+    auc = F.when(
+        (F.col("positives") > 0) & (F.col("negatives") > 0),
+        F.col("u2").cast("double") / F.lit(2.0) / pairs,
     )
+    out = [*g, "positives", "negatives", auc.alias("auc")]
+    if error_threshold is not None:
+        rows = F.col("positives") + F.col("negatives")
+        out.append((F.col("wrong").cast("double") / rows.cast("double")).alias("error"))
+    return totals.select(*out)
 
 
 def binned_auc(

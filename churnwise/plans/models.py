@@ -79,8 +79,8 @@ def run_training(spark: SparkSession, subscribers_path: str, work_dir: str,
     scores_path = f"{work_dir}/scores"
     gbt.score(final, rows).select(S.KEY, "split", "label", "p").write.mode("overwrite").parquet(scores_path)
     scores = spark.read.parquet(scores_path)
-    for r in metrics.exact_auc(scores, ["split"]).join(metrics.error_rate(scores, ["split"]), "split").collect():
-        log.info("%s: auc %.4f, error %.4f", r["split"], r["auc"] or float("nan"), r["error_rate"])
+    for r in metrics.exact_auc(scores, ["split"], error_threshold=0.5).collect():
+        log.info("%s: auc %.4f, error %.4f", r["split"], r["auc"] or float("nan"), r["error"])
     for r in metrics.classification_report(scores.where(F.col("split") == "validation"), []).collect():
         log.info("validation %s: precision %s recall %s f1 %s support %s",
                  r["row"], r["precision"], r["recall"], r["f1"], r["support"])

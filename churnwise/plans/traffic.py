@@ -43,8 +43,7 @@ def capture_traffic(spark: SparkSession, tables_dir: str, output_dir: str | None
 def live_auc_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, responses = _logs(spark, tables_dir)
     scores = T.live_scores(requests, responses, customer_labels(load_subscribers(spark, tables_dir)))
-    aucs = metrics.exact_auc(scores, ["model_name"])
-    counts = scores.groupBy("model_name").count()
-    return aucs.join(counts, "model_name").selectExpr(
-        "model_name", "count AS requests", "positives", "negatives", "auc"
+    # every scored request is labelled, so requests = positives + negatives
+    return metrics.exact_auc(scores, ["model_name"]).selectExpr(
+        "model_name", "positives + negatives AS requests", "positives", "negatives", "auc"
     )

@@ -49,14 +49,19 @@ def test_exact_auc_against_pair_counting(spark):
     rows += [("a", rng.randint(0, 1), 0.5) for _ in range(300)]
     rows += [("d", 1, rng.random()) for _ in range(20)]
     df = spark.createDataFrame(rows, "g string, label int, p double")
-    got = {r.g: r for r in metrics.exact_auc(df, ["g"], buckets=16).collect()}
-    for g in ["a", "b", "c", None, "d"]:
-        expect = brute_auc([(y, p) for gg, y, p in rows if gg == g])
-        if expect is None:
-            assert got[g].auc is None
-        else:
-            assert got[g].auc == pytest.approx(expect, abs=1e-12)
-        assert got[g].positives == sum(1 for gg, y, _ in rows if gg == g and y == 1)
+    for per_unit in (4, metrics.SCORE_BUCKETS):
+        got = {r.g: r for r in metrics.exact_auc(df, ["g"], error_threshold=0.5,
+                                                 buckets_per_unit=per_unit).collect()}
+        for g in ["a", "b", "c", None, "d"]:
+            mine = [(y, p) for gg, y, p in rows if gg == g]
+            expect = brute_auc(mine)
+            if expect is None:
+                assert got[g].auc is None
+            else:
+                assert got[g].auc == pytest.approx(expect, abs=1e-12)
+            assert got[g].positives == sum(1 for y, _ in mine if y == 1)
+            wrong = sum(1 for y, p in mine if (1 if p > 0.5 else 0) != y)
+            assert got[g].error == pytest.approx(wrong / len(mine), abs=1e-15)
 
 
 def test_auc_negation_law(spark, odd):
