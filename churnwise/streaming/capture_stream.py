@@ -1,24 +1,34 @@
 """The capture log kept current from the request and response logs as streams.
 
-Both logs become one stream of events keyed by request_id.  Exact repeats of
-a response row are dropped by streaming deduplication; a streaming
-aggregation per request_id then keeps the request's input, the number of
-distinct replies and the final reply (latest responded_at, ties to the lower
-status code, then body).  In update mode every batch emits the requests it
-changed -- a late reply, or a request logged after its replies -- and the
-sink appends them as a new version; the capture table is the latest version
-per request_id, restricted to requests that have been logged.  State lives
-in the state store under the checkpoint, so a restart neither loses nor
-repeats anything.
+Both logs become one stream of events keyed by request_id, each log with a
+watermark on the time its rows were written (``logged_at``,
+``responded_at``).  ``applyInPandasWithState`` keeps, per request, only what
+the capture row needs: the request's input once it has been logged, the
+final reply so far (latest responded_at, ties to the lower status code, then
+body), the number of distinct replies and 64-bit fingerprints of the reply
+rows already counted, so an exact repeat of a reply counts once.  Every
+batch emits the requests it changed -- a late reply, or a request logged
+after its replies -- and the sink appends them as a new version; the capture
+table is the latest version per request_id.
+
+State is bounded: a request's state expires (event-time timeout) once the
+watermark is ``max_lag`` past the last log row seen for it, so the state
+store holds the requests of the last ``max_lag`` of log time, not the whole
+log.  A reply logged more than ``max_lag`` after its request's last activity
+no longer changes the capture row.  The state store lives under the
+checkpoint, so a restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
 
 import logging
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -46,47 +56,150 @@ RESPONSES_SCHEMA = StructType([
 ])
 
 
-def capture_updates(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Streaming (or batch) aggregation: per request_id, its input and its
-    replies so far.  ``request`` is NULL until the request row is seen."""
+EVENTS_COLUMNS = [
+    "request_id", "event_time", "event_ms", "is_reply", "endpoint", S.KEY, "sent_us", "content_type", "body",
+    "status_code", "reply_body", "model_name", "responded_us", "fingerprint",
+]
+
+# What one request's state holds (times as microseconds since the epoch).
+STATE_SCHEMA = StructType([
+    StructField("has_request", BooleanType()),
+    StructField("endpoint", StringType()), StructField(S.KEY, StringType()),
+    StructField("sent_us", LongType()), StructField("content_type", StringType()),
+    StructField("body", StringType()),
+    StructField("attempts", IntegerType()),
+    StructField("status_code", IntegerType()), StructField("reply_body", StringType()),
+    StructField("model_name", StringType()), StructField("responded_us", LongType()),
+    StructField("seen", StringType()),
+    StructField("last_event_ms", LongType()),
+])
+
+UPDATE_SCHEMA = StructType([StructField("request_id", LongType())] + [
+    f for f in STATE_SCHEMA.fields if f.name not in ("has_request", "seen", "last_event_ms")
+])
+
+
+def capture_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Both logs as one table of events with a shared layout (JVM-side)."""
+    none = {
+        "string": F.lit(None).cast("string"), "long": F.lit(None).cast("long"), "int": F.lit(None).cast("int"),
+    }
     req = requests.select(
-        "request_id",
-        F.struct("endpoint", S.KEY, "sent_at", "content_type", "body").alias("request"),
-        F.lit(None).cast("struct<k:bigint,status_code:int,body:string,model_name:string,responded_at:timestamp>")
-        .alias("reply"),
+        "request_id", F.col("logged_at").alias("event_time"), F.unix_millis("logged_at").alias("event_ms"),
         F.lit(0).alias("is_reply"),
+        "endpoint", S.KEY, F.unix_micros("sent_at").alias("sent_us"), "content_type", "body",
+        none["int"].alias("status_code"), none["string"].alias("reply_body"), none["string"].alias("model_name"),
+        none["long"].alias("responded_us"), none["string"].alias("fingerprint"),
     )
-    rsp = responses.dropDuplicates().select(
-        "request_id",
-        F.lit(None).cast("struct<endpoint:string,customerID:string,sent_at:timestamp,content_type:string,body:string>")
-        .alias("request"),
-        F.struct(
-            (-F.unix_micros("responded_at")).alias("k"), "status_code", "body", "model_name", "responded_at"
-        ).alias("reply"),
+    rsp = responses.select(
+        "request_id", F.col("responded_at").alias("event_time"), F.unix_millis("responded_at").alias("event_ms"),
         F.lit(1).alias("is_reply"),
+        none["string"].alias("endpoint"), none["string"].alias(S.KEY), none["long"].alias("sent_us"),
+        none["string"].alias("content_type"), none["string"].alias("body"),
+        "status_code", F.col("body").alias("reply_body"), "model_name",
+        F.unix_micros("responded_at").alias("responded_us"),
+        F.xxhash64("status_code", "body", "model_name", "latency_ms", "responded_at").cast("string")
+        .alias("fingerprint"),
+    )
+    return req.unionByName(rsp).select(*EVENTS_COLUMNS)
+
+
+def _reply_key(status_code, body, responded_us):
+    # the final reply is the smallest key: latest time, then lower status, then lower body
+    return (-int(responded_us), int(status_code), body if body is not None else "")
+
+
+def make_update_fn(max_lag_ms: int):
+    """The per-request state update run by ``applyInPandasWithState``."""
+
+    def update(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists and state.get[-1] + max_lag_ms < state.getCurrentWatermarkMs():
+            # expired, but new rows came in the same batch: they start afresh
+            state.remove()
+        if state.exists:
+            (has_request, endpoint, customer, sent_us, content_type, body, attempts,
+             status_code, reply_body, model_name, responded_us, seen, last_event_ms) = state.get
+        else:
+            has_request, endpoint, customer, sent_us, content_type, body = False, None, None, None, None, None
+            attempts, status_code, reply_body, model_name, responded_us = 0, None, None, None, None
+            seen, last_event_ms = "", None
+        fingerprints = set(seen.split(",")) if seen else set()
+        changed = False
+        for pdf in batches:
+            if len(pdf):
+                latest = int(pdf["event_ms"].max())
+                last_event_ms = latest if last_event_ms is None else max(last_event_ms, latest)
+            reqs = pdf[pdf["is_reply"] == 0]
+            if len(reqs) and not has_request:
+                r = reqs.iloc[0]
+                has_request, endpoint, customer = True, r["endpoint"], r[S.KEY]
+                sent_us = None if r["sent_us"] is None or r["sent_us"] != r["sent_us"] else int(r["sent_us"])
+                content_type, body = r["content_type"], r["body"]
+                changed = True
+            for r in pdf[pdf["is_reply"] == 1].itertuples(index=False):
+                fp = r.fingerprint
+                if fp in fingerprints:
+                    continue
+                fingerprints.add(fp)
+                attempts += 1
+                changed = True
+                if status_code is None or _reply_key(r.status_code, r.reply_body, r.responded_us) < _reply_key(
+                    status_code, reply_body, responded_us
+                ):
+                    status_code, reply_body = int(r.status_code), r.reply_body
+                    model_name, responded_us = r.model_name, int(r.responded_us)
+        state.update((has_request, endpoint, customer, sent_us, content_type, body, attempts,
+                      status_code, reply_body, model_name, responded_us, ",".join(sorted(fingerprints)),
+                      last_event_ms))
+        expire = max(last_event_ms + max_lag_ms, state.getCurrentWatermarkMs() + 1)
+        state.setTimeoutTimestamp(expire)
+        if changed and has_request:
+            yield pd.DataFrame([{
+                "request_id": key[0], "endpoint": endpoint, S.KEY: customer, "sent_us": sent_us,
+                "content_type": content_type, "body": body, "attempts": attempts,
+                "status_code": status_code, "reply_body": reply_body, "model_name": model_name,
+                "responded_us": responded_us,
+            }])
+
+    return update
+
+
+def capture_updates(requests: DataFrame, responses: DataFrame, max_lag: str = "30 days",
+                    delay: str = "1 hour") -> DataFrame:
+    """Streaming state per request_id -> changed requests as flat rows.
+
+    ``delay`` is how far out of order rows may come within one log (the logs
+    are written in time order, so little is needed); ``max_lag`` how long a
+    request's state waits for more log rows."""
+    events = capture_events(
+        requests.withWatermark("logged_at", delay), responses.withWatermark("responded_at", delay)
     )
-    return req.unionByName(rsp).groupBy("request_id").agg(
-        F.max("request").alias("request"),
-        F.sum("is_reply").cast("int").alias("attempts"),
-        F.min("reply").alias("final"),
+    max_lag_ms = int(spark_interval_ms(max_lag))
+    return events.groupBy("request_id").applyInPandasWithState(
+        make_update_fn(max_lag_ms), UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
 
 
+def spark_interval_ms(text: str) -> int:
+    """Milliseconds of an interval such as '30 days' or '12 hours'."""
+    amount, unit = text.split()
+    per = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000, "week": 604_800_000}
+    return int(float(amount) * per[unit.rstrip("s")])
+
+
 def capture_rows(updates: DataFrame) -> DataFrame:
-    """Aggregated state -> capture log rows (requests only)."""
-    return updates.where(F.col("request").isNotNull()).select(
-        "request_id",
-        F.col("request.endpoint").alias("endpoint"),
-        F.col(f"request.{S.KEY}").alias(S.KEY),
-        F.col("request.sent_at").alias("sent_at"),
-        F.struct(F.col("request.content_type").alias("content_type"), F.col("request.body").alias("body")).alias("input"),
-        F.when(
-            F.col("final").isNotNull(),
-            F.struct(
-                F.col("final.status_code").alias("status_code"), F.col("final.body").alias("body"),
-                F.col("final.model_name").alias("model_name"), F.col("final.responded_at").alias("responded_at"),
-            ),
-        ).alias("output"),
+    """Flat capture updates -> capture log rows."""
+    output = F.struct(
+        F.col("status_code"), F.col("reply_body").alias("body"), F.col("model_name"),
+        F.timestamp_micros("responded_us").alias("responded_at"),
+    )
+    return updates.select(
+        "request_id", "endpoint", S.KEY, F.timestamp_micros("sent_us").alias("sent_at"),
+        F.struct("content_type", "body").alias("input"),
+        F.when(F.col("status_code").isNotNull(), output).alias("output"),
         F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"),
     )
 
@@ -99,13 +212,14 @@ def run_capture_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    max_lag: str = "30 days",
 ):
     requests = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
         .parquet(requests_source)
     responses = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
         .parquet(responses_source)
     writer = (
-        capture_updates(requests, responses).writeStream.outputMode("update")
+        capture_updates(requests, responses, max_lag).writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: write_batch(df, output, bid))
         .option("checkpointLocation", checkpoint)
     )

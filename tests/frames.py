@@ -82,3 +82,17 @@ def assert_same_rows(spark_df, con, sql: str, tol: float = 1e-9):
     right.sort(key=key)
     for a, b in zip(left, right):
         assert all(_close(x, y, tol) for x, y in zip(a, b)), (a, b)
+
+
+def assert_same_frames(got, want, tol: float = 1e-9):
+    """Multiset equality of two Spark results with the same columns."""
+    cols = list(want.columns)
+    assert list(got.columns) == cols, (list(got.columns), cols)
+    left = rows_of([r.asDict(recursive=True) for r in got.collect()], cols)
+    right = rows_of([r.asDict(recursive=True) for r in want.collect()], cols)
+    assert len(left) == len(right), (len(left), len(right))
+    key = lambda row: tuple(repr(x[0]) + repr(x[1:]) if x[0] != "num" else "num%.6g" % x[1] for x in row)
+    left.sort(key=key)
+    right.sort(key=key)
+    for a, b in zip(left, right):
+        assert all(_close(x, y, tol) for x, y in zip(a, b)), (a, b)
