@@ -49,7 +49,7 @@ MISSING_BIN = -1
 
 @dataclass
 class XGBParams:
-    """The twelve hyperparameters, with the reference trainer's defaults."""
+    """The twelve hyperparameters, with the default training settings."""
 
     max_depth: int = 6
     eta: float = 0.1

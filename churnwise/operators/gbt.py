@@ -53,7 +53,7 @@ class InputsToVector(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 @dataclass
 class BoostingParams:
-    """Settings of the reference training run."""
+    """The default training settings of the churn classifier."""
 
     max_depth: int = 6
     eta: float = 0.1
