@@ -134,8 +134,21 @@ def reply_summary(responses: DataFrame) -> DataFrame:
     )
 
 
-def capture_log(requests: DataFrame, summary: DataFrame) -> DataFrame:
-    """One capture row per request: its input and its final output."""
+def captured(request_id: Column, sample_percent: float) -> Column:
+    """Whether a request is in the captured share: a stable hash of its id
+    falls below the percentage (in hundredths of a percent), so a request is
+    captured or not whatever job or batch sees it."""
+    if sample_percent >= 100:
+        return F.lit(True)
+    bucket = F.pmod(F.xxhash64(request_id), F.lit(10_000))
+    return bucket < F.lit(int(round(sample_percent * 100)))
+
+
+def capture_log(requests: DataFrame, summary: DataFrame, sample_percent: float = 100.0) -> DataFrame:
+    """One capture row per captured request: its input and its final output.
+    ``sample_percent`` is the share of requests captured (all by default)."""
+    if sample_percent < 100:
+        requests = requests.where(captured(F.col("request_id"), sample_percent))
     return requests.join(summary, "request_id", "left").select(
         "request_id", "endpoint", S.KEY, "sent_at",
         F.struct("content_type", "body").alias("input"),
@@ -144,8 +157,8 @@ def capture_log(requests: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def capture_traffic(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    return capture_log(requests, reply_summary(responses))
+def capture_traffic(requests: DataFrame, responses: DataFrame, sample_percent: float = 100.0) -> DataFrame:
+    return capture_log(requests, reply_summary(responses), sample_percent)
 
 
 def live_scores(requests: DataFrame, responses: DataFrame, labels: DataFrame) -> DataFrame:

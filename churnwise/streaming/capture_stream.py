@@ -39,6 +39,7 @@ from pyspark.sql.types import (
 )
 
 from churnwise import schema as S
+from churnwise.operators.traffic import captured
 from churnwise.streaming.sinks import latest_versions, write_batch
 
 log = logging.getLogger("churnwise")
@@ -168,12 +169,17 @@ def make_update_fn(max_lag_ms: int):
 
 
 def capture_updates(requests: DataFrame, responses: DataFrame, max_lag: str = "30 days",
-                    delay: str = "1 hour") -> DataFrame:
+                    delay: str = "1 hour", sample_percent: float = 100.0) -> DataFrame:
     """Streaming state per request_id -> changed requests as flat rows.
 
     ``delay`` is how far out of order rows may come within one log (the logs
     are written in time order, so little is needed); ``max_lag`` how long a
-    request's state waits for more log rows."""
+    request's state waits for more log rows.  With ``sample_percent`` below
+    100, both logs keep only the captured share of request ids, so replies of
+    requests that are not captured never enter the state store."""
+    if sample_percent < 100:
+        requests = requests.where(captured(F.col("request_id"), sample_percent))
+        responses = responses.where(captured(F.col("request_id"), sample_percent))
     events = capture_events(
         requests.withWatermark("logged_at", delay), responses.withWatermark("responded_at", delay)
     )
@@ -213,13 +219,14 @@ def run_capture_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     max_lag: str = "30 days",
+    sample_percent: float = 100.0,
 ):
     requests = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
         .parquet(requests_source)
     responses = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
         .parquet(responses_source)
     writer = (
-        capture_updates(requests, responses, max_lag).writeStream.outputMode("update")
+        capture_updates(requests, responses, max_lag, sample_percent=sample_percent).writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: write_batch(df, output, bid))
         .option("checkpointLocation", checkpoint)
     )

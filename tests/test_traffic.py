@@ -40,3 +40,17 @@ def test_validation_rules_on_built_requests(spark):
     assert out[5].reason == "bad_value"
     assert (out[6].records, out[6].reason) == (1, "field_count")
     assert out[7].accepted
+
+
+def test_capture_share_is_a_stable_subset(spark, odd):
+    req = spark.read.parquet(f"{odd}/score_requests.parquet")
+    rsp = spark.read.parquet(f"{odd}/score_responses.parquet")
+    full = T.capture_traffic(req, rsp)
+    part = T.capture_traffic(req, rsp, sample_percent=30)
+    again = T.capture_traffic(req.repartition(7), rsp, sample_percent=30)
+    n, k = full.count(), part.count()
+    assert 0.25 * n < k < 0.35 * n
+    assert part.select("request_id").exceptAll(full.select("request_id")).count() == 0
+    assert sorted(r[0] for r in part.select("request_id").collect()) == \
+        sorted(r[0] for r in again.select("request_id").collect())
+    assert T.capture_traffic(req, rsp, sample_percent=0).count() == 0
