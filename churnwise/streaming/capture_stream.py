@@ -1,22 +1,31 @@
 """The capture log kept current from the request and response logs as streams.
 
-Both logs become one stream of events keyed by request_id, each log with a
-watermark on the time its rows were written (``logged_at``,
-``responded_at``).  ``applyInPandasWithState`` keeps, per request, only what
-the capture row needs: the request's input once it has been logged, the
-final reply so far (latest responded_at, ties to the lower status code, then
-body), the number of distinct replies and 64-bit fingerprints of the reply
-rows already counted, so an exact repeat of a reply counts once.  Every
-batch emits the requests it changed -- a late reply, or a request logged
-after its replies -- and the sink appends them as a new version; the capture
-table is the latest version per request_id.
-
-State is bounded: a request's state expires (event-time timeout) once the
-watermark is ``max_lag`` past the last log row seen for it, so the state
-store holds the requests of the last ``max_lag`` of log time, not the whole
-log.  A reply logged more than ``max_lag`` after its request's last activity
-no longer changes the capture row.  The state store lives under the
-checkpoint, so a restart neither loses nor repeats anything.
+Two ways to run it, both exactly the batch capture log once caught up:
+
+* ``run_capture_stream`` (the capture table).  Every capture field merges
+  across any split of the logs -- the input is the request's row, attempts
+  count distinct reply rows, the final reply is the smallest reply key -- so
+  the stream keeps no state at all: each micro-batch stores its request rows
+  and its distinct reply rows (with a 64-bit fingerprint of the whole reply
+  row) in its own idempotent batch folder, and ``read_capture_table`` merges
+  the batches on read with the batch capture operators.  A reply or request
+  logged any time later still pairs; the work per batch is proportional to
+  the batch, and a periodic compaction can fold old batches together.
+
+* ``run_capture_change_feed`` (a feed of changed capture rows).  Each log
+  gets a watermark on the time its rows were written (``logged_at``,
+  ``responded_at``) and ``applyInPandasWithState`` keeps, per request, only
+  what the capture row needs: the input once logged, the final reply so far,
+  the number of distinct replies and the fingerprints of the reply rows
+  already counted.  Every batch emits the requests it changed, appended as a
+  new version; ``read_capture_changes`` takes the latest version per
+  request_id.  State is bounded: it expires (event-time timeout) once the
+  watermark is ``max_lag`` past the request's last log row, so the state
+  store holds the requests of the last ``max_lag`` of log time; a row logged
+  later than that no longer changes the capture row.
+
+Both keep their progress in a checkpoint, so a restart neither loses nor
+repeats rows.
 """
 
 from __future__ import annotations
@@ -39,8 +48,8 @@ from pyspark.sql.types import (
 )
 
 from churnwise import schema as S
-from churnwise.operators.traffic import captured
-from churnwise.streaming.sinks import latest_versions, write_batch
+from churnwise.operators.traffic import capture_log, captured, reply_summary
+from churnwise.streaming.sinks import latest_versions, read_batches, write_batch
 
 log = logging.getLogger("churnwise")
 
@@ -105,6 +114,69 @@ def capture_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return req.unionByName(rsp).select(*EVENTS_COLUMNS)
 
 
+def store_capture_batch(events: DataFrame, batch_id: int, output: str) -> None:
+    """One micro-batch of both logs -> its request rows and distinct reply
+    rows, each in the batch's own folder (overwritten on replay)."""
+    requests = events.where(F.col("is_reply") == 0).select(
+        "request_id", "endpoint", S.KEY, F.timestamp_micros("sent_us").alias("sent_at"), "content_type", "body",
+    ).dropDuplicates(["request_id"])
+    replies = events.where(F.col("is_reply") == 1).select(
+        "request_id", "fingerprint", "status_code", F.col("reply_body").alias("body"), "model_name",
+        F.timestamp_micros("responded_us").alias("responded_at"),
+    ).dropDuplicates(["request_id", "fingerprint"])
+    write_batch(requests, f"{output}/requests", batch_id)
+    write_batch(replies, f"{output}/replies", batch_id)
+
+
+def run_capture_stream(
+    spark: SparkSession,
+    requests_source: str,
+    responses_source: str,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+    sample_percent: float = 100.0,
+):
+    """Starts (and with ``available_now`` runs to the end of the current
+    logs) the stateless capture stream into ``output``."""
+    requests, responses = _log_streams(spark, requests_source, responses_source, files_per_batch)
+    if sample_percent < 100:
+        requests = requests.where(captured(F.col("request_id"), sample_percent))
+        responses = responses.where(captured(F.col("request_id"), sample_percent))
+    writer = (
+        capture_events(requests, responses).writeStream
+        .foreachBatch(lambda df, bid: store_capture_batch(df, bid, output))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _start(writer, available_now, output)
+
+
+def read_capture_table(spark: SparkSession, output: str) -> DataFrame:
+    """The current capture log: the stored batches merged, one row per
+    logged request, exactly as the batch capture log over the same rows."""
+    requests = read_batches(spark, f"{output}/requests").dropDuplicates(["request_id"])
+    replies = read_batches(spark, f"{output}/replies").dropDuplicates(["request_id", "fingerprint"])
+    return capture_log(requests, reply_summary(replies))
+
+
+def _log_streams(spark: SparkSession, requests_source: str, responses_source: str, files_per_batch: int):
+    requests = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
+        .parquet(requests_source)
+    responses = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
+        .parquet(responses_source)
+    return requests, responses
+
+
+def _start(writer, available_now: bool, output: str):
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+        log.info("capture stream caught up: %s", output)
+    return query
+
+
 def _reply_key(status_code, body, responded_us):
     # the final reply is the smallest key: latest time, then lower status, then lower body
     return (-int(responded_us), int(status_code), body if body is not None else "")
@@ -210,7 +282,7 @@ def capture_rows(updates: DataFrame) -> DataFrame:
     )
 
 
-def run_capture_stream(
+def run_capture_change_feed(
     spark: SparkSession,
     requests_source: str,
     responses_source: str,
@@ -221,23 +293,17 @@ def run_capture_stream(
     max_lag: str = "30 days",
     sample_percent: float = 100.0,
 ):
-    requests = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(requests_source)
-    responses = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(responses_source)
+    """Starts the bounded-state feed of changed capture rows into ``output``."""
+    requests, responses = _log_streams(spark, requests_source, responses_source, files_per_batch)
     writer = (
-        capture_updates(requests, responses, max_lag, sample_percent=sample_percent).writeStream.outputMode("update")
+        capture_updates(requests, responses, max_lag, sample_percent=sample_percent)
+        .writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: write_batch(df, output, bid))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-        log.info("capture stream caught up: %s", output)
-    return query
+    return _start(writer, available_now, output)
 
 
-def read_capture_table(spark: SparkSession, output: str) -> DataFrame:
-    """The current capture log: latest version of each request's row."""
+def read_capture_changes(spark: SparkSession, output: str) -> DataFrame:
+    """The capture log as the change feed left it: latest version per request."""
     return capture_rows(latest_versions(spark, output, "request_id"))

@@ -8,7 +8,14 @@ from churnwise import schema as S
 from churnwise.operators import landing as L
 from churnwise.operators import traffic as T
 from churnwise.operators.features import add_features
-from churnwise.streaming.capture_stream import read_capture_table, run_capture_stream
+import pytest
+
+from churnwise.streaming.capture_stream import (
+    read_capture_changes,
+    read_capture_table,
+    run_capture_change_feed,
+    run_capture_stream,
+)
 from churnwise.streaming.landing_stream import run_landing_stream
 from churnwise.streaming.sinks import read_batches
 from frames import assert_same_frames
@@ -36,27 +43,31 @@ def _write(table, folder, chunks, numbers):
         os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
 
 
-def test_capture_stream_equals_batch_across_batches_and_a_restart(spark, odd, tmp_path):
+CAPTURE_RUNS = [(run_capture_stream, read_capture_table), (run_capture_change_feed, read_capture_changes)]
+
+
+@pytest.mark.parametrize("run,read", CAPTURE_RUNS, ids=["table", "change_feed"])
+def test_capture_stream_equals_batch_across_batches_and_a_restart(spark, odd, tmp_path, run, read):
     req = pq.read_table(f"{odd}/score_requests.parquet")
     rsp = pq.read_table(f"{odd}/score_responses.parquet")
     req_parts, rsp_parts = _chunks(req, "logged_at", 4), _chunks(rsp, "responded_at", 4)
     _write(req, str(tmp_path / "requests"), req_parts, [0, 1])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [0, 1, 2])
     out, ckpt = str(tmp_path / "capture"), str(tmp_path / "ckpt")
-    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
-    first = read_capture_table(spark, out).count()
+    run(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    first = read(spark, out).count()
     # the rest of both logs arrives after a stop
     _write(req, str(tmp_path / "requests"), req_parts, [2, 3])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [3])
-    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
-    got = read_capture_table(spark, out)
+    run(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    got = read(spark, out)
     want = T.capture_traffic(spark.read.parquet(f"{odd}/score_requests.parquet"),
                              spark.read.parquet(f"{odd}/score_responses.parquet"))
     assert 0 < first < want.count()
     assert_same_frames(got, want)
 
 
-def test_capture_state_expires_after_the_lag(spark, tmp_path):
+def _late_reply_logs(spark, tmp_path):
     # made-up log rows: request 1 gets a 503 at once and a 200 two days later;
     # both logs move on in between, so the watermark passes request 1's lag
     req = spark.createDataFrame(
@@ -80,15 +91,30 @@ def test_capture_state_expires_after_the_lag(spark, tmp_path):
             spark.createDataFrame([part], df.schema).coalesce(1).write.parquet(path)
             for f in os.listdir(path):
                 os.utime(os.path.join(path, f), (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+
+
+def test_change_feed_state_expires_after_the_lag(spark, tmp_path):
+    _late_reply_logs(spark, tmp_path)
     out = str(tmp_path / "capture")
-    run_capture_stream(spark, str(tmp_path / "requests" / "*"), str(tmp_path / "responses" / "*"),
-                       out, str(tmp_path / "ckpt"), max_lag="1 day")
-    rows = {r["request_id"]: r for r in read_capture_table(spark, out).collect()}
+    run_capture_change_feed(spark, str(tmp_path / "requests" / "*"), str(tmp_path / "responses" / "*"),
+                            out, str(tmp_path / "ckpt"), max_lag="1 day")
+    rows = {r["request_id"]: r for r in read_capture_changes(spark, out).collect()}
     # the reply two days after request 1's last activity no longer counts
     assert rows[1]["output"]["status_code"] == 503 and rows[1]["attempts"] == 1
     assert rows[2]["output"]["status_code"] == 200 and rows[3]["output"] is None
 
 
+def test_capture_table_pairs_replies_however_late(spark, tmp_path):
+    _late_reply_logs(spark, tmp_path)
+    out = str(tmp_path / "capture")
+    run_capture_stream(spark, str(tmp_path / "requests" / "*"), str(tmp_path / "responses" / "*"),
+                       out, str(tmp_path / "ckpt"))
+    rows = {r["request_id"]: r for r in read_capture_table(spark, out).collect()}
+    assert rows[1]["output"]["status_code"] == 200 and rows[1]["attempts"] == 2
+    assert rows[1]["output"]["body"] == "0.9"
+    assert rows[2]["output"]["status_code"] == 200 and rows[3]["output"] is None
+
+
 def test_landing_stream_equals_batch_across_batches_and_a_restart(spark, odd, tmp_path):
     lines = pq.read_table(f"{odd}/landing_lines.parquet")
     parts = _chunks(lines, "arrived_at", 5, keep_together="file_name")
