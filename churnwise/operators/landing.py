@@ -23,19 +23,21 @@ REJECT_REASONS = ["field_count", "missing_key", "bad_integer", "bad_number"]
 
 
 def file_heads(lines: DataFrame) -> DataFrame:
-    """Per file: its first line number and that line's raw text."""
+    """Per file: its first line number and that line's raw text.  Merging
+    the heads of any split of the lines this way gives the heads of all."""
     return lines.groupBy("file_name").agg(
         F.min("line_no").alias("first_no"),
         F.min_by("line", "line_no").alias("first_line"),
     )
 
 
-def annotate_lines(lines: DataFrame) -> DataFrame:
+def annotate_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Adds ``text`` (one trailing CR removed, and a leading BOM on a file's
     first line), ``header`` (the file's first line so cleaned) and ``kind``:
     'header' for the first line and later lines equal to it, 'empty', or
-    'data'."""
-    heads = file_heads(lines).select(
+    'data'.  ``heads`` (as from ``file_heads``) gives the files' first lines
+    when ``lines`` may hold only part of a file, as in a micro-batch."""
+    heads = (file_heads(lines) if heads is None else heads).select(
         "file_name", "first_no",
         F.regexp_replace(drop_suffix("first_line", "\r"), f"^{BOM}", "").alias("header"),
     )

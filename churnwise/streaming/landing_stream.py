@@ -2,10 +2,11 @@
 file as it arrives.
 
 The source is a folder of line tables (file_name, line_no, line,
-arrived_at), each source file holding whole landed files; files are taken
-oldest first.  Each micro-batch runs the same batch operators as the landing
-and feature jobs -- the header of a landed file is inside the same batch --
-and writes accepted rows and quarantined lines to idempotent batch folders.
+arrived_at); files are taken oldest first and may cut landed files
+anywhere.  Each micro-batch runs the same batch operators as the landing
+and feature jobs, with every landed file's first line taken from a small
+store of file heads (one row per file) that earlier batches left, and
+writes accepted rows and quarantined lines to idempotent batch folders.
 The streaming checkpoint makes a restart resume after the last committed
 batch with no gap and no duplicate.
 """
@@ -16,6 +17,7 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
@@ -51,8 +53,40 @@ def featured_landing_rows(parsed: DataFrame) -> DataFrame:
     return add_features(L.accepted_rows(parsed))
 
 
-def _process(batch: DataFrame, batch_id: int, output: str, quarantine: str, model: PipelineModel | None) -> None:
-    parsed = L.parse_lines(L.annotate_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+def batch_heads(spark: SparkSession, batch: DataFrame, batch_id: int, heads_store: str) -> DataFrame:
+    """The first line of every file in ``batch``: the batch's own lines merged
+    with the heads stored by earlier batches, so a file whose lines span
+    several micro-batches keeps its header.  The merged heads of the batch's
+    files are stored under the batch id (overwritten on replay); the store
+    holds one row per file and batch."""
+    mine = L.file_heads(batch)
+    earlier = None
+    stored = _stored_heads(spark, heads_store)
+    if stored is not None:
+        earlier = stored.where(F.col("batch") < batch_id).drop("batch").join(
+            mine.select("file_name"), "file_name", "left_semi"
+        )
+    merged = mine if earlier is None else L.file_heads(
+        mine.unionByName(earlier).select("file_name", F.col("first_no").alias("line_no"),
+                                         F.col("first_line").alias("line"))
+    )
+    write_batch(merged, heads_store, batch_id)
+    return spark.read.parquet(f"{heads_store}/batch={batch_id}")
+
+
+def _stored_heads(spark: SparkSession, heads_store: str) -> DataFrame | None:
+    """The heads stored so far, with their ``batch``; None before the first batch."""
+    try:
+        return spark.read.option("basePath", heads_store).parquet(f"{heads_store}/batch=*")
+    except AnalysisException:
+        return None
+
+
+def _process(batch: DataFrame, batch_id: int, output: str, quarantine: str, heads_store: str,
+             model: PipelineModel | None) -> None:
+    spark = batch.sparkSession
+    heads = batch_heads(spark, batch, batch_id, heads_store)
+    parsed = L.parse_lines(L.annotate_lines(batch, heads)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(L.rejected_lines(parsed), quarantine, batch_id)
         if model is None:
@@ -80,11 +114,13 @@ def run_landing_stream(
 ):
     """Starts (and with ``available_now`` runs to the end of the current
     input) the landing stream.  Without ``model_path`` it writes featured
-    rows; with it, churn probabilities and risk bands."""
+    rows; with it, churn probabilities and risk bands.  The first line of
+    every file seen is kept beside the checkpoint (``<checkpoint>-heads``),
+    so micro-batches may cut landed files anywhere."""
     model = PipelineModel.load(model_path) if model_path else None
     writer = (
         landing_stream(spark, source, files_per_batch).writeStream
-        .foreachBatch(lambda df, bid: _process(df, bid, output, quarantine, model))
+        .foreachBatch(lambda df, bid: _process(df, bid, output, quarantine, f"{checkpoint}-heads", model))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -21,14 +21,10 @@ from churnwise.streaming.sinks import read_batches
 from frames import assert_same_frames
 
 
-def _chunks(table, order_col, parts, keep_together=None):
-    """Cuts ``table`` (a pyarrow table) into ``parts`` pieces in time order.
-    With ``keep_together``, rows sharing that column stay in one piece."""
-    df = table.to_pandas().sort_values([order_col] + ([keep_together] if keep_together else []))
-    if keep_together:
-        names = list(df.groupby(keep_together)[order_col].min().sort_values().index)
-        return [df[df[keep_together].isin(names[i * len(names) // parts:(i + 1) * len(names) // parts])]
-                for i in range(parts)]
+def _chunks(table, order_cols, parts):
+    """Cuts ``table`` (a pyarrow table) into ``parts`` pieces of about equal
+    row counts in the order of ``order_cols``."""
+    df = table.to_pandas().sort_values(order_cols, kind="stable")
     n = len(df)
     return [df.iloc[i * n // parts:(i + 1) * n // parts] for i in range(parts)]
 
@@ -50,7 +46,7 @@ CAPTURE_RUNS = [(run_capture_stream, read_capture_table), (run_capture_change_fe
 def test_capture_stream_equals_batch_across_batches_and_a_restart(spark, odd, tmp_path, run, read):
     req = pq.read_table(f"{odd}/score_requests.parquet")
     rsp = pq.read_table(f"{odd}/score_responses.parquet")
-    req_parts, rsp_parts = _chunks(req, "logged_at", 4), _chunks(rsp, "responded_at", 4)
+    req_parts, rsp_parts = _chunks(req, ["logged_at"], 4), _chunks(rsp, ["responded_at"], 4)
     _write(req, str(tmp_path / "requests"), req_parts, [0, 1])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [0, 1, 2])
     out, ckpt = str(tmp_path / "capture"), str(tmp_path / "ckpt")
@@ -117,11 +113,12 @@ def test_capture_table_pairs_replies_however_late(spark, tmp_path):
 
 def test_landing_stream_equals_batch_across_batches_and_a_restart(spark, odd, tmp_path):
     lines = pq.read_table(f"{odd}/landing_lines.parquet")
-    parts = _chunks(lines, "arrived_at", 5, keep_together="file_name")
+    # cut in arrival order at row counts, so landed files straddle micro-batches
+    parts = _chunks(lines, ["arrived_at", "file_name", "line_no"], 7)
     _write(lines, str(tmp_path / "landing"), parts, [0, 1])
     out, quarantine, ckpt = str(tmp_path / "featured"), str(tmp_path / "quarantine"), str(tmp_path / "ckpt")
     run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, ckpt)
-    _write(lines, str(tmp_path / "landing"), parts, [2, 3, 4])
+    _write(lines, str(tmp_path / "landing"), parts, [2, 3, 4, 5, 6])
     run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, ckpt)
     got = read_batches(spark, out)
     parsed = L.parse_lines(L.annotate_lines(spark.read.parquet(f"{odd}/landing_lines.parquet")))
