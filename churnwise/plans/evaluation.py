@@ -72,7 +72,7 @@ def model_metrics_report(spark: SparkSession, tables_dir: str, output_dir: str |
         training_data_location=f"{tables_dir.rstrip('/')}/subscribers.parquet",
     )
     out = output_dir or new_work_dir(spark, "metrics")
-    doc.coalesce(1).write.json(out, mode="overwrite")
+    doc.coalesce(1).write.json(out, mode="errorifexists")
     log.info("model metrics document written to %s", out)
     aucs.unpersist()
     return spark.read.schema(doc.schema).json(out)

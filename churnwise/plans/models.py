@@ -64,20 +64,20 @@ def run_training(spark: SparkSession, subscribers_path: str, work_dir: str,
 
     rows = _vectorized(ts.table.withColumnRenamed("features", "inputs"))
     history_path = f"{work_dir}/eval_history"
-    gbt.eval_history(full, rows).write.mode("overwrite").parquet(history_path)
+    gbt.eval_history(full, rows).write.mode("errorifexists").parquet(history_path)
     history = spark.read.parquet(history_path)
     stopping_path = f"{work_dir}/early_stopping"
     gbt.early_stopping(history.where(F.col("split") == "validation"), params.early_stopping_rounds) \
-        .write.mode("overwrite").parquet(stopping_path)
+        .write.mode("errorifexists").parquet(stopping_path)
     trees = spark.read.parquet(stopping_path).first()["trees"]
     log.info("early stopping keeps %d of %d trees", trees, params.num_round)
     final = full if trees >= len(full.trees) else gbt.fit_gbt(train, params, rounds=trees)
 
     model_path = f"{work_dir}/model"
-    gbt.build_scoring_pipeline(ChurnFeatures(), ts.encoder, final).write().overwrite().save(model_path)
+    gbt.build_scoring_pipeline(ChurnFeatures(), ts.encoder, final).write().save(model_path)
 
     scores_path = f"{work_dir}/scores"
-    gbt.score(final, rows).select(S.KEY, "split", "label", "p").write.mode("overwrite").parquet(scores_path)
+    gbt.score(final, rows).select(S.KEY, "split", "label", "p").write.mode("errorifexists").parquet(scores_path)
     scores = spark.read.parquet(scores_path)
     for r in metrics.exact_auc(scores, ["split"], error_threshold=0.5).collect():
         log.info("%s: auc %.4f, error %.4f", r["split"], r["auc"] or float("nan"), r["error"])
@@ -135,7 +135,7 @@ def batch_score_subscribers(spark: SparkSession, tables_dir: str, output_dir: st
         F.when(F.col("p") > 0.5, "HIGH").otherwise("LOW").alias("risk_band"),
     )
     out = output_dir or new_work_dir(spark, "batch-scores")
-    scored.write.mode("overwrite").parquet(out)
+    scored.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -145,8 +145,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = trained_model(spark, tables_dir)
     raw = load_subscribers(spark, tables_dir)
     before = PipelineModel.load(run.model_path)
-    copy_path = f"{run.work_dir}/model-copy-{spark.sparkContext.applicationId}"
-    before.write().overwrite().save(copy_path)
+    copy_path = new_work_dir(spark, "model-copy")
+    before.write().save(copy_path)
     after = PipelineModel.load(copy_path)
     packed = raw.select(F.struct(*raw.columns).alias("__raw"), *raw.columns)
     first = score_raw(before, packed).select("__raw", F.col("p").alias("p_saved"))

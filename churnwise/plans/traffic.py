@@ -35,7 +35,7 @@ def capture_traffic(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Writes the capture log (one row per request) and returns it."""
     log_df = T.capture_traffic(*_logs(spark, tables_dir))
     out = output_dir or new_work_dir(spark, "capture")
-    log_df.write.mode("overwrite").parquet(out)
+    log_df.write.mode("errorifexists").parquet(out)
     log.info("capture log written to %s", out)
     return spark.read.parquet(out)
 

@@ -71,7 +71,7 @@ def train_regularized(spark: SparkSession, tables_dir: str, settings: dict[str,
     model, _ = HistogramBooster(params).fit(_rows(table, "train"), _rows(table, "validation"))
     model.set(model.featuresCol, "inputs")
     out = output_dir or new_work_dir(spark, "regularized-model")
-    PipelineModel(stages=[ChurnFeatures(), encoder, model]).write().overwrite().save(out)
+    PipelineModel(stages=[ChurnFeatures(), encoder, model]).write().save(out)
     scored = model.copy({model.featuresCol: "features"}).transform(table)
     result = scored.select(S.KEY, "split", "label", "p").persist(StorageLevel.MEMORY_AND_DISK)
     result.count()
@@ -115,7 +115,7 @@ def tune_churn_model(spark: SparkSession, tables_dir: str, trials: int = 10, par
     out = output_dir or new_work_dir(spark, "tuned-model")
     best_model = models[best]
     best_model.set(best_model.featuresCol, "inputs")
-    PipelineModel(stages=[ChurnFeatures(), encoder, best_model]).write().overwrite().save(out)
+    PipelineModel(stages=[ChurnFeatures(), encoder, best_model]).write().save(out)
     table.unpersist()
     rows = [(i + 1, settings[i], aucs[i], i == best) for i in range(trials)]
     return spark.createDataFrame(rows, TRIALS_SCHEMA)

@@ -31,8 +31,9 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:
-    """Writes a table as CSV part files with a header, replacing the folder."""
-    df.write.options(**_TEXT_OPTIONS).csv(path, header=True, mode="overwrite")
+    """Writes a table as CSV part files with a header into a new folder; an
+    existing folder is never written over (the write fails instead)."""
+    df.write.options(**_TEXT_OPTIONS).csv(path, header=True, mode="errorifexists")
 
 
 def read_featured_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +60,7 @@ def write_label_first(df: DataFrame, path: str, label: str = "label", features:
     cols = [F.col(label).cast("int")] + [
         F.col(features)[i].alias(c) for i, c in enumerate(S.MODEL_INPUTS)
     ]
-    df.select(*cols).write.options(**_TEXT_OPTIONS).csv(path, header=False, mode="overwrite")
+    df.select(*cols).write.options(**_TEXT_OPTIONS).csv(path, header=False, mode="errorifexists")
 
 
 def read_label_first(spark: SparkSession, path: str) -> DataFrame:

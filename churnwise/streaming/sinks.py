@@ -1,19 +1,35 @@
 """Idempotent file sinks for ``foreachBatch``.
 
-Each micro-batch writes into its own ``batch=<id>`` folder with overwrite, so
-a batch replayed after a failure replaces its own output instead of adding
-rows; the checkpoint records which batches committed.  Readers see the
+Each micro-batch writes into its own ``batch=<id>`` folder.  A batch
+replayed after a failure finds its folder: complete (the write committed,
+``_SUCCESS`` is there) it is left as it is, since a batch's output depends
+only on the batch; incomplete, the replay writes it again, replacing only
+what the failed attempt of that same batch left.  No other folder is ever
+replaced.  The checkpoint records which batches committed; readers see the
 union of the batch folders.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    target = f"{folder}/batch={batch_id}"
+    if _committed(df.sparkSession, target):
+        return
+    df.write.mode("overwrite").parquet(target)
+
+
+def _committed(spark: SparkSession, target: str) -> bool:
+    """Whether a completed write left its ``_SUCCESS`` marker in ``target``."""
+    try:
+        spark.read.text(f"{target}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
 
 
 def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
