@@ -72,16 +72,16 @@ def add_features(raw: DataFrame) -> DataFrame:
 
 
 # Reference SQL of the featured table, for checking add_features.
-FEATURED_SQL = """
-WITH r AS (
+_FEATURED_R = """r AS (
   SELECT *,
          CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS m,
          CASE WHEN TotalCharges = ' ' THEN 0.0
               WHEN regexp_full_match(trim(TotalCharges), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN CAST(trim(TotalCharges) AS DOUBLE) END AS tc
   FROM subscribers
-)
-SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService,
+)"""
+
+_FEATURED_SELECT = """customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService,
        MultipleLines, InternetService, OnlineSecurity, OnlineBackup, DeviceProtection,
        TechSupport, StreamingTV, StreamingMovies, Contract, PaperlessBilling, PaymentMethod,
        MonthlyCharges, tc AS TotalCharges, Churn,
@@ -109,6 +109,17 @@ FROM r
 """
 
 
+def featured_sql(keep: tuple[str, ...] = (), source: str | None = None) -> str:
+    """SQL of the featured table over ``subscribers``; ``keep`` names
+    pass-through columns put first, ``source`` is SQL defining
+    ``subscribers`` when it is not a table."""
+    ctes = ([f"subscribers AS ({source})"] if source else []) + [_FEATURED_R]
+    return "WITH " + ",\n".join(ctes) + "\nSELECT " + "".join(f"{c}, " for c in keep) + _FEATURED_SELECT
+
+
+FEATURED_SQL = featured_sql()
+
+
 def with_featured(sql: str) -> str:
     """Wraps a query over a view named ``featured`` so that it runs on the
     base ``subscribers`` table alone."""

@@ -25,11 +25,15 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from churnwise import schema as S
 from churnwise.operators import gbt
 from churnwise.operators import landing as L
-from churnwise.operators.features import add_features
+from churnwise.operators.features import add_features, featured_sql
 from churnwise.streaming.sinks import write_batch
 
 log = logging.getLogger("churnwise")
 
+# Reference SQL of the stream's final featured rows: the landing ingest of
+# the whole line table, then the feature job, whatever the batch boundaries.
+STREAM_LANDING_FEATURES_SQL = featured_sql(("file_name", "line_no"), source=L.LANDING_INGEST_SQL)
+
 LINES_SCHEMA = StructType([
     StructField("file_name", StringType()),
     StructField("line_no", IntegerType()),

@@ -16,9 +16,9 @@ from churnwise.streaming.capture_stream import (
     run_capture_change_feed,
     run_capture_stream,
 )
-from churnwise.streaming.landing_stream import run_landing_stream
+from churnwise.streaming.landing_stream import STREAM_LANDING_FEATURES_SQL, run_landing_stream
 from churnwise.streaming.sinks import read_batches
-from frames import assert_same_frames
+from frames import assert_same_frames, assert_same_rows, duck
 
 
 def _chunks(table, order_cols, parts):
@@ -125,4 +125,5 @@ def test_landing_stream_equals_batch_across_batches_and_a_restart(spark, odd, tm
     want = add_features(L.accepted_rows(parsed))
     assert got.columns == ["file_name", "line_no", *S.RAW_COLUMNS, *[c for c, _ in S.ENGINEERED]]
     assert_same_frames(got, want)
+    assert_same_rows(got, duck(odd), STREAM_LANDING_FEATURES_SQL)
     assert_same_frames(read_batches(spark, quarantine), L.rejected_lines(parsed))
