@@ -6,9 +6,9 @@ Two ways to run it, both exactly the batch capture log once caught up:
   across any split of the logs -- the input is the request's row, attempts
   count distinct reply rows, the final reply is the smallest reply key -- so
   the stream keeps no state at all: each micro-batch stores its request rows
-  and its distinct reply rows (with a 64-bit fingerprint of the whole reply
-  row) in its own idempotent batch folder, and ``read_capture_table`` merges
-  the batches on read with the batch capture operators.  A reply or request
+  and its distinct whole reply rows in its own idempotent batch folder, and
+  ``read_capture_table`` merges the batches on read with the batch capture
+  operators (which count a reply row repeated across batches once).  A reply or request
   logged any time later still pairs; the work per batch is proportional to
   the batch, and a periodic compaction can fold old batches together.
 
@@ -68,7 +68,7 @@ RESPONSES_SCHEMA = StructType([
 
 EVENTS_COLUMNS = [
     "request_id", "event_time", "event_ms", "is_reply", "endpoint", S.KEY, "sent_us", "content_type", "body",
-    "status_code", "reply_body", "model_name", "responded_us", "fingerprint",
+    "status_code", "reply_body", "model_name", "latency_ms", "responded_us", "fingerprint",
 ]
 
 # What one request's state holds (times as microseconds since the epoch).
@@ -99,14 +99,15 @@ def capture_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
         F.lit(0).alias("is_reply"),
         "endpoint", S.KEY, F.unix_micros("sent_at").alias("sent_us"), "content_type", "body",
         none["int"].alias("status_code"), none["string"].alias("reply_body"), none["string"].alias("model_name"),
-        none["long"].alias("responded_us"), none["string"].alias("fingerprint"),
+        F.lit(None).cast("double").alias("latency_ms"), none["long"].alias("responded_us"),
+        none["string"].alias("fingerprint"),
     )
     rsp = responses.select(
         "request_id", F.col("responded_at").alias("event_time"), F.unix_millis("responded_at").alias("event_ms"),
         F.lit(1).alias("is_reply"),
         none["string"].alias("endpoint"), none["string"].alias(S.KEY), none["long"].alias("sent_us"),
         none["string"].alias("content_type"), none["string"].alias("body"),
-        "status_code", F.col("body").alias("reply_body"), "model_name",
+        "status_code", F.col("body").alias("reply_body"), "model_name", "latency_ms",
         F.unix_micros("responded_at").alias("responded_us"),
         F.xxhash64("status_code", "body", "model_name", "latency_ms", "responded_at").cast("string")
         .alias("fingerprint"),
@@ -121,9 +122,9 @@ def store_capture_batch(events: DataFrame, batch_id: int, output: str) -> None:
         "request_id", "endpoint", S.KEY, F.timestamp_micros("sent_us").alias("sent_at"), "content_type", "body",
     ).dropDuplicates(["request_id"])
     replies = events.where(F.col("is_reply") == 1).select(
-        "request_id", "fingerprint", "status_code", F.col("reply_body").alias("body"), "model_name",
+        "request_id", "status_code", F.col("reply_body").alias("body"), "model_name", "latency_ms",
         F.timestamp_micros("responded_us").alias("responded_at"),
-    ).dropDuplicates(["request_id", "fingerprint"])
+    ).dropDuplicates()
     write_batch(requests, f"{output}/requests", batch_id)
     write_batch(replies, f"{output}/replies", batch_id)
 
@@ -156,7 +157,7 @@ def read_capture_table(spark: SparkSession, output: str) -> DataFrame:
     """The current capture log: the stored batches merged, one row per
     logged request, exactly as the batch capture log over the same rows."""
     requests = read_batches(spark, f"{output}/requests").dropDuplicates(["request_id"])
-    replies = read_batches(spark, f"{output}/replies").dropDuplicates(["request_id", "fingerprint"])
+    replies = read_batches(spark, f"{output}/replies")
     return capture_log(requests, reply_summary(replies))
 
 
