@@ -17,7 +17,6 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
@@ -26,7 +25,7 @@ from churnwise import schema as S
 from churnwise.operators import gbt
 from churnwise.operators import landing as L
 from churnwise.operators.features import add_features, featured_sql
-from churnwise.streaming.sinks import write_batch
+from churnwise.streaming.sinks import read_committed, write_batch
 
 log = logging.getLogger("churnwise")
 
@@ -57,33 +56,33 @@ def featured_landing_rows(parsed: DataFrame) -> DataFrame:
     return add_features(L.accepted_rows(parsed))
 
 
+HEADS_SCHEMA = StructType([
+    StructField("file_name", StringType()),
+    StructField("first_no", IntegerType()),
+    StructField("first_line", StringType()),
+])
+
+
 def batch_heads(spark: SparkSession, batch: DataFrame, batch_id: int, heads_store: str) -> DataFrame:
     """The first line of every file in ``batch``: the batch's own lines merged
     with the heads stored by earlier batches, so a file whose lines span
     several micro-batches keeps its header.  The merged heads of the batch's
-    files are stored under the batch id (overwritten on replay); the store
-    holds one row per file and batch."""
+    files are stored under the batch id; the store holds one row per file
+    and batch (every batch stores its heads, so from batch 1 on there are
+    earlier ones)."""
     mine = L.file_heads(batch)
-    earlier = None
-    stored = _stored_heads(spark, heads_store)
-    if stored is not None:
-        earlier = stored.where(F.col("batch") < batch_id).drop("batch").join(
-            mine.select("file_name"), "file_name", "left_semi"
+    merged = mine
+    if batch_id > 0:
+        earlier = (
+            read_committed(spark, heads_store, HEADS_SCHEMA)
+            .where(F.col("batch") < batch_id).drop("batch")
+            .join(mine.select("file_name"), "file_name", "left_semi")
         )
-    merged = mine if earlier is None else L.file_heads(
-        mine.unionByName(earlier).select("file_name", F.col("first_no").alias("line_no"),
-                                         F.col("first_line").alias("line"))
-    )
-    write_batch(merged, heads_store, batch_id)
-    return spark.read.parquet(f"{heads_store}/batch={batch_id}")
-
-
-def _stored_heads(spark: SparkSession, heads_store: str) -> DataFrame | None:
-    """The heads stored so far, with their ``batch``; None before the first batch."""
-    try:
-        return spark.read.option("basePath", heads_store).parquet(f"{heads_store}/batch=*")
-    except AnalysisException:
-        return None
+        merged = L.file_heads(
+            mine.unionByName(earlier).select("file_name", F.col("first_no").alias("line_no"),
+                                             F.col("first_line").alias("line"))
+        )
+    return spark.read.schema(HEADS_SCHEMA).parquet(write_batch(merged, heads_store, batch_id))
 
 
 def _process(batch: DataFrame, batch_id: int, output: str, quarantine: str, heads_store: str,

@@ -1,55 +1,67 @@
-"""Idempotent file sinks for ``foreachBatch``.
-
-Each micro-batch writes into its own ``batch=<id>`` folder.  A batch
-replayed after a failure finds its folder: complete (the write committed,
-``_SUCCESS`` is there) it is left as it is, since a batch's output depends
-only on the batch; incomplete, the replay writes it again, replacing only
-what the failed attempt of that same batch left.  No other folder is ever
-replaced.  The checkpoint records which batches committed; readers see the
-union of the batch folders.
+"""Exactly-once file sinks for ``foreachBatch`` that never replace a folder.
+
+Each attempt at a micro-batch writes into a new folder of its own,
+``batch=<id>/attempt=<random>``, and once that write has finished, a
+one-row commit record ``(batch, attempt)`` under ``_commits``.  A batch
+replayed after a failure simply writes another attempt.  Readers take, per
+batch, one committed attempt (the smallest name): a batch's output depends
+only on the batch, so every committed attempt holds the same rows, and an
+attempt cut short before its commit record is never read.  Nothing is ever
+deleted or overwritten; a maintenance job can drop superseded attempts and
+fold the commit records together offline.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+COMMITS = "_commits"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    target = f"{folder}/batch={batch_id}"
-    if _committed(df.sparkSession, target):
-        return
-    df.write.mode("overwrite").parquet(target)
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Writes one attempt at micro-batch ``batch_id`` into a new folder,
+    records it as committed and returns that folder."""
+    attempt = f"a{uuid.uuid4().hex}"
+    path = f"{folder}/batch={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    record = df.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
+    record.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{COMMITS}/{batch_id}-{attempt}")
+    return path
 
 
-def _committed(spark: SparkSession, target: str) -> bool:
-    """Whether a completed write left its ``_SUCCESS`` marker in ``target``."""
-    try:
-        spark.read.text(f"{target}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+def committed_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """(batch, attempt): the attempt read for every batch with a committed one."""
+    records = spark.read.schema("batch long, attempt string").parquet(f"{folder}/{COMMITS}/*")
+    return records.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
-def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    """Union of all committed batch folders (the ``batch`` column dropped)."""
+def read_committed(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of the committed attempts, with their ``batch`` number."""
     reader = spark.read.option("basePath", folder)
-    df = reader.parquet(f"{folder}/batch=*") if schema is None else reader.schema(schema).parquet(f"{folder}/batch=*")
-    return df.drop("batch")
+    if schema is not None:
+        reader = reader.schema(schema)
+    rows = reader.parquet(f"{folder}/batch=*/attempt=*")
+    rows = rows.withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
+    return rows.join(committed_attempts(spark, folder), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Union of the committed batches (the ``batch`` column dropped)."""
+    return read_committed(spark, folder, schema).drop("batch")
 
 
 def latest_versions(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """Merge-on-read view of an upserted table: per key, the row written by
-    the latest batch.  Older versions are never rewritten by the stream; a
-    compaction job can fold them away offline."""
-    df = spark.read.option("basePath", folder).parquet(f"{folder}/batch=*")
+    the latest batch.  Older versions are never rewritten by the stream."""
+    df = read_committed(spark, folder)
     cols = [c for c in df.columns if c != "batch"]
     return (
         df.groupBy(key)
         .agg(F.max_by(F.struct(*[c for c in cols if c != key]), "batch").alias("__row"))
         .select(key, "__row.*")
     )
-
-
-__all__ = ["write_batch", "read_batches", "latest_versions", "Window"]

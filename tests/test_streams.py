@@ -127,3 +127,15 @@ def test_landing_stream_equals_batch_across_batches_and_a_restart(spark, odd, tm
     assert_same_frames(got, want)
     assert_same_rows(got, duck(odd), STREAM_LANDING_FEATURES_SQL)
     assert_same_frames(read_batches(spark, quarantine), L.rejected_lines(parsed))
+
+
+def test_sink_reads_each_batch_once_and_skips_unfinished_attempts(spark, tmp_path):
+    from churnwise.streaming.sinks import write_batch
+
+    folder = str(tmp_path / "sink")
+    write_batch(spark.range(3), folder, 0)
+    write_batch(spark.range(3), folder, 0)  # the same batch replayed
+    write_batch(spark.range(10, 12), folder, 1)
+    # an attempt cut short: data written, no commit record
+    spark.range(100, 105).write.parquet(f"{folder}/batch=2/attempt=aunfinished")
+    assert sorted(r[0] for r in read_batches(spark, folder).collect()) == [0, 1, 2, 10, 11]
