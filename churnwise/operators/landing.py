@@ -10,7 +10,7 @@ joined back on ``file_name``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
@@ -40,7 +40,7 @@ def annotate_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFram
     heads = (file_heads(lines) if heads is None else heads).select(
         "file_name", "first_no",
         F.regexp_replace(drop_suffix("first_line", "\r"), f"^{BOM}", "").alias("header"),
-    )
+    ).withColumn("header_fields", csv_fields("header"))
     joined = lines.join(heads, "file_name")
     no_cr = drop_suffix("line", "\r")
     text = F.when(F.col("line_no") == F.col("first_no"), F.regexp_replace(no_cr, f"^{BOM}", "")).otherwise(no_cr)
@@ -52,31 +52,41 @@ def annotate_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFram
     )
 
 
-def _field(fields, header_fields, name: str):
-    pos = F.array_position(header_fields, F.lit(name))
-    return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
-
-
 def _nullif_empty(c):
     return F.when(c != "", c)
 
 
+def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """Adds columns computed exactly once per row.  The values pass through a
+    one-row ``inline``, which the optimizer cannot see through, so a filter
+    on a column derived from them is never rewritten to repeat the (regex)
+    work inside the filter or a join condition."""
+    packed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
+
+
 def parse_lines(annotated: DataFrame) -> DataFrame:
     """Data lines -> typed raw subscriber fields plus ``reason`` (NULL when
-    the line is accepted).  Fields are named by the file's header."""
+    the line is accepted).  Fields are named by the file's header.
+
+    Each line is split once and its fields are put in the standard column
+    order once; the checks and casts then only index that array."""
     data = annotated.where(F.col("kind") == "data")
-    fields = csv_fields("text")
-    header_fields = csv_fields("header")
-    parsed = data.select(
-        "file_name", "line_no", "line",
-        *[c for c in annotated.columns if c == "arrived_at"],
-        fields.alias("fields"), header_fields.alias("header_fields"),
-    )
-    f = {c: _field(F.col("fields"), F.col("header_fields"), c) for c in S.RAW_COLUMNS}
+    keep = ["file_name", "line_no", "line", *[c for c in annotated.columns if c == "arrived_at"]]
+    split = _once(data, keep + ["header_fields"], fields=csv_fields("text"))
+    names = F.array(*[F.lit(c) for c in S.RAW_COLUMNS])
+    def by_name(n: Column) -> Column:
+        pos = F.array_position(F.col("header_fields"), n).cast("int")
+        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
+
+    ordered = F.transform(names, by_name)
+    parsed = _once(split, keep, values=F.when(F.size("fields") == len(S.RAW_COLUMNS), ordered),
+                   n_fields=F.size("fields"))
+    f = {c: F.element_at(F.col("values"), i + 1) for i, c in enumerate(S.RAW_COLUMNS)}
     int_ok = {c: f[c].isNull() | (f[c] == "") | (f[c].rlike(WHOLE_PATTERN) & f[c].try_cast("int").isNotNull())
               for c in S.RAW_INT_COLUMNS}
     reason = (
-        F.when(F.size("fields") != len(S.RAW_COLUMNS), "field_count")
+        F.when(F.col("n_fields") != len(S.RAW_COLUMNS), "field_count")
         .when(f[S.KEY].isNull() | (f[S.KEY] == ""), "missing_key")
         .when(~(int_ok["SeniorCitizen"] & int_ok["tenure"]), "bad_integer")
         .when(~((f["MonthlyCharges"] == "") | f["MonthlyCharges"].rlike(DECIMAL_PATTERN)), "bad_number")
@@ -89,11 +99,7 @@ def parse_lines(annotated: DataFrame) -> DataFrame:
         elif field.name in S.RAW_DOUBLE_COLUMNS:
             v = v.try_cast("double")
         typed.append(v.alias(field.name))
-    return parsed.select(
-        "file_name", "line_no", "line",
-        *[c for c in parsed.columns if c == "arrived_at"],
-        reason.alias("reason"), *typed,
-    )
+    return parsed.select(*keep, reason.alias("reason"), *typed)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
