@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions import searchsorted
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -26,13 +25,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
     return left.join(r, cond, how).drop(*[f"__r_{c}" for c in on])
 
 
-def _quantile_cuts(df: DataFrame, group_cols: list[str], score: str, buckets: int, name: str) -> DataFrame:
-    probs = [i / buckets for i in range(1, buckets)]
-    return df.groupBy(*group_cols).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(score, probs, 20 * buckets))).alias(name)
-    )
-
-
 # Fixed-width score buckets per unit of score on [-1, 1] (probabilities and
 # their negations); scores outside that range share one bucket on each side.
 SCORE_BUCKETS = 1 << 20
@@ -130,24 +122,33 @@ def binned_auc(
     score: str = "p",
     bins: int = 2048,
 ) -> DataFrame:
-    """Approximate ROC AUC per group from a fixed number of quantile bins.
-
-    Memory is bounded by groups x bins whatever the table size: one
-    approximate-quantile sketch per group, then a (group, bin) histogram of
-    positives and negatives.  Scores sharing a bin count as ties, which bounds
-    the error by the share of (positive, negative) pairs inside one bin.
+    """Approximate ROC AUC per group from ``bins`` equal-mass score bins.
+
+    Rows collapse to (group, fine score bucket) counts, combined map-side;
+    a running count over each group's buckets (at most 2**21 + 2 of them,
+    whatever the table size) cuts them into ``bins`` bins of about equal
+    row counts, and the AUC is computed from the bin histogram, scores in
+    one bin counting as ties.  That bounds the error by the share of
+    (positive, negative) pairs inside one bin, about 1 / bins, unless most
+    rows share one bucket (where they are mostly true ties).  Class counts
+    are exact.
     """
     g = list(group_cols)
-    cuts = _quantile_cuts(scored.select(*g, score), g, score, bins, "cuts")
     is_pos = (F.col(label) == 1).cast("long")
-    binned = null_safe_join(scored.select(*g, label, score), cuts, g).select(
-        *g, is_pos.alias("is_pos"), searchsorted("cuts", score, bins).alias("bin")
-    )
-    hist = binned.groupBy(*g, "bin").agg(
-        F.sum("is_pos").alias("pos"), F.sum(1 - F.col("is_pos")).alias("neg")
+    fine = scored.select(*g, score_bucket(F.col(score)).alias("__bucket"), is_pos.alias("__pos")).groupBy(
+        *g, "__bucket"
+    ).agg(F.sum("__pos").alias("pos"), F.sum(1 - F.col("__pos")).alias("neg"))
+    ordered = Window.partitionBy(*g).orderBy("__bucket")
+    before = F.coalesce(F.sum(F.col("pos") + F.col("neg")).over(
+        ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum(F.col("pos") + F.col("neg")).over(Window.partitionBy(*g))
+    binned = fine.select(
+        *g, "pos", "neg",
+        F.floor(before.cast("double") * F.lit(float(bins)) / total.cast("double")).cast("long").alias("bin"),
     )
-    w = Window.partitionBy(*g).orderBy("bin")  # at most `bins` rows per group
-    hist = hist.withColumn("below", F.sum("neg").over(w) - F.col("neg"))
+    hist = binned.groupBy(*g, "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    lower = Window.partitionBy(*g).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
     wins = F.col("pos").cast("double") * (F.col("below").cast("double") + F.col("neg").cast("double") / 2.0)
     return hist.groupBy(*g).agg(
         F.sum("pos").cast("bigint").alias("positives"),
