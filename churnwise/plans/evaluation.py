@@ -19,51 +19,69 @@ def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored holdout scores joined to each customer's churn label; unusable scores (NULL, NaN,
+    unknown customer) dropped, repeated rows once. The shared input of the evaluation jobs."""
     return _labelled(spark, tables_dir)
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC per stored run on the labelled holdout, ties counting one half."""
     return H.roc_auc(_labelled(spark, tables_dir))
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate ROC AUC per stored run from equal-mass score bins, for score tables too large to
+    rank exactly; class counts stay exact."""
     return H.roc_auc_binned(_labelled(spark, tables_dir))
 
 
 def error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of holdout rows each stored run misclassifies at p > 0.5."""
     return H.error_rate(_labelled(spark, tables_dir))
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, accuracy and macro / weighted means per stored
+    run at p > 0.5."""
     return H.classification_report(_labelled(spark, tables_dir))
 
 
 def score_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted class, HIGH / LOW risk band and CHURN / STAY verdict against the label for every
+    stored score."""
     return H.score_verdicts(_labelled(spark, tables_dir))
 
 
 def segment_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC per stored run and contract type, to see where the models separate churners
+    worst."""
     return H.segment_auc(_labelled(spark, tables_dir), load_subscribers(spark, tables_dir))
 
 
 def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tuning trial's validation AUC against the baseline run's, on the same stored holdout
+    scores."""
     aucs = H.roc_auc(_labelled(spark, tables_dir))
     return H.baseline_comparison(read_table(spark, tables_dir, "model_runs"), aucs)
 
 
 def best_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The completed tuning trial with the highest validation AUC, with its hyperparameters."""
     aucs = H.roc_auc(_labelled(spark, tables_dir))
     return H.best_trial(read_table(spark, tables_dir, "model_runs"), aucs)
 
 
 def trial_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training run ranked by validation AUC on the stored holdout scores, with status and
+    hyperparameters."""
     aucs = H.roc_auc(_labelled(spark, tables_dir))
     return H.trial_leaderboard(read_table(spark, tables_dir, "model_runs"), aucs)
 
 
 def model_metrics_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Builds the metrics document and writes it as JSON to ``output_dir``
-    (a fresh folder under the checkpoint root when not given)."""
+    """The model metrics document -- best tuned and baseline validation AUC, the gain, winning
+    hyperparameters, lineage and class balance -- written as JSON to ``output_dir`` (a fresh
+    folder under the checkpoint root when not given) and read back."""
     subscribers = load_subscribers(spark, tables_dir)
     aucs = H.roc_auc(H.labelled_holdout(read_table(spark, tables_dir, "holdout_scores"), subscribers)).cache()
     best = H.best_trial(read_table(spark, tables_dir, "model_runs"), aucs)

@@ -19,6 +19,7 @@ log = logging.getLogger("churnwise")
 
 
 def parse_landing(lines: DataFrame) -> DataFrame:
+    """Landing lines -> classified, split and typed data lines with the reason a line is set aside."""
     return L.parse_lines(L.annotate_lines(lines))
 
 
@@ -40,20 +41,28 @@ def run_landing_ingest(lines: DataFrame, raw_dir: str, quarantine_dir: str) -> d
 
 
 def landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parses the landing files into typed raw subscriber rows (appended to a fresh folder) and sets
+    malformed lines aside; returns the accepted rows."""
     out = new_work_dir(spark, "landing")
     run_landing_ingest(read_table(spark, tables_dir, "landing_lines"), f"{out}/raw", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/raw").select("file_name", "line_no", *S.RAW_COLUMNS)
 
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines that cannot become subscriber rows, with the first failed check, for
+    quarantine."""
     return L.rejected_lines(parse_landing(read_table(spark, tables_dir, "landing_lines")))
 
 
 def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed file: line counts, header form, line endings, business date, arrival
+    window and the earlier file it repeats."""
     return L.file_inventory(read_table(spark, tables_dir, "landing_lines"))
 
 
 def category_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code dictionary of the categorical model inputs over the subscriber table: every value
+    with its 0-based code in sorted order."""
     return D.category_dictionary(load_subscribers(spark, tables_dir))
 
 

@@ -104,18 +104,25 @@ def trained_model(spark: SparkSession, tables_dir: str) -> TrainedChurnModel:
 
 
 def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains the class-weighted boosted-tree churn model (once per session and table folder) and
+    returns its probability for every featured row of both splits."""
     return spark.read.parquet(trained_model(spark, tables_dir).scores_path)
 
 
 def eval_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and validation ROC AUC and error after every boosting round of the full-length training
+    fit."""
     return spark.read.parquet(trained_model(spark, tables_dir).history_path)
 
 
 def early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where training stops on validation error (patience 10), the best round and the number of
+    trees kept."""
     return spark.read.parquet(trained_model(spark, tables_dir).stopping_path)
 
 
 def load_model(path: str) -> PipelineModel:
+    """Loads a saved scoring pipeline (raw rows -> p)."""
     return PipelineModel.load(path)
 
 

@@ -22,6 +22,7 @@ def load_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def featured_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The featured subscriber table, computed from the raw export (no files written)."""
     return add_features(load_subscribers(spark, tables_dir))
 
 
@@ -50,60 +51,80 @@ def run_feature_job(spark: SparkSession, input_path: str, output_path: str, inpu
 
 
 def feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the feature job into a fresh folder and returns the written table."""
+    """Raw subscriber export -> the 33-column featured table (cleaned TotalCharges, churn label and
+    eleven value, service and risk features), written as CSV with a header into a fresh folder,
+    row counts checked, and read back."""
     out = new_work_dir(spark, "featured")
     run_feature_job(spark, f"{tables_dir.rstrip('/')}/subscribers.parquet", out)
     return read_featured_csv(spark, out)
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of the raw and the featured subscriber table."""
     raw = load_subscribers(spark, tables_dir)
     return profile.table_shape(raw, add_features(raw))
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and their percentage per churn label of the featured table."""
     return profile.class_distribution(featured_subscribers(spark, tables_dir))
 
 
 def churn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of the binary churn label over the featured table."""
     return profile.churn_rate(featured_subscribers(spark, tables_dir))
 
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing cells (NULL, or NaN in double columns) of the featured table over all columns and
+    rows."""
     return profile.missing_values(featured_subscribers(spark, tables_dir))
 
 
 def imbalance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negatives per positive of the churn label: the positive-class weight for training."""
     return profile.imbalance_ratio(featured_subscribers(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per featured column: position, modelling role, missing cells, and whether training checks for
+    it."""
     return profile.column_profile(featured_subscribers(spark, tables_dir))
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five featured rows in a repeatable order (a top-n, not a full sort)."""
     return profile.preview(featured_subscribers(spark, tables_dir))
 
 
 def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate per contract x internet service x payment method, values as stored."""
     return profile.churn_rate_by_segment(load_subscribers(spark, tables_dir))
 
 
 def risk_flag_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate with and without each engineered risk flag."""
     return profile.risk_flag_lift(featured_subscribers(spark, tables_dir))
 
 
 def service_adoption_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate and mean monthly charge by number of services taken."""
     return profile.service_adoption_profile(featured_subscribers(spark, tables_dir))
 
 
 def category_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every raw categorical value, flagged when outside the documented vocabulary (case,
+    spacing, Unicode variants)."""
     return audit.category_value_audit(load_subscribers(spark, tables_dir))
 
 
 def total_charges_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kinds of raw TotalCharges text the feature job turns into numbers, with counts, zero-tenure
+    rows and value range."""
     return audit.total_charges_audit(load_subscribers(spark, tables_dir))
 
 
 def subscriber_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with more than one raw row: exact repeats told apart from conflicting rows, with
+    the columns that conflict."""
     return audit.subscriber_duplicates(load_subscribers(spark, tables_dir))

@@ -22,6 +22,8 @@ def _table_path(tables_dir: str, name: str) -> str:
 
 
 def stream_landing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the landing stream to the end of the landing line table (resumable from its checkpoint)
+    and returns the featured rows it appended."""
     work = new_work_dir(spark, "landing-features-stream")
     run_landing_stream(spark, _table_path(tables_dir, "landing_lines"), f"{work}/featured",
                        f"{work}/quarantine", f"{work}/checkpoint")
@@ -29,6 +31,8 @@ def stream_landing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_score_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the landing stream with the saved churn model and returns the churn probability and risk
+    band of every accepted landed row."""
     model_path = trained_model(spark, tables_dir).model_path
     work = new_work_dir(spark, "landing-scores-stream")
     run_landing_stream(spark, _table_path(tables_dir, "landing_lines"), f"{work}/scores",
@@ -37,6 +41,8 @@ def stream_score_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_capture_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the capture stream over both endpoint logs (resumable, stateless) and returns the
+    capture table it keeps."""
     work = new_work_dir(spark, "capture-stream")
     run_capture_stream(spark, _table_path(tables_dir, "score_requests"), _table_path(tables_dir, "score_responses"),
                        f"{work}/versions", f"{work}/checkpoint")

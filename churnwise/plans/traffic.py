@@ -20,19 +20,25 @@ def _logs(spark: SparkSession, tables_dir: str):
 
 
 def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks each logged request against the model's input format: CSV content and exactly 30
+    numeric values per record."""
     return T.request_validation(read_table(spark, tables_dir, "score_requests"))
 
 
 def response_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful replies split into one probability per request record, in record order."""
     return T.response_parse(read_table(spark, tables_dir, "score_responses"))
 
 
 def request_response_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record of an accepted request paired with the probability at its position in the final
+    successful reply."""
     return T.request_response_pairing(*_logs(spark, tables_dir))
 
 
 def capture_traffic(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes the capture log (one row per request) and returns it."""
+    """The capture log: one row per logged request with its input and its final reply (repeated
+    replies counted once), written to a fresh folder and read back."""
     log_df = T.capture_traffic(*_logs(spark, tables_dir))
     out = output_dir or new_work_dir(spark, "capture")
     log_df.write.mode("errorifexists").parquet(out)
@@ -41,6 +47,8 @@ def capture_traffic(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def live_auc_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC AUC of each served model on live traffic: one-record requests paired with a usable score,
+    labelled by the customer's churn label."""
     requests, responses = _logs(spark, tables_dir)
     scores = T.live_scores(requests, responses, customer_labels(load_subscribers(spark, tables_dir)))
     # every scored request is labelled, so requests = positives + negatives

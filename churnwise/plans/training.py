@@ -58,6 +58,8 @@ def prepare_training_set(spark: SparkSession, subscribers_path: str, work_dir: s
 
 
 def training_set_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature job, category encoding and exact 80/20 stratified split; writes the label-first
+    headerless train and validation files and returns the split table."""
     work = new_work_dir(spark, "training-set")
     ts = prepare_training_set(spark, f"{tables_dir.rstrip('/')}/subscribers.parquet", work)
     return ts.table
@@ -70,6 +72,7 @@ def split_table(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFra
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, churners and churn rate of the train and validation splits."""
     return split_table(spark, tables_dir).groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("label") == 1).alias("churners"),
@@ -77,6 +80,8 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantile cut points of every numeric model input, for histogram-based tree
+    training."""
     return quantile_bins(featured_subscribers(spark, tables_dir))
 
 
