@@ -99,6 +99,8 @@ def tune_churn_model(spark: SparkSession, tables_dir: str, trials: int = 10, par
     lock = threading.Lock()
 
     def run(i: int):
+        # one scheduler pool per trial: under FAIR scheduling the trials share executors evenly
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"trial-{i + 1}")
         params = XGBParams.from_map(settings[i], seed=seed)
         model, _ = HistogramBooster(params).fit(train, validation)
         scored = model.copy({model.featuresCol: "features"}).transform(validation)
