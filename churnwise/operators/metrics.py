@@ -96,11 +96,11 @@ def exact_auc(
     )
     lower = Window.partitionBy(*g).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("neg_lower", F.coalesce(F.sum("bneg").over(lower), F.lit(0)))
-    cross2 = F.lit(2) * F.col("bpos").cast(wide) * F.col("neg_lower").cast(wide)
+    lower_wins2 = F.lit(2) * F.col("bpos").cast(wide) * F.col("neg_lower").cast(wide)
     totals = per_bucket.groupBy(*g).agg(
         F.sum("bpos").cast("bigint").alias("positives"),
         F.sum("bneg").cast("bigint").alias("negatives"),
-        F.sum(F.col("bwins2") + cross2).alias("u2"),
+        F.sum(F.col("bwins2") + lower_wins2).alias("u2"),
         F.sum("bwrong").cast("bigint").alias("wrong"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")

@@ -10,7 +10,8 @@ Two ways to run it, both exactly the batch capture log once caught up:
   ``read_capture_table`` merges the batches on read with the batch capture
   operators (which count a reply row repeated across batches once).  A reply or request
   logged any time later still pairs; the work per batch is proportional to
-  the batch, and a periodic compaction can fold old batches together.
+  the batch, and ``compact_capture_table`` folds the stored batches into one
+  so that reading does not grow with their number.
 
 * ``run_capture_change_feed`` (a feed of changed capture rows).  Each log
   gets a watermark on the time its rows were written (``logged_at``,
@@ -49,7 +50,7 @@ from pyspark.sql.types import (
 
 from churnwise import schema as S
 from churnwise.operators.traffic import capture_log, captured, reply_summary
-from churnwise.streaming.sinks import latest_versions, read_batches, write_batch
+from churnwise.streaming.sinks import compact, latest_versions, read_batches, write_batch
 
 log = logging.getLogger("churnwise")
 
@@ -161,6 +162,14 @@ def read_capture_table(spark: SparkSession, output: str) -> DataFrame:
     return capture_log(requests, reply_summary(replies))
 
 
+def compact_capture_table(spark: SparkSession, output: str) -> int | None:
+    """Folds the stored batches of the capture table into one, so reads
+    stop growing with the number of batches; returns the batch folded up to."""
+    upto = compact(spark, f"{output}/requests")
+    compact(spark, f"{output}/replies")
+    return upto
+
+
 def _log_streams(spark: SparkSession, requests_source: str, responses_source: str, files_per_batch: int):
     requests = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
         .parquet(requests_source)

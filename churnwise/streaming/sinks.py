@@ -6,9 +6,12 @@ one-row commit record ``(batch, attempt)`` under ``_commits``.  A batch
 replayed after a failure simply writes another attempt.  Readers take, per
 batch, one committed attempt (the smallest name): a batch's output depends
 only on the batch, so every committed attempt holds the same rows, and an
-attempt cut short before its commit record is never read.  Nothing is ever
-deleted or overwritten; a maintenance job can drop superseded attempts and
-fold the commit records together offline.
+attempt cut short before its commit record is never read.  ``compact``
+folds all batches up to one into a single compacted attempt of that batch;
+readers then take the latest compaction plus the batches after it, so
+reading stays proportional to the data, not to the number of batches.
+Nothing is ever deleted or overwritten; superseded attempts can be removed
+offline.
 """
 
 from __future__ import annotations
@@ -23,10 +26,10 @@ from pyspark.sql.types import StructType
 COMMITS = "_commits"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
+def write_batch(df: DataFrame, folder: str, batch_id: int, prefix: str = "a") -> str:
     """Writes one attempt at micro-batch ``batch_id`` into a new folder,
     records it as committed and returns that folder."""
-    attempt = f"a{uuid.uuid4().hex}"
+    attempt = f"{prefix}{uuid.uuid4().hex}"
     path = f"{folder}/batch={batch_id}/attempt={attempt}"
     df.write.mode("errorifexists").parquet(path)
     record = df.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
@@ -35,13 +38,19 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
 
 
 def committed_attempts(spark: SparkSession, folder: str) -> DataFrame:
-    """(batch, attempt): the attempt read for every batch with a committed one."""
+    """(batch, attempt) of the attempts to read: the latest compaction (an
+    attempt named ``c...``, holding every batch up to its own), then for each
+    later batch one committed attempt."""
     records = spark.read.schema("batch long, attempt string").parquet(f"{folder}/{COMMITS}/*")
-    return records.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    compacted = F.col("attempt").startswith("c")
+    upto = records.where(compacted).select(F.max("batch")).scalar()
+    base = records.where(compacted & (F.col("batch") == upto))
+    later = records.where(~compacted & (upto.isNull() | (F.col("batch") > upto)))
+    return base.unionByName(later).groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
 def read_committed(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Rows of the committed attempts, with their ``batch`` number."""
+    """Rows of the attempts to read, with their ``batch`` number."""
     reader = spark.read.option("basePath", folder)
     if schema is not None:
         reader = reader.schema(schema)
@@ -50,6 +59,19 @@ def read_committed(spark: SparkSession, folder: str, schema: StructType | None =
     return rows.join(committed_attempts(spark, folder), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
+def compact(spark: SparkSession, folder: str, schema: StructType | None = None) -> int | None:
+    """Folds every committed batch into one compacted attempt of the latest
+    committed batch and returns that batch number (None when there is
+    nothing to fold).  Runs beside a live stream: batches committed meanwhile
+    come after the compaction and are read as before."""
+    upto = committed_attempts(spark, folder).agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    rows = read_committed(spark, folder, schema)
+    write_batch(rows.where(F.col("batch") <= upto).drop("batch"), folder, upto, prefix="c")
+    return upto
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Union of the committed batches (the ``batch`` column dropped)."""
     return read_committed(spark, folder, schema).drop("batch")

@@ -139,3 +139,40 @@ def test_sink_reads_each_batch_once_and_skips_unfinished_attempts(spark, tmp_pat
     # an attempt cut short: data written, no commit record
     spark.range(100, 105).write.parquet(f"{folder}/batch=2/attempt=aunfinished")
     assert sorted(r[0] for r in read_batches(spark, folder).collect()) == [0, 1, 2, 10, 11]
+
+
+def test_compaction_keeps_the_rows_and_later_batches(spark, tmp_path):
+    from churnwise.streaming.sinks import compact, committed_attempts, write_batch
+
+    folder = str(tmp_path / "sink")
+    for b in range(4):
+        write_batch(spark.range(b * 10, b * 10 + 3), folder, b)
+    write_batch(spark.range(3), folder, 0)  # a replayed batch
+    assert compact(spark, folder) == 3
+    write_batch(spark.range(100, 102), folder, 4)  # a batch after the compaction
+    want = sorted([b * 10 + i for b in range(4) for i in range(3)] + [100, 101])
+    assert sorted(r[0] for r in read_batches(spark, folder).collect()) == want
+    read = {r["batch"]: r["attempt"] for r in committed_attempts(spark, folder).collect()}
+    assert set(read) == {3, 4} and read[3].startswith("c")
+    # compacting again folds the compaction and the later batch
+    assert compact(spark, folder) == 4
+    assert sorted(r[0] for r in read_batches(spark, folder).collect()) == want
+
+
+def test_capture_table_reads_the_same_after_compaction(spark, odd, tmp_path):
+    from churnwise.streaming.capture_stream import compact_capture_table
+
+    req = pq.read_table(f"{odd}/score_requests.parquet")
+    rsp = pq.read_table(f"{odd}/score_responses.parquet")
+    req_parts, rsp_parts = _chunks(req, ["logged_at"], 3), _chunks(rsp, ["responded_at"], 3)
+    _write(req, str(tmp_path / "requests"), req_parts, [0, 1])
+    _write(rsp, str(tmp_path / "responses"), rsp_parts, [0, 1])
+    out, ckpt = str(tmp_path / "capture"), str(tmp_path / "ckpt")
+    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    assert compact_capture_table(spark, out) is not None
+    _write(req, str(tmp_path / "requests"), req_parts, [2])
+    _write(rsp, str(tmp_path / "responses"), rsp_parts, [2])
+    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    want = T.capture_traffic(spark.read.parquet(f"{odd}/score_requests.parquet"),
+                             spark.read.parquet(f"{odd}/score_responses.parquet"))
+    assert_same_frames(read_capture_table(spark, out), want)
