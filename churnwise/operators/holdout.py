@@ -30,7 +30,7 @@ def labelled_holdout(holdout: DataFrame, subscribers: DataFrame) -> DataFrame:
     scores = (
         holdout.where(F.col("p").isNotNull() & ~F.isnan("p"))
         .groupBy("run_name", S.KEY)
-        .agg(F.first("p").alias("p"))
+        .agg(F.max("p").alias("p"))
     )
     return scores.join(customer_labels(subscribers), S.KEY).select("run_name", S.KEY, "label", "p")
 
