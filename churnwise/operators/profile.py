@@ -141,7 +141,7 @@ def service_adoption_profile(featured: DataFrame) -> DataFrame:
     """Churn rate and mean monthly charge per number of services taken."""
     monthly = F.nanvl(F.col("MonthlyCharges"), F.lit(None).cast("double"))
     return featured.groupBy("total_services").agg(
-        F.first("service_adoption_rate").alias("service_adoption_rate"),
+        F.max("service_adoption_rate").alias("service_adoption_rate"),
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.col(S.LABEL).cast("double")).alias("churn_rate"),
         F.avg(monthly).alias("mean_monthly_charge"),
