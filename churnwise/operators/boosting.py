@@ -162,16 +162,27 @@ class BoostedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         return dataset.withColumn(self.getOrDefault(self.outputCol), sigmoid(self.margin(x)))
 
 
-def quantile_cuts(rows: DataFrame, n_features: int, max_bins: int, features: str = "features") -> list[list[float]]:
-    """Distinct approximate quantile cut points per feature (NaN/NULL ignored).
-    One pass; the driver receives at most n_features x max_bins doubles."""
+def quantile_cuts(rows: DataFrame, n_features: int, max_bins: int, features: str = "features"):
+    """Distinct approximate quantile cut points per feature (NaN/NULL ignored)
+    and the number of rows.  One pass; the driver receives at most
+    n_features x max_bins doubles."""
     probs = [i / max_bins for i in range(1, max_bins)]
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for j in range(n_features):
         v = F.element_at(features, j + 1)
         aggs.append(F.percentile_approx(F.when(~F.isnan(v), v), probs, 10 * max_bins).alias(f"c{j}"))
     row = rows.agg(*aggs).first()
-    return [sorted(set(row[f"c{j}"] or [])) for j in range(n_features)]
+    return [sorted(set(row[f"c{j}"] or [])) for j in range(n_features)], row["rows"]
+
+
+def training_partitions(spark, rows: int, per_partition: int = 10_000, most_per_partition: int = 1_000_000) -> int:
+    """Partitions for the persisted training table: about ``per_partition``
+    rows each up to the cluster's default parallelism, more partitions only
+    to keep each under ``most_per_partition`` rows.  A level's histogram job
+    runs one task per partition, so tiny tables get few tasks and large ones
+    spread over the whole cluster."""
+    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(rows / per_partition))
+    return max(1, wanted, math.ceil(rows / most_per_partition))
 
 
 def bin_expr(x: Column, cuts: list[list[float]]) -> Column:
@@ -257,7 +268,8 @@ class HistogramBooster:
         validation error (or None without validation rows).
 
         Train and validation rows share one persisted table (``is_val``), so a
-        round's margin update and validation error are a single job.  Values
+        round's margin update and validation error are a single job; its
+        partition count follows its size (``training_partitions``).  Values
         that change between rounds and levels -- the round number, the
         partial tree, the open nodes, the sampled features -- reach the plan as
         columns or array literals, never as inlined scalars, so the generated
@@ -266,15 +278,18 @@ class HistogramBooster:
         p = self.p
         checkpoint_root(train.sparkSession)
         n_features = len(train.first()["features"])
-        cuts = quantile_cuts(train, n_features, p.max_bins)
+        cuts, n_rows = quantile_cuts(train, n_features, p.max_bins)
         rng = np.random.default_rng(p.seed)
         data = self._prepare(train, cuts, False)
         if validation is not None:
             data = data.unionByName(self._prepare(validation, cuts, True))
+        # rid, a hash of the row's content, drives row sampling: the same rows
+        # and seed give the same model however the input is partitioned
         data = data.select(
-            F.monotonically_increasing_id().alias("rid"), "*",
+            F.xxhash64("y", "x").alias("rid"), "*",
             F.lit(0.0).alias("margin"), F.lit(0).alias("round"),
-        ).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        ).repartition(training_partitions(train.sparkSession, n_rows)) \
+            .checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
         trees: list[Tree] = []
         history: list[float | None] = []
         best_err, best_round = math.inf, -1

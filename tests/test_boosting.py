@@ -86,3 +86,14 @@ def test_early_stopping_without_a_stop_keeps_every_round(spark):
     hist = spark.createDataFrame([(i, 0.5 - i / 100) for i in range(6)], "round int, error double")
     row = gbt.early_stopping(hist, patience=10).first()
     assert (row["best_round"], row["stop_round"], row["trees"]) == (5, 5, 6)
+
+
+def test_same_model_whatever_the_partitioning(spark):
+    rows = spark.range(600).select(
+        (F.col("id") % 3 == 0).cast("int").alias("label"),
+        F.array((F.col("id") % 11).cast("double"), (F.col("id") % 5).cast("double")).alias("features"),
+    )
+    params = XGBParams(max_depth=3, num_round=4, subsample=0.7)
+    a, _ = HistogramBooster(params).fit(rows.repartition(1))
+    b, _ = HistogramBooster(params).fit(rows.repartition(7))
+    assert a.getOrDefault(a.trees) == b.getOrDefault(b.trees)
