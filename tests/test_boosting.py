@@ -96,4 +96,7 @@ def test_same_model_whatever_the_partitioning(spark):
     params = XGBParams(max_depth=3, num_round=4, subsample=0.7)
     a, _ = HistogramBooster(params).fit(rows.repartition(1))
     b, _ = HistogramBooster(params).fit(rows.repartition(7))
-    assert a.getOrDefault(a.trees) == b.getOrDefault(b.trees)
+    # the same splits; leaf values agree up to the order of floating-point sums
+    for ta, tb in zip(a.tree_list(), b.tree_list(), strict=True):
+        assert (ta.feature, ta.threshold, ta.default_left) == (tb.feature, tb.threshold, tb.default_left)
+        assert ta.value == pytest.approx(tb.value, rel=1e-12, abs=1e-15)
