@@ -175,7 +175,7 @@ def quantile_cuts(rows: DataFrame, n_features: int, max_bins: int, features: str
     return [sorted(set(row[f"c{j}"] or [])) for j in range(n_features)], row["rows"]
 
 
-def training_partitions(spark, rows: int, per_partition: int = 10_000, most_per_partition: int = 1_000_000) -> int:
+def training_partitions(spark, rows: int, per_partition: int = 2_000, most_per_partition: int = 1_000_000) -> int:
     """Partitions for the persisted training table: about ``per_partition``
     rows each up to the cluster's default parallelism, more partitions only
     to keep each under ``most_per_partition`` rows.  A level's histogram job
