@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions import searchsorted
-from churnwise.session import checkpoint_root
+from churnwise.session import checkpoint_root, partitions_for
 
 log = logging.getLogger("churnwise")
 
@@ -175,16 +175,6 @@ def quantile_cuts(rows: DataFrame, n_features: int, max_bins: int, features: str
     return [sorted(set(row[f"c{j}"] or [])) for j in range(n_features)], row["rows"]
 
 
-def training_partitions(spark, rows: int, per_partition: int = 2_000, most_per_partition: int = 1_000_000) -> int:
-    """Partitions for the persisted training table: about ``per_partition``
-    rows each up to the cluster's default parallelism, more partitions only
-    to keep each under ``most_per_partition`` rows.  A level's histogram job
-    runs one task per partition, so tiny tables get few tasks and large ones
-    spread over the whole cluster."""
-    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(rows / per_partition))
-    return max(1, wanted, math.ceil(rows / most_per_partition))
-
-
 def bin_expr(x: Column, cuts: list[list[float]]) -> Column:
     """Per feature, the number of cut points strictly below the value (bin
     t <=> x <= cuts[t] for t < len(cuts)); missing values get MISSING_BIN."""
@@ -269,7 +259,7 @@ class HistogramBooster:
 
         Train and validation rows share one persisted table (``is_val``), so a
         round's margin update and validation error are a single job; its
-        partition count follows its size (``training_partitions``).  Values
+        partition count follows its size (``partitions_for``).  Values
         that change between rounds and levels -- the round number, the
         partial tree, the open nodes, the sampled features -- reach the plan as
         columns or array literals, never as inlined scalars, so the generated
@@ -288,7 +278,7 @@ class HistogramBooster:
         data = data.select(
             F.xxhash64("y", "x").alias("rid"), "*",
             F.lit(0.0).alias("margin"), F.lit(0).alias("round"),
-        ).repartition(training_partitions(train.sparkSession, n_rows)) \
+        ).repartition(partitions_for(train.sparkSession, n_rows)) \
             .checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
         trees: list[Tree] = []
         history: list[float | None] = []

@@ -22,6 +22,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import partitions_for
+
 TRAIN = "train"
 VALIDATION = "validation"
 CHUNK = 10_000
@@ -94,4 +96,8 @@ def stratified_split(
             F.struct(F.lit(TRAIN).alias("split"), (F.col("__n") - k_val).alias("__k")),
         )),
     ).where(F.col("__k") > 0)
-    return expand_copies(parts, "__k").drop("__h")
+    # the row count is known from the quotas: merge the shuffle's partitions
+    # (a narrow step) to a number that suits it, so small tables are not
+    # persisted or written as hundreds of near-empty parts
+    n = sum(counts.values())
+    return expand_copies(parts, "__k").drop("__h").coalesce(partitions_for(df.sparkSession, n))

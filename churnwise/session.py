@@ -10,6 +10,7 @@ its own.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -43,3 +44,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Reads one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def partitions_for(spark: SparkSession, rows: int, per_partition: int = 2_000,
+                   most_per_partition: int = 1_000_000) -> int:
+    """Partitions for a table of ``rows`` rows: about ``per_partition`` rows
+    each up to the cluster's default parallelism, more partitions only to
+    keep each under ``most_per_partition`` rows.  Small tables get a few
+    tasks (and files), large ones spread over the whole cluster."""
+    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(rows / per_partition))
+    return max(1, wanted, math.ceil(rows / most_per_partition))
