@@ -78,3 +78,13 @@ def test_quantile_bins_rank_error_and_monotone(spark, odd):
             lo = np.searchsorted(vals, v, side="left") + 1
             hi = np.searchsorted(vals, v, side="right")
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (feature, q, v)
+
+
+def test_partition_sizing(spark):
+    from churnwise.session import partitions_for
+
+    cores = spark.sparkContext.defaultParallelism
+    assert partitions_for(spark, 0) == 1
+    assert partitions_for(spark, 150) == 1
+    assert partitions_for(spark, 10_000) == min(cores, 5)
+    assert partitions_for(spark, 10**9) == max(min(cores, 500_000), 1_000)
