@@ -63,6 +63,9 @@ class BoostingParams:
     scale_pos_weight: float = 2.77
     early_stopping_rounds: int = 10
     seed: int = 42
+    # Rows a leaf needs: MLlib counts rows where a minimum child weight of 1
+    # bounds the Hessian mass, and a row near p = 0.5 carries about 0.25.
+    min_child_rows: int = 4
 
 
 def with_weight(df: DataFrame, scale_pos_weight: float, label: str = "label") -> DataFrame:
@@ -77,6 +80,7 @@ def fit_gbt(train: DataFrame, params: BoostingParams, rounds: int | None = None)
         lossType="logistic", maxDepth=params.max_depth, stepSize=params.eta,
         subsamplingRate=params.subsample, featureSubsetStrategy=str(params.colsample_bytree),
         maxIter=rounds or params.num_round, seed=params.seed, maxBins=32, checkpointInterval=10,
+        minInstancesPerNode=params.min_child_rows,
     )
     return gbt.fit(train)
 
