@@ -1,16 +1,31 @@
 """The corpus operators applied to whole tables with their production settings.
 
-Each job takes ``(spark, tables_dir)`` and returns one DataFrame.
+Each job takes ``(spark, tables_dir)`` and returns one DataFrame.  Tokenizer
+files are read from the folder in the environment variable ``TOKENIZER_DIR``,
+which must hold them on every executor.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnwise.llm import exact_dedup, simhash
+from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, sentencepiece_codec, simhash
 from churnwise.session import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations and returns their digests, read back from the output."""
+    formatted = chat.format_conversations(turns, tokenizer_file("byte_bpe_50k.json"))
+    return chat_digest.conversation_digests(formatted)
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat another's text, and which copy stays."""
     return exact_dedup.exact_groups(read_table(spark, tables_dir, "documents"))
@@ -19,3 +34,22 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ by two bits or fewer."""
     return simhash.simhash_groups(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's piece ids, with the SHA-256 of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentencepiece_codec.encode_documents(read_table(spark, tables_dir, "documents"), model)
+    decoded = sentencepiece_codec.decode_documents(encoded, model)
+    return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document are passages of the benchmark, and of which items."""
+    found = decontamination.contamination(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )

@@ -33,3 +33,11 @@ def matches(left: DataFrame, right: DataFrame, *columns: str) -> Column:
     for column in columns:
         condition = condition & left[column].eqNullSafe(right[column])
     return condition
+
+
+def small_batches(batches, rows: int = 500):
+    """Arrow batches cut into slices of at most ``rows`` rows, so that what a task
+    builds from long texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
