@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, sentencepiece_codec, simhash
+from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, personal_data, sentencepiece_codec, simhash
 from churnwise.session import read_table
 
 
@@ -53,3 +53,13 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone",
+        F.sha2(F.array_join("exact", ","), 256).alias("base_sha256"),
+        F.array_join("spans", ",").alias("spans"),
+    )
