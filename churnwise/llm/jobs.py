@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, personal_data, sentencepiece_codec, simhash
+from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, personal_data, quality, sentencepiece_codec, simhash
 from churnwise.session import read_table
 
 
@@ -63,3 +63,28 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("exact", ","), 256).alias("base_sha256"),
         F.array_join("spans", ",").alias("spans"),
     )
+
+
+#: Scores from which a document counts as good.
+GOOD = 0.7
+
+
+def held_out(doc_id: str) -> Column:
+    """One document in four, picked by a checksum of its id, never trains."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels to learn quality from, without those of held-out documents."""
+    labels = read_table(spark, tables_dir, "labels")
+    return labels.where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    documents = read_table(spark, tables_dir, "documents")
+    scores = quality.quality_scores(documents, quality_labels(spark, tables_dir))
+    return scores.select(
+        "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= GOOD).cast("int").alias("predicted"),
+    )
