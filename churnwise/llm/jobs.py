@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, personal_data, quality, sentencepiece_codec, simhash
+from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, personal_data, quality, sentencepiece_codec, simhash, url_filter
 from churnwise.session import read_table
 
 
@@ -88,3 +88,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= GOOD).cast("int").alias("predicted"),
     )
+
+
+#: What is known of hosts and sections beforehand.
+URL_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep, judged by their address."""
+    pages = read_table(spark, tables_dir, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, pages.select(F.col("html").alias("text")))
