@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, personal_data, quality, sentencepiece_codec, simhash, url_filter
+from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, line_templates, personal_data, quality, sentencepiece_codec, simhash, url_filter
 from churnwise.session import read_table
 
 
@@ -104,3 +104,8 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to keep, judged by their address."""
     pages = read_table(spark, tables_dir, "pages")
     return url_filter.judge_urls(pages, URL_RULES, pages.select(F.col("html").alias("text")))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines whose template recurs across documents."""
+    return line_templates.without_boilerplate(read_table(spark, tables_dir, "documents"))

@@ -27,6 +27,12 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def small(table: DataFrame, most_rows: int) -> DataFrame:
+    """``table`` marked for broadcasting if it has at most ``most_rows`` rows;
+    larger ones are left to a shuffled join."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 def matches(left: DataFrame, right: DataFrame, *columns: str) -> Column:
     """Join condition on equal columns in which NULL equals NULL."""
     condition = F.lit(True)
