@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, line_templates, personal_data, quality, sentencepiece_codec, simhash, url_filter
+from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, line_templates, personal_data, quality, repeated_passages, sentencepiece_codec, simhash, url_filter
 from churnwise.session import read_table
 
 
@@ -109,3 +109,11 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without lines whose template recurs across documents."""
     return line_templates.without_boilerplate(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    kept = repeated_passages.without_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
