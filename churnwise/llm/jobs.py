@@ -36,14 +36,19 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.simhash_groups(read_table(spark, tables_dir, "documents"))
 
 
-def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's piece ids, with the SHA-256 of the text decoded from them."""
+def encoded_and_checked(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_tokens, token_ids`` of documents, and the SHA-256 of the text decoded
+    from the ids, which equals that of the source text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = sentencepiece_codec.encode_documents(read_table(spark, tables_dir, "documents"), model)
-    decoded = sentencepiece_codec.decode_documents(encoded, model)
+    decoded = sentencepiece_codec.decode_documents(sentencepiece_codec.encode_documents(docs, model), model)
     return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's piece ids."""
+    return encoded_and_checked(read_table(spark, tables_dir, "documents"))
+
+
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document are passages of the benchmark, and of which items."""
     found = decontamination.contamination(

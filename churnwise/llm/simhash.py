@@ -122,8 +122,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group, the one
-    with the smallest ``doc_id``, is kept.  Rows that repeat its id stay once."""
+    with the smallest ``doc_id``, is kept.
+
+    Documents are judged by their id: different texts under one id stay or go
+    together, and of rows that repeat id and text one stays.
+    """
     groups = simhash_groups(docs, shingle_words, max_bits)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     kept = docs.join(first, matches(docs, first, "doc_id"), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    return kept.withColumn("hash of text", F.xxhash64("text")).dropDuplicates(["doc_id", "hash of text"]).drop("hash of text")
