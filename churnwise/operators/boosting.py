@@ -3,15 +3,13 @@ minimum child weight, row sampling and per-tree / per-level column sampling
 (Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System", KDD 2016),
 written as Spark jobs.
 
-* Features are binned once at approximate quantiles (one
-  ``percentile_approx`` pass); missing values get bin -1.
-* Each tree grows level by level.  For one level, every sampled training row
-  finds its node by walking the partial tree (a higher-order ``aggregate``
-  over the levels, JVM-side), its gradient ``g = w (p - y)`` and Hessian
-  ``h = w p (1 - p)`` are exploded over the sampled features, and a
-  ``groupBy(node, feature, bin)`` sums them (partial aggregation map-side).
-  Only that histogram -- bounded by nodes x features x bins, never by rows --
-  reaches the driver, which picks the splits with NumPy.
+* Features are binned once at the quantiles of a bounded sample; each row keeps
+  its bin numbers as one byte per feature (0: missing).
+* Each tree grows level by level.  Every task sums the gradients
+  ``g = w (p - y)`` and Hessians ``h = w p (1 - p)`` of its rows per node, feature
+  and bin with NumPy; Spark adds up the tasks' sums.  Only that histogram --
+  bounded by nodes x features x bins, never by rows -- reaches the driver,
+  which picks the splits.
 * Leaves score ``-eta T(G) / (H + lambda)`` with
   ``T(G) = sign(G) max(|G| - alpha, 0)``; a split needs the children's
   ``T(G)^2 / (H + lambda)`` to beat the parent's by more than ``gamma`` and
@@ -20,6 +18,8 @@ written as Spark jobs.
 * Margins live in a persisted column updated once per round; lineage is cut
   with a reliable ``checkpoint()`` every few rounds, so a lost executor
   recomputes at most a few rounds.
+* Rows are sampled by a hash of their content and the round, so the same rows
+  and seed give the same trees however the table is partitioned.
 * Validation error is tracked each round for early stopping; the model keeps
   every tree built up to the stop.
 """
@@ -29,22 +29,25 @@ from __future__ import annotations
 import json
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions import searchsorted
+from churnwise.operators import metrics
 from churnwise.session import checkpoint_root, partitions_for
 
 log = logging.getLogger("churnwise")
 
-MISSING_BIN = -1
+#: Rows from which the bins' cut points are taken at most.
+CUT_ROWS = 50_000
 
 
 @dataclass
@@ -162,31 +165,34 @@ class BoostedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         return dataset.withColumn(self.getOrDefault(self.outputCol), sigmoid(self.margin(x)))
 
 
-def quantile_cuts(rows: DataFrame, n_features: int, max_bins: int, features: str = "features"):
-    """Distinct approximate quantile cut points per feature (NaN/NULL ignored)
-    and the number of rows.  One pass; the driver receives at most
-    n_features x max_bins doubles."""
-    probs = [i / max_bins for i in range(1, max_bins)]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for j in range(n_features):
-        v = F.element_at(features, j + 1)
-        aggs.append(F.percentile_approx(F.when(~F.isnan(v), v), probs, 10 * max_bins).alias(f"c{j}"))
-    row = rows.agg(*aggs).first()
-    return [sorted(set(row[f"c{j}"] or [])) for j in range(n_features)], row["rows"]
-
-
-def bin_expr(x: Column, cuts: list[list[float]]) -> Column:
-    """Per feature, the number of cut points strictly below the value (bin
-    t <=> x <= cuts[t] for t < len(cuts)); missing values get MISSING_BIN."""
-    width = max((len(c) for c in cuts), default=1)
-    cuts_lit = F.array(*[F.array(*[F.lit(float(v)) for v in c]) if c else F.array().cast("array<double>")
-                         for c in cuts])
-    return F.transform(
-        x,
-        lambda v, j: F.when(v.isNull() | F.isnan(v), F.lit(MISSING_BIN)).otherwise(
-            searchsorted(F.element_at(cuts_lit, j + 1), v, width)
-        ),
+def quantile_cuts(rows: DataFrame, max_bins: int, sample_rows: int = CUT_ROWS) -> list[list[float]]:
+    """Distinct quantiles of every feature (missing values left out), from at most about
+    ``sample_rows`` rows that a hash of their content picks."""
+    share = min(1.0, sample_rows / max(rows.count(), 1))
+    picked = F.pmod(F.xxhash64("label", "features"), F.lit(1_000_000)) < int(share * 1_000_000)
+    sample = np.array(
+        [r["features"] for r in rows.where(picked).select("features").collect()], dtype=float
     )
+    probabilities = np.arange(1, max_bins) / max_bins
+    cuts = []
+    for column in sample.T:
+        known = column[~np.isnan(column)]
+        cuts.append(np.unique(np.quantile(known, probabilities, method="lower")).tolist() if len(known) else [])
+    return cuts
+
+
+def bin_codes(x: np.ndarray, cuts: list[list[float]]) -> np.ndarray:
+    """One byte per value: 0 if missing, else one more than the number of cut points
+    strictly below it (so x <= cuts[t] is code <= t + 1)."""
+    codes = np.empty(x.shape, np.uint8)
+    for j, points in enumerate(cuts):
+        codes[:, j] = np.where(np.isnan(x[:, j]), 0, 1 + np.searchsorted(points, x[:, j]))
+    return codes
+
+
+def feature_matrix(column: pa.ListArray, width: int) -> np.ndarray:
+    """An Arrow column of equally long double arrays as a matrix, NULL as NaN."""
+    return np.asarray(column.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, width)
 
 
 def _score(G: np.ndarray, H: np.ndarray, p: XGBParams) -> np.ndarray:
@@ -238,55 +244,76 @@ def best_splits(hist: np.ndarray, features: list[int], p: XGBParams):
     return choice, total
 
 
+@dataclass
+class GrowingTree:
+    """A tree whose splits are still bin codes, with each open or closed node's sums."""
+
+    tree: Tree
+    code: np.ndarray                        # rows with a code up to this go left
+    sums: dict[int, tuple[float, float]]    # G and H by node
+
+    def nodes(self, codes: np.ndarray, depth: int) -> np.ndarray:
+        """Heap index of every row's node after ``depth`` levels."""
+        feature, default_left = np.array(self.tree.feature), np.array(self.tree.default_left)
+        node, row = np.zeros(len(codes), np.int64), np.arange(len(codes))
+        for _ in range(depth):
+            split = feature[node]
+            code = codes[row, np.maximum(split, 0)]
+            left = np.where(code == 0, default_left[node], code <= self.code[node])
+            node = np.where(split < 0, node, 2 * node + 2 - left)
+        return node
+
+
+def _codes(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["codes"].to_pylist()), np.uint8).reshape(-1, width)
+
+
 class HistogramBooster:
     """Trains a BoostedTreesModel on (label, features array<double>) rows."""
 
+    STATE = "y double, rid long, is_val boolean, codes binary, margin double"
+
     def __init__(self, params: XGBParams):
         self.p = params
 
-    def _prepare(self, df: DataFrame, cuts, is_validation: bool) -> DataFrame:
-        w = F.when(F.col("label") == 1, F.lit(self.p.scale_pos_weight)).otherwise(F.lit(1.0))
-        return df.select(
-            F.col("label").cast("double").alias("y"), w.alias("w"),
-            F.col("features").alias("x"),
-            bin_expr(F.col("features"), cuts).alias("bins"),
-            F.lit(is_validation).alias("is_val"),
-        )
-
-    def fit(self, train: DataFrame, validation: DataFrame | None = None):
-        """Returns (model, history) where history lists per round the
-        validation error (or None without validation rows).
-
-        Train and validation rows share one persisted table (``is_val``), so a
-        round's margin update and validation error are a single job; its
-        partition count follows its size (``partitions_for``).  Values
-        that change between rounds and levels -- the round number, the
-        partial tree, the open nodes, the sampled features -- reach the plan as
-        columns or array literals, never as inlined scalars, so the generated
-        code is compiled once per training run rather than once per job.
-        """
+    def _prepare(self, rows: DataFrame, cuts: list[list[float]]) -> DataFrame:
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                codes = bin_codes(feature_matrix(batch["features"], len(cuts)), cuts)
+                yield pa.RecordBatch.from_arrays([
+                    batch["y"], batch["rid"], batch["is_val"], pa.array([row.tobytes() for row in codes], pa.binary()),
+                    pa.array(np.zeros(len(codes))),
+                ], ["y", "rid", "is_val", "codes", "margin"])
+
+        return rows.mapInArrow(encode, self.STATE)
+
+    def fit(self, train: DataFrame, validation: DataFrame | None = None) -> tuple[BoostedTreesModel, list[float | None]]:
+        """Returns the model and, per round, the validation error (None without
+        validation rows).  Stops once that error has not improved for
+        ``early_stopping_rounds`` rounds and keeps every tree built."""
         p = self.p
         checkpoint_root(train.sparkSession)
-        n_features = len(train.first()["features"])
-        cuts, n_rows = quantile_cuts(train, n_features, p.max_bins)
-        rng = np.random.default_rng(p.seed)
-        data = self._prepare(train, cuts, False)
+        cuts = quantile_cuts(train, p.max_bins)
+
+        def part(rows: DataFrame, is_validation: bool) -> DataFrame:
+            return rows.select(
+                F.col("label").cast("double").alias("y"), F.xxhash64("label", "features").alias("rid"),
+                F.lit(is_validation).alias("is_val"), "features",
+            )
+
+        rows = part(train, False)
         if validation is not None:
-            data = data.unionByName(self._prepare(validation, cuts, True))
-        # rid, a hash of the row's content, drives row sampling: the same rows
-        # and seed give the same model however the input is partitioned
-        data = data.select(
-            F.xxhash64("y", "x").alias("rid"), "*",
-            F.lit(0.0).alias("margin"), F.lit(0).alias("round"),
-        ).repartition(partitions_for(train.sparkSession, n_rows)) \
-            .checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = rows.unionByName(part(validation, True))
+        rows = rows.repartition(partitions_for(train.sparkSession, rows.count()))
+        data = self._prepare(rows, cuts).persist(StorageLevel.MEMORY_AND_DISK)
+        rng = np.random.default_rng(p.seed)
         trees: list[Tree] = []
         history: list[float | None] = []
         best_err, best_round = math.inf, -1
         for r in range(p.num_round):
-            tree = self._grow(data, cuts, n_features, r, rng)
-            trees.append(tree)
-            data, err = self._advance(data, margin_expr([tree], F.col("x"), p.max_depth), r)
+            grown = self._grow(data, cuts, r, rng)
+            trees.append(grown.tree)
+            data, err = self._advance(data, grown, len(cuts), r)
             history.append(err)
             if err is not None:
                 if err < best_err:
@@ -300,97 +327,157 @@ class HistogramBooster:
         )
         return model, history
 
-    def _advance(self, df: DataFrame, add: Column, r: int):
+    def _advance(self, data: DataFrame, grown: GrowingTree, width: int, r: int) -> tuple[DataFrame, float | None]:
         """Adds the new tree's output to every margin; returns the new table
         and the validation error at 0.5 (None without validation rows)."""
-        nxt = df.withColumn("margin", F.col("margin") + add).withColumn("round", F.col("round") + 1)
+        depth = self.p.max_depth
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            value = np.array(grown.tree.value)
+            for batch in batches:
+                margin = batch["margin"].to_numpy() + value[grown.nodes(_codes(batch, width), depth)]
+                yield batch.set_column(4, "margin", pa.array(margin))
+
+        moved = data.mapInArrow(add, self.STATE).persist(StorageLevel.MEMORY_AND_DISK)
+        wrong = ((F.col("margin") > 0) != (F.col("y") == 1)).cast("double")
+        error = moved.where("is_val").agg(F.avg(wrong)).first()[0]
         if (r + 1) % self.p.checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        wrong = (F.when(sigmoid(F.col("margin")) > 0.5, 1.0).otherwise(0.0) != F.col("y")).cast("double")
-        row = nxt.agg(F.avg(F.when(F.col("is_val"), wrong)).alias("e")).first()
-        df.unpersist()
-        return nxt, row["e"]
-
-    def _grow(self, df: DataFrame, cuts, n_features: int, r: int, rng) -> Tree:
-        p = self.p
+            cut = moved.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+            cut.count()
+            moved.unpersist()
+            moved = cut
+        elif error is None:
+            moved.count()
+        data.unpersist()
+        return moved, error
+
+    def _histogram(self, data: DataFrame, grown: GrowingTree, depth: int, open_nodes: list[int], features: list[int],
+                   cuts: list[list[float]], r: int) -> np.ndarray:
+        """Sums of (g, h) by open node, feature and bin code over the sampled rows."""
+        p, width = self.p, len(cuts)
+        bins = max(map(len, cuts), default=0) + 2
+        place = np.full(len(grown.tree.feature), -1)
+        place[open_nodes] = np.arange(len(open_nodes))
+        salt = np.uint64((p.seed * 1_000_003 + r) * 0x9E3779B97F4A7C15 % 2**64)
+        limit = np.uint64(min(int(p.subsample * 2**64), 2**64 - 1))
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((2, len(features), len(open_nodes) * bins))
+            for batch in batches:
+                draw = (batch["rid"].to_numpy().view(np.uint64) ^ salt) * np.uint64(0xBF58476D1CE4E5B9)
+                draw = (draw ^ (draw >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+                used = (draw <= limit) & ~batch["is_val"].to_numpy(zero_copy_only=False)
+                codes = _codes(batch, width)[used]
+                node = place[grown.nodes(codes, depth)]
+                y, margin = batch["y"].to_numpy()[used], batch["margin"].to_numpy()[used]
+                chance = 1 / (1 + np.exp(-margin))
+                weight = np.where((y == 1), p.scale_pos_weight, 1.0) * (node >= 0)
+                gradients = weight * (chance - y), weight * chance * (1 - chance)
+                node = np.maximum(node, 0) * bins
+                for i, feature in enumerate(features):
+                    cell = node + codes[:, feature]
+                    for side, values in enumerate(gradients):
+                        total[side, i] += np.bincount(cell, values, total.shape[2])
+            filled = np.flatnonzero(total[1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(filled), pa.array(total[0].ravel()[filled]), pa.array(total[1].ravel()[filled])], ["cell", "g", "h"]
+            )
+
+        table = (
+            data.mapInArrow(sums, "cell long, g double, h double")
+            .groupBy("cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toArrow()
+        )
+        found = np.zeros((len(features) * len(open_nodes) * bins, 2))
+        found[table["cell"].to_numpy()] = np.column_stack([table["g"].to_numpy(), table["h"].to_numpy()])
+        histogram = np.zeros((len(open_nodes), width, bins, 2))
+        histogram[:, features] = found.reshape(len(features), len(open_nodes), bins, 2).transpose(1, 0, 2, 3)
+        return histogram
+
+    def _grow(self, data: DataFrame, cuts: list[list[float]], r: int, rng: np.random.Generator) -> GrowingTree:
+        p, width = self.p, len(cuts)
         size = 2 ** (p.max_depth + 1) - 1
         tree = Tree([-1] * size, [0.0] * size, [True] * size, [0.0] * size)
-        k_tree = max(1, int(round(p.colsample_bytree * n_features)))
-        tree_feats = sorted(rng.choice(n_features, size=k_tree, replace=False).tolist())
-        prob = sigmoid(F.col("margin"))
-        keep = F.pmod(F.xxhash64(F.lit(p.seed), F.col("round"), F.col("rid")), F.lit(1_000_000)) < F.lit(
-            int(round(p.subsample * 1_000_000))
-        )
-        rows = df.where(~F.col("is_val") & keep).select(
-            "x", "bins",
-            (F.col("w") * (prob - F.col("y"))).alias("g"),
-            (F.col("w") * prob * (1 - prob)).alias("h"),
-        )
+        grown = GrowingTree(tree, np.zeros(size, np.int64), {})
+        k_tree = max(1, int(round(p.colsample_bytree * width)))
+        tree_features = sorted(rng.choice(width, size=k_tree, replace=False).tolist())
         open_nodes = [0]
-        n_bins = max((len(c) for c in cuts), default=0) + 1
-        for depth in range(p.max_depth + 1):
+        for depth in range(max(p.max_depth, 1)):
             if not open_nodes:
                 break
-            k_level = max(1, int(round(p.colsample_bylevel * len(tree_feats))))
-            level_feats = sorted(rng.choice(tree_feats, size=k_level, replace=False).tolist())
-            node = self._node_of(tree, depth)
-            hist_table = (
-                rows.select(node.alias("node"), "g", "h", F.posexplode("bins").alias("f", "b"))
-                .where(F.element_at(self._flags(open_nodes, size), F.col("node") + 1)
-                       & F.element_at(self._flags(level_feats, n_features), F.col("f") + 1))
-                .groupBy("node", "f", "b").agg(F.sum("g").alias("G"), F.sum("h").alias("H"))
-                .toArrow()
-            )
-            index = {n: i for i, n in enumerate(open_nodes)}
-            hist = np.zeros((len(open_nodes), n_features, n_bins + 1, 2))
-            if hist_table.num_rows:
-                node_ids = hist_table.column("node").to_numpy()
-                pos = np.searchsorted(np.asarray(open_nodes), node_ids)
-                f_idx = hist_table.column("f").to_numpy()
-                b_idx = hist_table.column("b").to_numpy() + 1
-                hist[pos, f_idx, b_idx, 0] = hist_table.column("G").to_numpy()
-                hist[pos, f_idx, b_idx, 1] = hist_table.column("H").to_numpy()
-            can_split = depth < p.max_depth
-            if can_split:
-                choices, totals = best_splits(hist, level_feats, p)
-            else:
-                choices, totals = [None] * len(open_nodes), node_totals(hist, level_feats)
-            nxt = []
-            for n, i in index.items():
-                c = choices[i]
-                if c is None:
-                    tree.value[n] = leaf_value(totals[i, 0], totals[i, 1], p)
+            k_level = max(1, int(round(p.colsample_bylevel * k_tree)))
+            features = sorted(rng.choice(tree_features, size=k_level, replace=False).tolist())
+            histogram = self._histogram(data, grown, depth, open_nodes, features, cuts, r)
+            choices, totals = best_splits(histogram, features, p)
+            children = []
+            for i, node in enumerate(open_nodes):
+                grown.sums[node] = tuple(totals[i])
+                if choices[i] is None or p.max_depth == 0:
                     continue
-                _, f, b, dl = c
-                tree.feature[n] = f
-                tree.threshold[n] = float(cuts[f][b]) if b < len(cuts[f]) else math.inf
-                tree.default_left[n] = dl
-                nxt += [2 * n + 1, 2 * n + 2]
-            open_nodes = sorted(nxt)
-        return tree
-
-    @staticmethod
-    def _flags(members: list[int], size: int) -> Column:
-        """Membership as a boolean array literal indexed by position (an
-        ``isin`` list would be inlined into generated code and force a
-        recompile whenever the list changes)."""
-        chosen = set(members)
-        return F.array(*[F.lit(i in chosen) for i in range(size)])
-
-    def _node_of(self, tree: Tree, depth: int) -> Column:
-        """Heap index of a row's node after ``depth`` levels of the partial tree."""
-        if depth == 0:
-            return F.lit(0)
-        lit_tree = _trees_literal([tree])[0]
-
-        def step(n, _i):
-            f = F.element_at(lit_tree["feature"], n + 1)
-            v = F.element_at(F.col("x"), f + 1)
-            missing = v.isNull() | F.isnan(v)
-            left = F.when(missing, F.element_at(lit_tree["default_left"], n + 1)).otherwise(
-                v <= F.element_at(lit_tree["threshold"], n + 1)
-            )
-            return F.when(f < 0, n).otherwise(F.when(left, 2 * n + 1).otherwise(2 * n + 2))
+                _, feature, code, missing_left = choices[i]
+                left = histogram[i, feature, 1:code + 2].sum(axis=0) + histogram[i, feature, 0] * missing_left
+                grown.sums[2 * node + 1], grown.sums[2 * node + 2] = tuple(left), tuple(totals[i] - left)
+                tree.feature[node], tree.default_left[node] = feature, missing_left
+                tree.threshold[node] = float(cuts[feature][code]) if code < len(cuts[feature]) else math.inf
+                grown.code[node] = code + 1
+                children += [2 * node + 1, 2 * node + 2]
+            open_nodes = children
+        for node, (gradient, hessian) in grown.sums.items():
+            if tree.feature[node] < 0:
+                tree.value[node] = leaf_value(gradient, hessian, p)
+        return grown
+
+
+def round_margins(model: BoostedTreesModel, rows: DataFrame) -> DataFrame:
+    """``split, round, label, margin`` for every row of ``rows(split, label, features)`` and
+    round: the margin of the model's first ``round + 1`` trees."""
+    trees, depth = model.tree_list(), model.getOrDefault(model.depth)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count = batch.num_rows
+            x = np.asarray(batch["features"].flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(count, -1)
+            margin, row = np.zeros(count), np.arange(count)
+            for r, tree in enumerate(trees):
+                feature, threshold = np.array(tree.feature), np.array(tree.threshold)
+                default_left, node = np.array(tree.default_left), np.zeros(count, np.int64)
+                for _ in range(depth):
+                    split = feature[node]
+                    value = x[row, np.maximum(split, 0)]
+                    left = np.where(np.isnan(value), default_left[node], value <= threshold[node])
+                    node = np.where(split < 0, node, 2 * node + 2 - left)
+                margin = margin + np.array(tree.value)[node]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["split"], pa.array(np.full(count, r, np.int32)), batch["label"], pa.array(margin)],
+                    ["split", "round", "label", "margin"],
+                )
+
+    return rows.select("split", F.col("label").cast("int"), "features").mapInArrow(
+        add_up, "split string, round int, label int, margin double"
+    )
+
+
+def eval_history(model: BoostedTreesModel, rows: DataFrame) -> DataFrame:
+    """Per split and round: exact ROC AUC and error at 0.5, unweighted."""
+    scores = round_margins(model, rows).select("split", "round", "label", sigmoid(F.col("margin")).alias("p"))
+    return metrics.exact_auc(scores, ["split", "round"], error_threshold=0.5).select("split", "round", "auc", "error")
 
-        return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), F.lit(0), step)
+
+def early_stopping(validation_history: DataFrame, patience: int = 10) -> DataFrame:
+    """``best_round, stop_round, trees, best_error`` from the error per round.
+
+    best(r) is the earliest round with the lowest error in rounds 0..r; the
+    stop round is the first r with r - best(r) = patience, else the last
+    round.  The window spans the rounds of one run (bounded by num_round).
+    """
+    w = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    best = F.min(F.struct("error", "round")).over(w).getField("round")
+    h = validation_history.select("round", "error", best.alias("best"))
+    hit = F.when(F.col("round") - F.col("best") == patience, F.col("round"))
+    stop = h.agg(F.coalesce(F.min(hit), F.max("round")).alias("stop_round"))
+    seen = h.join(F.broadcast(stop), F.col("round") <= F.col("stop_round")).groupBy("stop_round").agg(
+        F.min(F.struct("error", "round")).alias("b")
+    )
+    return seen.select(
+        F.col("b.round").cast("int").alias("best_round"), F.col("stop_round").cast("int"),
+        (F.col("stop_round") + 1).cast("int").alias("trees"), F.col("b.error").alias("best_error"),
+    )

@@ -32,18 +32,6 @@ def category_dictionary(df: DataFrame) -> DataFrame:
     return values.select("column", "value", rank.cast("int").alias("code"))
 
 
-def encode_long(long: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Codes for (…, column, value) rows; a value missing from the column's
-    dictionary gets the column's size, one past its last code."""
-    sizes = dictionary.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("size"))
-    return (
-        long.join(dictionary, ["column", "value"], "left")
-        .join(sizes, "column", "left")
-        .withColumn("code", F.coalesce("code", "size", F.lit(0)))
-        .drop("size")
-    )
-
-
 CATEGORY_DICTIONARY_SQL = "WITH u AS (\n  " + "\n  UNION ".join(
     f"SELECT '{c}' AS \"column\", coalesce({c}, 'nan') AS value FROM subscribers" for c in S.CATEGORICAL_INPUTS
 ) + """

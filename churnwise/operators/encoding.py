@@ -1,32 +1,28 @@
 """Model-input encoding as saveable ML pipeline stages.
 
-``ChurnFeatures`` derives the featured columns from raw rows and
-``CategoryEncoder`` turns the 30 model inputs into one ``array<double>``
-column, categorical values replaced by their dictionary codes.  Both are
-ordinary ``Transformer``s with ``DefaultParamsWritable``, so a fitted
-``PipelineModel`` holding them saves and loads with the boosted trees and
-scores raw 21-column rows in any later job.
+``ChurnFeatures`` derives the featured columns from raw rows.  The encoder is a
+pipeline of its own: missing texts get a name, a ``StringIndexerModel`` turns
+the 15 categorical inputs into their dictionary codes, and ``InputArray``
+collects all 30 inputs into one ``array<double>`` column.  A fitted
+``PipelineModel`` holding these stages saves and loads with the boosted trees
+and scores raw 21-column rows in any later job.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
-from churnwise.functions import nan_to_null
 from churnwise.operators.dictionary import MISSING_TEXT, category_dictionary
 from churnwise.operators.features import add_features
 
-# A categorical column with more distinct values than this is not a
-# category; the dictionary is embedded in the plan as a literal map, so its
-# size must stay bounded.
-MAX_CATEGORIES = 100_000
+TEXTS = {c: f"{c}_text" for c in S.CATEGORICAL_INPUTS}
+CODES = {c: f"{c}_code" for c in S.CATEGORICAL_INPUTS}
 
 
 class ChurnFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -36,52 +32,55 @@ class ChurnFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return add_features(dataset)
 
 
-class CategoryEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """The 30 model inputs -> ``outputCol`` (array<double>, training order).
+class CategoryTexts(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds each categorical input as text, NULL as 'nan'."""
 
-    Categorical inputs become their 0-based dictionary code (NULL is the text
-    'nan'; an unseen value gets the column's size, one past its last code);
-    numeric inputs pass as doubles with NaN turned into NULL.
-    """
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumns({t: F.coalesce(F.col(c), F.lit(MISSING_TEXT)) for c, t in TEXTS.items()})
 
-    dictionary = Param(Params._dummy(), "dictionary", "JSON object: column -> sorted distinct values",
-                       typeConverter=TypeConverters.toString)
-    outputCol = Param(Params._dummy(), "outputCol", "output column", typeConverter=TypeConverters.toString)
 
-    def __init__(self, dictionary: str = "{}", outputCol: str = "inputs"):
-        super().__init__()
-        self._setDefault(dictionary="{}", outputCol="inputs")
-        self._set(dictionary=dictionary, outputCol=outputCol)
+class InputArray(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Collects codes and numbers into ``outputCol`` (array<double>, training order) and
+    drops the helper columns.  Numbers pass unchanged, NULL and NaN included."""
 
-    def values(self) -> dict[str, list[str]]:
-        return json.loads(self.getOrDefault(self.dictionary))
+    outputCol = Param(Params._dummy(), "outputCol", "output column", typeConverter=TypeConverters.toString)
 
-    def code_expr(self, column: str, values: list[str]) -> Column:
-        mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(float(i)))])
-        text = F.coalesce(F.col(column), F.lit(MISSING_TEXT))
-        return F.coalesce(mapping[text], F.lit(float(len(values))))
+    def __init__(self, outputCol: str = "inputs"):
+        super().__init__()
+        self._setDefault(outputCol="inputs")
+        self._set(outputCol=outputCol)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        dictionary = self.values()
-        parts = []
-        for c in S.MODEL_INPUTS:
-            if c in S.CATEGORICAL_INPUTS:
-                parts.append(self.code_expr(c, dictionary.get(c, [])))
-            else:
-                parts.append(nan_to_null(F.col(c).cast("double")))
-        return dataset.withColumn(self.getOrDefault(self.outputCol), F.array(*parts))
-
-
-def fit_category_encoder(featured: DataFrame, output_col: str = "inputs") -> CategoryEncoder:
-    """Fits the dictionary on all given rows (one distinct + rank job) and
-    returns the encoder.  Only the dictionary -- bounded by MAX_CATEGORIES per
-    column, checked before collecting -- reaches the driver."""
-    dictionary = category_dictionary(featured)
-    sizes = dictionary.groupBy("column").count().collect()
-    too_big = [r["column"] for r in sizes if r["count"] > MAX_CATEGORIES]
-    if too_big:
-        raise ValueError(f"columns with more than {MAX_CATEGORIES} distinct values: {too_big}")
-    values: dict[str, list[str]] = {c: [] for c in S.CATEGORICAL_INPUTS}
-    for r in dictionary.orderBy("column", "code").collect():
-        values[r["column"]].append(r["value"])
-    return CategoryEncoder(dictionary=json.dumps(values, ensure_ascii=False), outputCol=output_col)
+        inputs = F.array(*[F.col(CODES.get(c, c)).cast("double") for c in S.MODEL_INPUTS])
+        return dataset.withColumn(self.getOrDefault(self.outputCol), inputs).drop(*TEXTS.values(), *CODES.values())
+
+
+def category_indexer(dictionary: DataFrame) -> StringIndexerModel:
+    """The codes of a dictionary table as a lookup stage.  An unseen value gets
+    the column's size, one past its last code."""
+    sorted_values = {
+        r["column"]: [v["value"] for v in r["values"]]
+        for r in dictionary.groupBy("column").agg(
+            F.sort_array(F.collect_list(F.struct("code", "value"))).alias("values")
+        ).toLocalIterator()
+    }
+    return StringIndexerModel.from_arrays_of_labels(
+        [sorted_values.get(c, []) for c in S.CATEGORICAL_INPUTS],
+        inputCols=list(TEXTS.values()), outputCols=list(CODES.values()), handleInvalid="keep",
+    )
+
+
+def fit_category_encoder(rows: DataFrame) -> PipelineModel:
+    """The encoder with codes fitted on all given rows."""
+    return PipelineModel(stages=[CategoryTexts(), category_indexer(category_dictionary(rows)), InputArray()])
+
+
+def encoded_long(encoder: PipelineModel, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, column, value, code`` for every categorical input of every row.  Rows are encoded
+    whole and unpivoted afterwards, so no value is a join key."""
+    coded = PipelineModel(stages=encoder.stages[:-1]).transform(rows)
+    fields = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(TEXTS[c]).alias("value"), F.col(CODES[c]).cast("int").alias("code"))
+        for c in S.CATEGORICAL_INPUTS
+    ])
+    return coded.select(*keys, F.inline(fields))

@@ -2,16 +2,11 @@
 
 Validation holds ceil(share * n) rows; train quotas per label are n_train x
 the label's share rounded down, leftovers by largest remainder (ties to the
-smaller label); validation takes the rest of each label.  Rows are ordered
-within their label by a seeded hash of their content and the first quota
-rows go to validation.
+smaller label); validation takes the rest of each label.
 
-Built for skew: identical rows are collapsed to (row, copies) first with a
-partial aggregation, the seeded hash's top bits cut each label into
-buckets, and a row's rank is its bucket's offset (a running sum over at most
-2**bucket_bits bucket totals) plus its running count inside the bucket.  No
-window ever spans a whole label, and a row repeated a billion times is one
-row until the final expansion, which spreads large copy counts in chunks.
+A seeded hash of the row's content deals each label into buckets.  The first
+buckets, as many as the quota holds, are validation and the last are train.  Only
+the one bucket per label that the quota cuts is ranked row by row.
 """
 
 from __future__ import annotations
@@ -22,10 +17,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.session import partitions_for
-
 TRAIN = "train"
 VALIDATION = "validation"
+BUCKETS = 4096
+#: Copies of a row that are written out from one array.
 CHUNK = 10_000
 
 
@@ -43,61 +38,52 @@ def split_quotas(label_counts: dict[int, int], validation_share: float = 0.2) ->
     return {y: label_counts[y] - train[y] for y in labels}
 
 
-def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
-    """Repeats each row ``count_col`` times.  Rows with many copies are first
-    cut into chunks of CHUNK and the chunks redistributed, so one hot row
-    never makes a single task write all of its copies."""
-    small = df.where(F.col(count_col) <= CHUNK)
-    big = df.where(F.col(count_col) > CHUNK)
-    chunks = big.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / CHUNK).cast("int"))).alias("__chunk"),
-    ).withColumn(
-        count_col, F.least(F.lit(CHUNK), F.col(count_col) - F.col("__chunk") * CHUNK)
-    ).repartition("__h", "__chunk").drop("__chunk")
-    both = small.unionByName(chunks)
-    return both.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col(count_col).cast("int")))).drop(
-        "__copy", count_col
-    )
+def cut_buckets(counts: dict[int, dict[int, int]], validation_share: float) -> list[tuple[int, int, int]]:
+    """Per label, the bucket that the quota cuts and how many of its rows are validation."""
+    quotas = split_quotas({label: sum(buckets.values()) for label, buckets in counts.items()}, validation_share)
+    cuts = []
+    for label, buckets in counts.items():
+        left = quotas[label]
+        for bucket in range(BUCKETS):
+            if left <= buckets.get(bucket, 0):
+                break
+            left -= buckets.get(bucket, 0)
+        cuts.append((label, bucket, left))
+    return cuts
 
 
 def stratified_split(
-    df: DataFrame,
-    label: str = "label",
-    seed: int = 42,
-    validation_share: float = 0.2,
-    bucket_bits: int = 8,
+    df: DataFrame, label: str = "label", seed: int = 42, validation_share: float = 0.2
 ) -> DataFrame:
-    """Adds ``split`` ('train' / 'validation') to every row of ``df``."""
-    cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    grouped = grouped.withColumn("__h", h).withColumn("__bucket", F.shiftright("__h", 64 - bucket_bits))
-
-    counts = {r[label]: r["n"] for r in grouped.groupBy(label).agg(F.sum("__n").alias("n")).collect()}
-    quotas = split_quotas(counts, validation_share)
-    quota = F.lit(0)
-    for y, q in quotas.items():
-        quota = F.when(F.col(label) == F.lit(y), F.lit(q)).otherwise(quota)
-
-    buckets = grouped.groupBy(label, "__bucket").agg(F.sum("__n").alias("__bn"))
-    buckets = buckets.select(
-        label, "__bucket",
-        (F.sum("__bn").over(Window.partitionBy(label).orderBy("__bucket")) - F.col("__bn")).alias("__offset"),
+    """Adds ``split`` ('train' / 'validation') to every row of ``df``, whose labels must
+    not be NULL."""
+    columns = df.columns
+    hashed = df.withColumn("__h", F.xxhash64(F.lit(seed), *columns)).withColumn(
+        "__bucket", F.pmod("__h", F.lit(BUCKETS)).cast("int")
+    )
+    counts: dict[int, dict[int, int]] = {}
+    for row in hashed.groupBy(label, "__bucket").count().collect():  # at most BUCKETS rows per label
+        counts.setdefault(row[0], {})[row[1]] = row[2]
+    place = F.lit(None).cast("int")  # below, at or above the label's cut bucket
+    wanted = F.lit(0)
+    for value, bucket, rows in cut_buckets(counts, validation_share):
+        place = F.when(F.col(label) == value, F.signum(F.col("__bucket") - bucket).cast("int")).otherwise(place)
+        wanted = F.when(F.col(label) == value, rows).otherwise(wanted)
+    dealt = hashed.withColumn("__place", place)
+    whole = dealt.where("__place <> 0").select(
+        *columns, F.when(F.col("__place") < 0, VALIDATION).otherwise(TRAIN).alias("split")
+    )
+    # Equal rows are counted first, so that many copies of one row are a single row to rank.
+    cut = dealt.where("__place = 0").groupBy("__h", *columns).agg(F.count("*").alias("__n"))
+    order = Window.partitionBy(label).orderBy("__h", *columns).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum("__n").over(order) - F.col("__n")
+    first = F.greatest(F.lit(0), F.least(F.col("__n"), wanted - before))
+    parts = cut.withColumn("__first", first).select(*columns, F.inline(F.array(
+        F.struct(F.lit(VALIDATION).alias("split"), F.col("__first").alias("__k")),
+        F.struct(F.lit(TRAIN).alias("split"), (F.col("__n") - F.col("__first")).alias("__k")),
+    ))).where("__k > 0")
+    chunks = parts.withColumn("__from", F.explode(F.sequence(F.lit(0), F.col("__k") - 1, F.lit(CHUNK))))
+    copies = chunks.withColumn(
+        "__copy", F.explode(F.sequence(F.lit(1), F.least(F.col("__k") - F.col("__from"), F.lit(CHUNK))))
     )
-    inner = Window.partitionBy(label, "__bucket").orderBy("__h", *cols).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = grouped.withColumn("__end", F.sum("__n").over(inner)).join(buckets, [label, "__bucket"])
-    start = F.col("__offset") + F.col("__end") - F.col("__n")
-    k_val = F.greatest(F.lit(0), F.least(F.col("__n"), quota - start))
-    parts = ranked.select(
-        *cols, "__h",
-        F.inline(F.array(
-            F.struct(F.lit(VALIDATION).alias("split"), k_val.alias("__k")),
-            F.struct(F.lit(TRAIN).alias("split"), (F.col("__n") - k_val).alias("__k")),
-        )),
-    ).where(F.col("__k") > 0)
-    # the row count is known from the quotas: merge the shuffle's partitions
-    # (a narrow step) to a number that suits it, so small tables are not
-    # persisted or written as hundreds of near-empty parts
-    n = sum(counts.values())
-    return expand_copies(parts, "__k").drop("__h").coalesce(partitions_for(df.sparkSession, n))
+    return whole.unionByName(copies.select(*columns, "split"))

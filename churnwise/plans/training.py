@@ -5,17 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
-from churnwise.operators.encoding import CategoryEncoder, fit_category_encoder
-from churnwise.operators.features import add_features
+from churnwise.operators.encoding import fit_category_encoder
 from churnwise.operators.quantiles import feature_quantile_bins as quantile_bins
 from churnwise.operators.split import stratified_split
 from churnwise.plans.profiling import featured_subscribers, run_feature_job
-from churnwise.session import new_work_dir
+from churnwise.session import new_work_dir, stored
 from churnwise.sources.csv_io import read_featured_csv, write_label_first
 
 log = logging.getLogger("churnwise")
@@ -26,17 +25,17 @@ class TrainingSet:
     """An encoded, split training table and where its files are."""
 
     table: DataFrame          # customerID, split, label, features (array<double>)
-    encoder: CategoryEncoder  # fitted on all featured rows
+    encoder: PipelineModel    # fitted on all featured rows
     train_path: str
     validation_path: str
     featured_path: str
 
 
-def encode_and_split(featured: DataFrame, encoder: CategoryEncoder, seed: int = 42) -> DataFrame:
+def encode_and_split(featured: DataFrame, encoder: PipelineModel, seed: int = 42) -> DataFrame:
     """Featured rows -> (customerID, split, label, features) with the exact stratified split."""
-    encoded = encoder.transform(featured).select(
+    encoded = stored(encoder.transform(featured).select(
         S.KEY, F.col(S.LABEL).alias("label"), F.col("inputs").alias("features")
-    )
+    ), "encoded")
     return stratified_split(encoded, label="label", seed=seed).select(S.KEY, "split", "label", "features")
 
 
@@ -44,12 +43,12 @@ def prepare_training_set(spark: SparkSession, subscribers_path: str, work_dir: s
     """Runs the feature job into ``work_dir/featured``, reads every part file
     back, fits the category dictionary on all rows, splits 80/20 by label
     and writes ``work_dir/train`` and ``work_dir/validation`` as headerless,
-    label-first CSV.  The split table is persisted for the caller."""
+    label-first CSV."""
     featured_path = f"{work_dir}/featured"
     run_feature_job(spark, subscribers_path, featured_path)
     featured = read_featured_csv(spark, featured_path)
     encoder = fit_category_encoder(featured)
-    table = encode_and_split(featured, encoder, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    table = stored(encode_and_split(featured, encoder, seed), "split")
     train_path, validation_path = f"{work_dir}/train", f"{work_dir}/validation"
     write_label_first(table.where(F.col("split") == "train"), train_path)
     write_label_first(table.where(F.col("split") == "validation"), validation_path)
@@ -85,10 +84,6 @@ def feature_quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quantile_bins(featured_subscribers(spark, tables_dir))
 
 
-__all__ = ["TrainingSet", "add_features", "prepare_training_set", "training_set_export", "split_summary",
-           "feature_quantile_bins", "split_table", "encode_and_split"]
-
-
 # Reference SQL of split_summary: the counts follow from the quotas alone
 # (validation = ceil(n / 5); train quotas by largest remainder, ties to the
 # smaller label), whichever rows the hash picks.

@@ -7,7 +7,6 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from churnwise.operators.boosting import HistogramBooster, XGBParams
 from churnwise.operators.encoding import ChurnFeatures, fit_category_encoder
 from churnwise.plans.profiling import featured_subscribers
 from churnwise.plans.training import encode_and_split
-from churnwise.session import new_work_dir
+from churnwise.session import new_work_dir, stored
 
 log = logging.getLogger("churnwise")
 
@@ -53,8 +52,7 @@ def draw_settings(n: int, seed: int = 42) -> list[dict[str, str]]:
 def _split(spark: SparkSession, tables_dir: str):
     featured = featured_subscribers(spark, tables_dir)
     encoder = fit_category_encoder(featured)
-    table = encode_and_split(featured, encoder).persist(StorageLevel.MEMORY_AND_DISK)
-    return table, encoder
+    return stored(encode_and_split(featured, encoder), "split"), encoder
 
 
 def _rows(table: DataFrame, split: str) -> DataFrame:
@@ -69,14 +67,10 @@ def train_regularized(spark: SparkSession, tables_dir: str, settings: dict[str,
     table, encoder = _split(spark, tables_dir)
     params = XGBParams.from_map(settings or {})
     model, _ = HistogramBooster(params).fit(_rows(table, "train"), _rows(table, "validation"))
-    model.set(model.featuresCol, "inputs")
     out = output_dir or new_work_dir(spark, "regularized-model")
     PipelineModel(stages=[ChurnFeatures(), encoder, model]).write().save(out)
     scored = model.copy({model.featuresCol: "features"}).transform(table)
-    result = scored.select(S.KEY, "split", "label", "p").persist(StorageLevel.MEMORY_AND_DISK)
-    result.count()
-    table.unpersist()
-    return result
+    return stored(scored.select(S.KEY, "split", "label", "p"), "scores")
 
 
 TRIALS_SCHEMA = StructType([
@@ -115,9 +109,6 @@ def tune_churn_model(spark: SparkSession, tables_dir: str, trials: int = 10, par
     ranked = sorted(range(trials), key=lambda i: (-(aucs[i] if aucs[i] is not None else -np.inf), i))
     best = ranked[0]
     out = output_dir or new_work_dir(spark, "tuned-model")
-    best_model = models[best]
-    best_model.set(best_model.featuresCol, "inputs")
-    PipelineModel(stages=[ChurnFeatures(), encoder, best_model]).write().save(out)
-    table.unpersist()
+    PipelineModel(stages=[ChurnFeatures(), encoder, models[best]]).write().save(out)
     rows = [(i + 1, settings[i], aucs[i], i == best) for i in range(trials)]
     return spark.createDataFrame(rows, TRIALS_SCHEMA)

@@ -2,19 +2,16 @@
 
 Everything a job writes for itself goes under the session's checkpoint
 directory (``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``), which
-on a cluster is a shared file system every executor can reach.  The library
-never falls back to a machine-local temporary folder on a cluster; only a
-``local[...]`` session without a configured directory gets a fresh folder of
-its own.
+on a cluster is a shared file system every executor can reach.  Without one the
+jobs stop with an error.
 """
 
 from __future__ import annotations
 
 import math
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,9 +22,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnwise-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir to a shared folder "
@@ -41,6 +35,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/churnwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def models_root(spark: SparkSession) -> str:
+    """The folder where jobs of any session leave models for one another."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark).rpartition("/")[0]
+    return f"{root.rstrip('/')}/churnwise-models"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once as Parquet under the session's checkpoint
+    folder and read back.  Later steps start from files that every executor
+    can reach, so a lost executor costs no recomputation."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Reads one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from churnwise import schema as S
-from churnwise.operators import gbt
 from churnwise.operators import landing as L
 from churnwise.operators.features import add_features, featured_sql
 from churnwise.streaming.sinks import read_committed, write_batch
@@ -95,7 +94,7 @@ def _process(batch: DataFrame, batch_id: int, output: str, quarantine: str, head
         if model is None:
             out = featured_landing_rows(parsed)
         else:
-            scored = gbt.score(model, L.accepted_rows(parsed))
+            scored = model.transform(L.accepted_rows(parsed))
             out = scored.select(
                 "file_name", "line_no", S.KEY, "p",
                 F.when(F.col("p") > 0.5, "HIGH").otherwise("LOW").alias("risk_band"),

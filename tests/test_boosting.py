@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import gbt
+from churnwise.operators import boosting
 from churnwise.operators.boosting import BoostedTreesModel, HistogramBooster, XGBParams, leaf_value
 
 
@@ -77,14 +77,14 @@ def test_same_seed_same_model(spark, odd):
 def test_early_stopping_law(spark):
     errors = [0.30, 0.25, 0.25, 0.26, 0.20]
     hist = spark.createDataFrame([(i, e) for i, e in enumerate(errors)], "round int, error double")
-    row = gbt.early_stopping(hist, patience=2).first()
+    row = boosting.early_stopping(hist, patience=2).first()
     assert (row["best_round"], row["stop_round"], row["trees"]) == (1, 3, 4)
     assert row["best_error"] == pytest.approx(0.25)
 
 
 def test_early_stopping_without_a_stop_keeps_every_round(spark):
     hist = spark.createDataFrame([(i, 0.5 - i / 100) for i in range(6)], "round int, error double")
-    row = gbt.early_stopping(hist, patience=10).first()
+    row = boosting.early_stopping(hist, patience=10).first()
     assert (row["best_round"], row["stop_round"], row["trees"]) == (5, 5, 6)
 
 
