@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import ascii_lower, matches, stored
+from churnwise.llm.tables import ascii_lower, matches, small, stored
 
 #: Digits, letters and everything beyond ASCII, once A-Z is lower-cased.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -18,12 +18,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
 
 
-def _windows(hashes: str, size: int) -> str:
-    """SQL for the hashes of all runs of ``size`` words, in order."""
-    return (
-        f"if(size({hashes}) < {size}, array(), transform(sequence(1, size({hashes}) - {size} + 1), "
-        f"i -> xxhash64(slice({hashes}, i, {size}))))"
-    )
+def anchors(length: int) -> tuple[int, int]:
+    """How many words an anchor has, and how far apart anchors start, so that every
+    window of ``length`` words contains exactly one whole anchor."""
+    size = max(length // 2, 1)
+    return size, length - size + 1
 
 
 def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
@@ -36,7 +35,7 @@ def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.size("w") - length + 1)).alias("at"), "w",
     ).select("item_id", "length", F.slice("w", F.col("at"), F.col("length")).alias("window"))
     return each.groupBy("length", "window").agg(F.collect_set("item_id").alias("item_ids")).withColumn(
-        "hash", F.xxhash64(F.expr("transform(window, w -> xxhash64(w))"))
+        "hash", F.xxhash64("window")
     )
 
 
@@ -45,32 +44,43 @@ def find_windows(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFrame
     ``doc_id`` and ``text_hash``, the place ``at`` (in words, from 0), ``length``
     and ``item_ids``.
 
-    Documents are scanned once against a hash set of the windows.  Hits are
-    verified word by word.
+    Documents are read once.  A word run at every eighth place (for windows of 13)
+    is looked up in a hash set of the runs that benchmark windows contain; no window
+    can lie between two such places.  Around each hit all windows are looked up
+    in the hash set of whole windows and compared word by word.
     """
     windows = stored(benchmark_windows(items, size), "windows")
     # At most ``size`` lengths: the full one, and those of items that are shorter.
-    lengths = sorted(row[0] for row in windows.select("length").distinct().collect())
-    if windows.count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
-    hashed = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("w")
-    ).withColumn("h", F.expr("transform(w, x -> xxhash64(x))"))
-    runs = ", ".join(_windows("h", length) for length in lengths) or "array(0L)"
-    scanned = hashed.select(
-        "doc_id", "text_hash", "w", F.posexplode(F.expr(f"concat({runs})")).alias("nth", "hash")
-    )
-    # Runs of each length follow one another, so the place is what is left of
-    # ``nth`` after the runs of smaller lengths.
-    at = F.col("nth")
-    for length in lengths[:-1]:
-        runs_of_length = F.greatest(F.size("w") - length + 1, F.lit(0))
-        at = at - F.when(F.col("length") > length, runs_of_length).otherwise(0)
-    return (
-        scanned.join(windows, "hash").withColumn("at", at)
-        .where("slice(w, at + 1, length) = window")
-        .select("doc_id", "text_hash", "at", "length", "item_ids")
-    )
+    lengths = [row[0] for row in windows.select("length").distinct().collect()]
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("w"))
+    found = None
+    for length in lengths:
+        run, step = anchors(length)
+        wanted = windows.where(F.col("length") == length)
+        runs = wanted.select(
+            F.explode(F.expr(f"transform(sequence(1, {step}), i -> xxhash64(slice(window, i, {run})))")).alias("run")
+        ).distinct()
+        places = F.expr(
+            f"if(size(w) < {length}, array(), transform(sequence(0, size(w) - {run}, {step}), "
+            f"i -> xxhash64(slice(w, i + 1, {run}))))"
+        )
+        near = (
+            texts.select("doc_id", "text_hash", "w", F.posexplode(places).alias("nth", "run"))
+            .join(small(runs, BROADCAST_WINDOWS), "run")
+            .select("doc_id", "text_hash", "w", F.explode(F.sequence(
+                F.greatest(F.col("nth") * step - step + 1, F.lit(0)),
+                F.least(F.col("nth") * step, F.size("w") - length),
+            )).alias("at"))
+            .select("doc_id", "text_hash", "at", F.slice("w", F.col("at") + 1, length).alias("words"))
+        )
+        hits = near.withColumn("hash", F.xxhash64("words")).join(
+            small(wanted, BROADCAST_WINDOWS), "hash"
+        ).where("words = window").select("doc_id", "text_hash", "at", "length", "item_ids")
+        found = hits if found is None else found.union(hits)
+    if found is None:
+        nothing = texts.crossJoin(windows.limit(0))
+        return nothing.select("doc_id", "text_hash", F.lit(0).alias("at"), "length", "item_ids")
+    return found
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 13, least_share: float = 0.05) -> DataFrame:
@@ -120,30 +130,34 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, least_share
     )
 
 
+def _same_document() -> Column:
+    """Whether a row of documents is one that ``contamination`` reported."""
+    return F.col("doc_id").eqNullSafe(F.col("found id")) & (F.xxhash64("text") == F.col("found hash"))
+
+
 def without_contaminated(docs: DataFrame, items: DataFrame, size: int = 13, least_share: float = 0.05) -> DataFrame:
     """The rows of ``docs`` that are not contaminated."""
-    found = contamination(docs, items, size, least_share).where("contaminated")
-    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
-    return docs.join(found, same, "left_anti")
+    found = contamination(docs, items, size, least_share).where("contaminated").select(
+        F.col("doc_id").alias("found id"), F.col("text_hash").alias("found hash")
+    )
+    return docs.join(found, _same_document(), "left_anti")
 
 
 def without_passages(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFrame:
     """``docs`` with every hit word, and what separates it from the next word, cut
     out of ``text``.  All rows stay; a text without hits stays as it is."""
-    found = contamination(docs, items, size).where("n_hit > 0").select("doc_id", "text_hash", "spans").distinct()
-    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
-    gaps = F.split(docs["text"], ANY_CASE_WORD, -1)
-    pieces = F.transform(
-        F.regexp_extract_all(docs["text"], F.lit(ANY_CASE_WORD), F.lit(0)),
-        lambda word, i: F.concat(word, F.get(gaps, i + 1)),
+    found = contamination(docs, items, size).where("n_hit > 0").select(
+        F.col("doc_id").alias("found id"), F.col("text_hash").alias("found hash"), F.col("spans").alias("found spans")
+    ).distinct()
+    gaps = F.split("text", ANY_CASE_WORD, -1)
+    pieces = F.zip_with(
+        F.regexp_extract_all("text", F.lit(ANY_CASE_WORD), F.lit(0)), F.slice(gaps, 2, F.size(gaps)),
+        lambda word, gap: F.concat(word, gap),
     )
-    clean = F.filter(
-        pieces,
-        lambda piece, i: ~F.exists(found["spans"], lambda span: (i >= span["start"]) & (i < span["end"])),
-    )
-    cut = F.when(found["spans"].isNull(), docs["text"]).otherwise(
+    hit = F.flatten(F.transform("found spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
+    left = F.array_except(F.sequence(F.lit(0), F.size(gaps) - 2), hit)
+    clean = F.transform(left, lambda i: F.get(pieces, i))
+    cut = F.when(F.col("found spans").isNull(), F.col("text")).otherwise(
         F.concat(F.get(gaps, F.lit(0)), F.array_join(clean, ""))
     )
-    return docs.join(found, same, "left").select(
-        *[cut.alias("text") if c == "text" else docs[c] for c in docs.columns]
-    )
+    return docs.join(found, _same_document(), "left").withColumn("text", cut).select(*docs.columns)
