@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -19,7 +21,7 @@ SPACE = "▁"
 #: What an unknown character costs below the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Distinct words whose encoding a task remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 
 
 class PieceCodec:
@@ -56,33 +58,38 @@ class PieceCodec:
     def best_path(self, text: str) -> tuple[list[int], float]:
         """Piece ids of the best split of ``text`` as it stands, and its score.
         Of equal scores the split with the longer last piece wins."""
-        best, via = [0.0], [(0, 0)]  # by position: best score; last piece's length and id
-
-        def reach(position: int) -> None:
-            for at in range(len(best) - 1, position):
-                best.append(best[at] + self.unknown if text[at] not in self.single else -np.inf)
-                via.append((1, -1))
-
+        single, unknown = self.single, self.unknown
+        best = [0.0] + [-inf] * len(text)
+        via = [(1, -1)] * (len(text) + 1)  # the last piece's length and id; -1: spelled in bytes
+        at = 0  # positions up to here are settled or being improved
         for last, (piece, length, score) in self.pieces.iter(text):
-            reach(last + 1)
-            total = best[last + 1 - length] + score
-            if total > best[last + 1]:
-                best[last + 1], via[last + 1] = total, (length, piece)
-        reach(len(text))
+            end = last + 1
+            if at < end:
+                for missed in range(at + 1, end):  # characters in no piece
+                    best[missed] = best[missed - 1] + unknown
+                if text[last] not in single:
+                    best[end] = best[last] + unknown
+                at = end
+            total = best[end - length] + score
+            if total > best[end]:
+                best[end], via[end] = total, (length, piece)
+        for missed in range(at + 1, len(text) + 1):
+            best[missed] = best[missed - 1] + unknown
         ids, at = [], len(text)
         while at:
             length, piece = via[at]
             if piece < 0:
-                ids.extend(self.byte_ids[byte] for byte in reversed(text[at - 1].encode()))
+                ids.extend([self.byte_ids[byte] for byte in reversed(text[at - 1].encode())])
             else:
                 ids.append(piece)
             at -= length
-        return ids[::-1], float(best[-1])
+        ids.reverse()
+        return ids, best[-1]
 
     def _word(self, word: str) -> bytes:
         if len(self.known) >= REMEMBERED_WORDS:
             self.known.clear()
-        ids = self.known[word] = np.array(self.best_path(word)[0], np.int32).tobytes()
+        ids = self.known[word] = array("i", self.best_path(word)[0]).tobytes()
         return ids
 
     def encode(self, text: str) -> np.ndarray:
