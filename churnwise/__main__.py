@@ -1,7 +1,8 @@
 """Command line for the main jobs, for ``spark-submit`` or ``python -m churnwise``.
 
     feature-job  --input PATH --output PATH [--input-format csv|parquet]
-    train        --subscribers PATH --work-dir PATH
+    train        --subscribers PATH | --train DIR --validation DIR   --work-dir PATH
+                 [--max-depth N] [--eta X] ... one option per hyperparameter
     score        --model PATH --input PATH --output PATH [--input-format csv|parquet]
     tune         --tables DIR --output PATH [--trials N] [--parallel N]
 
@@ -23,6 +24,12 @@ from pyspark.sql import functions as F
 from churnwise import schema as S
 
 
+HYPERPARAMETERS = [
+    "max_depth", "eta", "subsample", "colsample_bytree", "colsample_bylevel", "num_round", "lambda", "alpha",
+    "min_child_weight", "gamma", "scale_pos_weight", "early_stopping_rounds",
+]
+
+
 def _raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     from churnwise.sources.csv_io import read_raw_csv
 
@@ -36,11 +43,17 @@ def feature_job(spark: SparkSession, args) -> dict:
 
 
 def train(spark: SparkSession, args) -> dict:
-    from churnwise.plans.models import run_training
+    from churnwise.operators.boosting import XGBParams
+    from churnwise.plans.models import run_training, train_from_folders
 
-    run = run_training(spark, args.subscribers, args.work_dir)
-    return {"model": run.model_path, "scores": run.scores_path, "history": run.history_path,
-            "early_stopping": run.stopping_path}
+    given = {name: value for name in HYPERPARAMETERS if (value := getattr(args, name)) is not None}
+    params = XGBParams.from_map(given)
+    if args.subscribers:
+        run = run_training(spark, args.subscribers, args.work_dir, params)
+        return {"model": run.model_path, "scores": run.scores_path}
+    model, scores = f"{args.work_dir}/model", f"{args.work_dir}/scores"
+    train_from_folders(spark, args.train, args.validation, model, params).write.parquet(scores)
+    return {"model": model, "scores": scores}
 
 
 def score(spark: SparkSession, args) -> dict:
@@ -73,8 +86,13 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("--input-format", choices=["csv", "parquet"], default="csv")
     f.set_defaults(run=feature_job)
     t = sub.add_parser("train", help="train, evaluate and save the churn model")
-    t.add_argument("--subscribers", required=True, help="raw subscriber table (Parquet)")
+    source = t.add_mutually_exclusive_group(required=True)
+    source.add_argument("--subscribers", help="raw subscriber table (Parquet)")
+    source.add_argument("--train", help="folder of label-first training files; needs --validation")
+    t.add_argument("--validation", help="folder of label-first validation files")
     t.add_argument("--work-dir", required=True)
+    for name in HYPERPARAMETERS:
+        t.add_argument(f"--{name.replace('_', '-')}", dest=name)
     t.set_defaults(run=train)
     s = sub.add_parser("score", help="score raw subscriber rows with a saved model")
     s.add_argument("--model", required=True)
@@ -93,6 +111,8 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
+    if getattr(args, "train", None) and not args.validation:
+        parser().error("--train needs --validation")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"churnwise-{args.job}").getOrCreate()
     print(json.dumps(args.run(spark, args), default=str))

@@ -9,7 +9,6 @@ from churnwise.functions.columns import (
     is_decimal,
     nan_to_null,
     parse_decimal,
-    searchsorted,
     split_records,
 )
 
@@ -22,6 +21,5 @@ __all__ = [
     "is_decimal",
     "nan_to_null",
     "parse_decimal",
-    "searchsorted",
     "split_records",
 ]

@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.  No spaces anywhere.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction), optional exponent.  No spaces anywhere; \z also rules out a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number: optional sign and digits.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 # One CSV field after its leading comma: a run of quoted segments ("...",
 # commas allowed inside) and characters other than comma and quote; an
@@ -82,28 +82,3 @@ def split_records(body: Column | str) -> Column:
     """
     b = drop_suffix(body, "\n")
     return F.transform(F.split(b, "\n", -1), lambda r: drop_suffix(r, "\r"))
-
-
-def searchsorted(sorted_values: Column | str, value: Column | str, max_len: int) -> Column:
-    """Number of elements of an ascending array that are strictly below ``value``.
-
-    A binary search written as a higher-order ``aggregate`` with
-    ``ceil(log2(max_len + 1))`` steps, so bucketing a row against ``max_len``
-    cut points costs O(log max_len) comparisons instead of O(max_len).
-    """
-    arr = _col(sorted_values)
-    v = _col(value)
-    steps = max(1, int(max_len).bit_length())
-    init = F.struct(F.lit(0).alias("lo"), F.size(arr).alias("hi"))
-
-    def step(acc, _i):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        below = F.element_at(arr, mid + 1) < v
-        return F.when(
-            lo < hi,
-            F.when(below, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
-            .otherwise(F.struct(lo.alias("lo"), mid.alias("hi"))),
-        ).otherwise(acc)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])

@@ -116,10 +116,10 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per landed file: line counts, header form, line endings,
     business date, arrival window and the earlier file it repeats.
 
-    Repeats are found by a content fingerprint -- the line count and two
-    independent 64-bit hash sums over (line_no, line) -- grouped across
-    files, so no pair of files is ever compared and a file delivered many
-    times costs one group, not a quadratic number of pairs.
+    Candidates are found by a content fingerprint -- the line count and two
+    64-bit hash sums over (line_no, line) -- grouped across files.  Each is then
+    compared with its group's first file line by line, so a file delivered many
+    times costs one comparison per delivery.  A name without a date gives NULL.
     """
     annotated = annotate_lines(lines)
     h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
@@ -137,11 +137,18 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     earliest = per_file.groupBy("lines", "h1", "h2").agg(
         F.min(F.struct("first_arrived_at", "file_name")).getField("file_name").alias("first_copy")
     )
-    return per_file.join(earliest, ["lines", "h1", "h2"]).select(
+    matched = per_file.join(earliest, ["lines", "h1", "h2"])
+    pairs = matched.where("first_copy <> file_name").select("file_name", "first_copy", "lines")
+    first = lines.select(F.col("file_name").alias("first_copy"), "line_no", F.col("line").alias("first_text"))
+    confirmed = (
+        lines.select("file_name", "line_no", "line").join(pairs, "file_name").join(first, ["first_copy", "line_no"])
+        .groupBy("file_name", "first_copy", "lines").agg(F.count_if(F.col("line").eqNullSafe(F.col("first_text"))).alias("same"))
+        .where("same = lines").select("file_name", F.col("first_copy").alias("duplicate_of"))
+    )
+    return matched.join(confirmed, "file_name", "left").select(
         "file_name", "lines", "data_lines", "bom", "crlf",
-        F.to_date(F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias("business_date"),
-        "first_arrived_at", "last_arrived_at",
-        F.when(F.col("first_copy") != F.col("file_name"), F.col("first_copy")).alias("duplicate_of"),
+        F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date").alias("business_date"),
+        "first_arrived_at", "last_arrived_at", "duplicate_of",
     )
 
 

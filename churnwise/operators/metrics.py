@@ -1,8 +1,8 @@
 """Classification metrics over any table of (group..., label, score).
 
 ROC AUC is computed exactly, without collecting scores anywhere and reading
-its input once: rows collapse to distinct scores inside fixed-width,
-monotone score buckets; a running sum inside each bucket and another over
+its input once: rows collapse to distinct scores inside narrow, monotone
+score buckets; a running sum inside each bucket and another over
 the bucket totals give every score the number of negatives below it.  No
 task ever holds more than one bucket of one group's distinct scores, even
 when a single group (or a single score value) holds most rows.
@@ -25,19 +25,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
     return left.join(r, cond, how).drop(*[f"__r_{c}" for c in on])
 
 
-# Fixed-width score buckets per unit of score on [-1, 1] (probabilities and
-# their negations); scores outside that range share one bucket on each side.
-SCORE_BUCKETS = 1 << 20
+#: Score buckets between one power of two and the next.
+SCORE_BUCKETS = 1 << 18
 
 
-def score_bucket(score: Column, per_unit: int = SCORE_BUCKETS) -> Column:
-    """A monotone bucket number of a score that needs no pass over the data."""
-    return (
-        F.when(score < F.lit(-1.0), F.lit(-per_unit - 1))
-        .when(score > F.lit(1.0), F.lit(per_unit + 1))
-        .otherwise(F.floor(score * F.lit(float(per_unit))))
-        .cast("long")
-    )
+def score_bucket(score: Column, per_octave: int = SCORE_BUCKETS) -> Column:
+    """A monotone bucket number of a score that needs no pass over the data.
+
+    Buckets are as wide as a fixed share of the score, so they suit scores of any
+    scale: probabilities, log-odds or counts."""
+    size = F.least(F.abs(score), F.lit(1.7e308))
+    octave = F.floor(F.log2(size))
+    within = F.floor((size / F.pow(F.lit(2.0), octave) - 1) * per_octave)
+    place = (octave + 1075) * per_octave + F.greatest(F.lit(0), F.least(within, F.lit(per_octave - 1))) + 1
+    return F.when(size == 0, F.lit(0)).otherwise(F.signum(score).cast("long") * place).cast("long")
 
 
 def exact_auc(
@@ -46,7 +47,7 @@ def exact_auc(
     label: str = "label",
     score: str = "p",
     error_threshold: float | None = None,
-    buckets_per_unit: int = SCORE_BUCKETS,
+    buckets_per_octave: int = SCORE_BUCKETS,
 ) -> DataFrame:
     """Exact ROC AUC per group; ties count one half; NULL when a class is absent.
 
@@ -62,12 +63,12 @@ def exact_auc(
        task before the shuffle;
     2. inside a (group, bucket) window, each distinct score gets the number
        of negatives below it in the bucket; buckets are monotone in the score
-       and by default 2**20 per unit wide, so no task holds more than one bucket of
-       distinct scores (``buckets_per_unit`` sets the width; the result does
+       and narrow at any scale, so no task holds more than one bucket of
+       distinct scores (``buckets_per_octave`` sets the width; the result does
        not depend on it);
     3. per bucket, the wins ``sum(pos * (below + neg / 2))`` and the class
        counts are summed (same partitioning, no shuffle);
-    4. per group, a running sum over the (at most 2**21 + 2) bucket totals
+    4. per group, a running sum over the bucket totals
        gives the negatives in lower buckets, and
        ``u = sum(bucket wins + bucket positives * negatives below the bucket)``.
 
@@ -79,7 +80,7 @@ def exact_auc(
     s = F.col(score)
     is_pos = (F.col(label) == 1).cast("long")
     aggs = [F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")]
-    per_score = scored.select(*g, score_bucket(s, buckets_per_unit).alias("__bucket"), s.alias("__score"), label).groupBy(
+    per_score = scored.select(*g, score_bucket(s, buckets_per_octave).alias("__bucket"), s.alias("__score"), label).groupBy(
         *g, "__bucket", "__score"
     ).agg(*[a for a in aggs])
     if error_threshold is None:
@@ -125,8 +126,8 @@ def binned_auc(
     """Approximate ROC AUC per group from ``bins`` equal-mass score bins.
 
     Rows collapse to (group, fine score bucket) counts, combined map-side;
-    a running count over each group's buckets (at most 2**21 + 2 of them,
-    whatever the table size) cuts them into ``bins`` bins of about equal
+    a running count over each group's buckets (2**18 per power of two, whatever the
+    table size) cuts them into ``bins`` bins of about equal
     row counts, and the AUC is computed from the bin histogram, scores in
     one bin counting as ties.  That bounds the error by the share of
     (positive, negative) pairs inside one bin, about 1 / bins, unless most

@@ -144,6 +144,12 @@ def captured(request_id: Column, sample_percent: float) -> Column:
     return bucket < F.lit(int(round(sample_percent * 100)))
 
 
+def sample_slot(request_id: Column) -> Column:
+    """A request's place from 0 to 99 in the captured share: it is captured at every
+    percentage above its slot."""
+    return F.floor(F.pmod(F.xxhash64(request_id), F.lit(10_000)) / 100).cast("int")
+
+
 def capture_log(requests: DataFrame, summary: DataFrame, sample_percent: float = 100.0) -> DataFrame:
     """One capture row per captured request: its input and its final output.
     ``sample_percent`` is the share of requests captured (all by default)."""

@@ -13,8 +13,10 @@ from churnwise import schema as S
 from churnwise.operators.encoding import encoded_long, fit_category_encoder
 from churnwise.operators import dictionary as D
 from churnwise.operators import landing as L
+from churnwise.operators.features import add_features
 from churnwise.plans.profiling import load_subscribers
-from churnwise.session import new_work_dir, read_table
+from churnwise.session import new_work_dir, read_table, stored
+from churnwise.sources.csv_io import read_featured_csv, write_csv_with_header
 
 log = logging.getLogger("churnwise")
 
@@ -73,3 +75,31 @@ def encode_landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoder = fit_category_encoder(load_subscribers(spark, tables_dir))
     rows = L.accepted_rows(parse_landing(read_table(spark, tables_dir, "landing_lines")))
     return encoded_long(encoder, rows, ["file_name", "line_no"])
+
+
+def merge_landed(subscribers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Subscriber rows with every landed customer replaced or added by its newest accepted row.
+
+    Newest is the latest arrival, then the greater file name and line number.  A
+    maximum finds it, so a customer that lands very often is no burden."""
+    landed = parsed.where("reason is null").groupBy(S.KEY).agg(
+        F.max_by(F.struct(*[c for c in S.RAW_COLUMNS if c != S.KEY]), F.struct("arrived_at", "file_name", "line_no")).alias("row")
+    ).select(S.KEY, "row.*").select(*S.RAW_COLUMNS)
+    kept = subscribers.join(landed, S.KEY, "left_anti").select(*S.RAW_COLUMNS)
+    return kept.unionByName(landed)
+
+
+def feature_job_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly refresh: newly landed rows merged into the subscriber table, then the feature
+    job.  Rejected lines go to quarantine; the featured table is written as CSV and read back."""
+    work = new_work_dir(spark, "refresh")
+    parsed = stored(parse_landing(read_table(spark, tables_dir, "landing_lines")), "landed")
+    L.rejected_lines(parsed).write.parquet(f"{work}/quarantine")
+    subscribers = load_subscribers(spark, tables_dir)
+    merged = stored(merge_landed(subscribers, parsed), "merged")
+    landed = parsed.where("reason is null").select(S.KEY).distinct()
+    replaced = subscribers.select(S.KEY).distinct().join(landed, S.KEY, "left_semi").count()
+    new, rows = landed.count(), merged.count()
+    log.info("refresh: %d customers replaced, %d added, %d rows kept", replaced, new - replaced, rows - new)
+    write_csv_with_header(add_features(merged), f"{work}/featured")
+    return read_featured_csv(spark, f"{work}/featured")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnwise.operators import metrics
+from churnwise.operators import drift, metrics
 from churnwise.operators import traffic as T
 from churnwise.operators.holdout import customer_labels
 from churnwise.plans.profiling import load_subscribers
@@ -46,6 +47,24 @@ def capture_traffic(spark: SparkSession, tables_dir: str, output_dir: str | None
     return spark.read.parquet(out)
 
 
+def capture_sample(
+    spark: SparkSession, tables_dir: str, percent: float = 100.0, output_dir: str | None = None
+) -> DataFrame:
+    """The capture log of a configured percentage of requests, with each request's sample slot.
+    A request is always in or always out, and a lower percentage only removes requests."""
+    sample = T.capture_traffic(*_logs(spark, tables_dir), sample_percent=percent)
+    out = output_dir or new_work_dir(spark, "capture-sample")
+    sample.withColumn("sample_slot", T.sample_slot(F.col("request_id"))).write.parquet(out)
+    log.info("capture log of %s%% of requests written to %s", percent, out)
+    return spark.read.parquet(out)
+
+
+def live_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each served model's live scores by week against its holdout scores: counts, means, deciles
+    and the greatest gap between both distributions."""
+    return drift.live_score_drift(*_logs(spark, tables_dir), read_table(spark, tables_dir, "holdout_scores"))
+
+
 def live_auc_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC AUC of each served model on live traffic: one-record requests paired with a usable score,
     labelled by the customer's churn label."""

@@ -16,8 +16,10 @@ from churnwise import schema as S
 from churnwise.operators import metrics
 from churnwise.operators.boosting import HistogramBooster, XGBParams
 from churnwise.operators.encoding import ChurnFeatures, fit_category_encoder
+from churnwise.plans import models
+from churnwise.plans.evaluation import best_trial
 from churnwise.plans.profiling import featured_subscribers
-from churnwise.plans.training import encode_and_split
+from churnwise.plans.training import encode_and_split, prepare_training_set
 from churnwise.session import new_work_dir, stored
 
 log = logging.getLogger("churnwise")
@@ -89,7 +91,7 @@ def tune_churn_model(spark: SparkSession, tables_dir: str, trials: int = 10, par
     table, encoder = _split(spark, tables_dir)
     train, validation = _rows(table, "train"), _rows(table, "validation")
     settings = draw_settings(trials, seed)
-    models = {}
+    fitted = {}
     lock = threading.Lock()
 
     def run(i: int):
@@ -101,7 +103,7 @@ def tune_churn_model(spark: SparkSession, tables_dir: str, trials: int = 10, par
         auc = metrics.exact_auc(scored.select("label", "p"), []).first()["auc"]
         log.info("trial %d: validation auc %s", i + 1, auc)
         with lock:
-            models[i] = model
+            fitted[i] = model
         return auc
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -109,6 +111,19 @@ def tune_churn_model(spark: SparkSession, tables_dir: str, trials: int = 10, par
     ranked = sorted(range(trials), key=lambda i: (-(aucs[i] if aucs[i] is not None else -np.inf), i))
     best = ranked[0]
     out = output_dir or new_work_dir(spark, "tuned-model")
-    PipelineModel(stages=[ChurnFeatures(), encoder, models[best]]).write().save(out)
+    PipelineModel(stages=[ChurnFeatures(), encoder, fitted[best]]).write().save(out)
     rows = [(i + 1, settings[i], aucs[i], i == best) for i in range(trials)]
     return spark.createDataFrame(rows, TRIALS_SCHEMA)
+
+
+def train_from_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains from exported label-first folders with the hyperparameters of the best stored trial,
+    and returns the probability of every record."""
+    work = new_work_dir(spark, "from-folders")
+    exported = prepare_training_set(spark, f"{tables_dir.rstrip('/')}/subscribers.parquet", work)
+    best = best_trial(spark, tables_dir).first()
+    known = {name for name in XGBParams().as_map()}
+    settings = {k: v for k, v in (best["hyperparameters"] if best else {}).items() if k in known}
+    return models.train_from_folders(
+        spark, exported.train_path, exported.validation_path, f"{work}/model", XGBParams.from_map(settings)
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from churnwise import schema as S
 
@@ -30,23 +30,41 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_TEXT_OPTIONS).csv(path, schema=S.RAW_SCHEMA, header=True, mode="PERMISSIVE")
 
 
+# A line break inside a value would end the row for any reader that splits files
+# into lines.  Backslashes are escaped first, and by a letter of their own, so the
+# order of undoing does not matter.
+_ESCAPES = [("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _rewritten(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    texts = {}
+    for field in df.schema:
+        if isinstance(field.dataType, StringType):
+            texts[field.name] = F.col(field.name)
+            for old, new in pairs:
+                texts[field.name] = F.replace(texts[field.name], F.lit(old), F.lit(new))
+    return df.withColumns(texts)
+
+
 def write_csv_with_header(df: DataFrame, path: str) -> None:
     """Writes a table as CSV part files with a header into a new folder; an
-    existing folder is never written over (the write fails instead)."""
-    df.write.options(**_TEXT_OPTIONS).csv(path, header=True, mode="errorifexists")
+    existing folder is never written over (the write fails instead).  Line breaks
+    and backslashes in texts are written as ``\\n``, ``\\r`` and ``\\b``."""
+    _rewritten(df, _ESCAPES).write.options(**_TEXT_OPTIONS).csv(path, header=True, mode="errorifexists")
 
 
 def read_featured_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads every ``*.csv`` part file of a featured-table folder.
 
     Each part file carries its own header line; ``header=True`` drops it from
-    every file, so no header is ever taken as data.
+    every file, so no header is ever taken as data.  Escaped line breaks come back.
     """
-    return (
+    rows = (
         spark.read.options(**_TEXT_OPTIONS)
         .option("pathGlobFilter", "*.csv")
         .csv(path, schema=S.FEATURED_SCHEMA, header=True, mode="PERMISSIVE")
     )
+    return _rewritten(rows, [(new, old) for old, new in reversed(_ESCAPES)])
 
 
 LABEL_FIRST_SCHEMA = StructType(

@@ -1,44 +1,24 @@
 """The capture log kept current from the request and response logs as streams.
 
-Two ways to run it, both exactly the batch capture log once caught up:
-
-* ``run_capture_stream`` (the capture table).  Every capture field merges
-  across any split of the logs -- the input is the request's row, attempts
-  count distinct reply rows, the final reply is the smallest reply key -- so
-  the stream keeps no state at all: each micro-batch stores its request rows
-  and its distinct whole reply rows in its own idempotent batch folder, and
-  ``read_capture_table`` merges the batches on read with the batch capture
-  operators (which count a reply row repeated across batches once).  A reply or request
-  logged any time later still pairs; the work per batch is proportional to
-  the batch, and ``compact_capture_table`` folds the stored batches into one
-  so that reading does not grow with their number.
-
-* ``run_capture_change_feed`` (a feed of changed capture rows).  Each log
-  gets a watermark on the time its rows were written (``logged_at``,
-  ``responded_at``) and ``applyInPandasWithState`` keeps, per request, only
-  what the capture row needs: the input once logged, the final reply so far,
-  the number of distinct replies and the fingerprints of the reply rows
-  already counted.  Every batch emits the requests it changed, appended as a
-  new version; ``read_capture_changes`` takes the latest version per
-  request_id.  State is bounded: it expires (event-time timeout) once the
-  watermark is ``max_lag`` past the request's last log row, so the state
-  store holds the requests of the last ``max_lag`` of log time; a row logged
-  later than that no longer changes the capture row.
-
-Both keep their progress in a checkpoint, so a restart neither loses nor
-repeats rows.
+Every capture field merges across any split of the logs -- the input is the
+request's row, attempts count distinct reply rows, the final reply is the
+smallest reply key -- so the stream keeps no state: each micro-batch stores its
+request rows and its distinct reply rows in its own idempotent batch folder, and
+``read_capture_table`` merges the batches on read with the batch capture
+operators.  A reply or request logged any time later still pairs, the work per
+batch is proportional to the batch, and ``compact_capture_table`` folds the
+stored batches into one so that reading does not grow with their number.
+
+Progress is kept in a checkpoint, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import logging
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -50,7 +30,7 @@ from pyspark.sql.types import (
 
 from churnwise import schema as S
 from churnwise.operators.traffic import capture_log, captured, reply_summary
-from churnwise.streaming.sinks import compact, latest_versions, read_batches, write_batch
+from churnwise.streaming.sinks import compact, read_batches, write_batch
 
 log = logging.getLogger("churnwise")
 
@@ -72,23 +52,6 @@ EVENTS_COLUMNS = [
     "status_code", "reply_body", "model_name", "latency_ms", "responded_us", "fingerprint",
 ]
 
-# What one request's state holds (times as microseconds since the epoch).
-STATE_SCHEMA = StructType([
-    StructField("has_request", BooleanType()),
-    StructField("endpoint", StringType()), StructField(S.KEY, StringType()),
-    StructField("sent_us", LongType()), StructField("content_type", StringType()),
-    StructField("body", StringType()),
-    StructField("attempts", IntegerType()),
-    StructField("status_code", IntegerType()), StructField("reply_body", StringType()),
-    StructField("model_name", StringType()), StructField("responded_us", LongType()),
-    StructField("seen", StringType()),
-    StructField("last_event_ms", LongType()),
-])
-
-UPDATE_SCHEMA = StructType([StructField("request_id", LongType())] + [
-    f for f in STATE_SCHEMA.fields if f.name not in ("has_request", "seen", "last_event_ms")
-])
-
 
 def capture_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Both logs as one table of events with a shared layout (JVM-side)."""
@@ -185,135 +148,3 @@ def _start(writer, available_now: bool, output: str):
         query.awaitTermination()
         log.info("capture stream caught up: %s", output)
     return query
-
-
-def _reply_key(status_code, body, responded_us):
-    # the final reply is the smallest key: latest time, then lower status, then lower body
-    return (-int(responded_us), int(status_code), body if body is not None else "")
-
-
-def make_update_fn(max_lag_ms: int):
-    """The per-request state update run by ``applyInPandasWithState``."""
-
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists and state.get[-1] + max_lag_ms < state.getCurrentWatermarkMs():
-            # expired, but new rows came in the same batch: they start afresh
-            state.remove()
-        if state.exists:
-            (has_request, endpoint, customer, sent_us, content_type, body, attempts,
-             status_code, reply_body, model_name, responded_us, seen, last_event_ms) = state.get
-        else:
-            has_request, endpoint, customer, sent_us, content_type, body = False, None, None, None, None, None
-            attempts, status_code, reply_body, model_name, responded_us = 0, None, None, None, None
-            seen, last_event_ms = "", None
-        fingerprints = set(seen.split(",")) if seen else set()
-        changed = False
-        for pdf in batches:
-            if len(pdf):
-                latest = int(pdf["event_ms"].max())
-                last_event_ms = latest if last_event_ms is None else max(last_event_ms, latest)
-            reqs = pdf[pdf["is_reply"] == 0]
-            if len(reqs) and not has_request:
-                r = reqs.iloc[0]
-                has_request, endpoint, customer = True, r["endpoint"], r[S.KEY]
-                sent_us = None if r["sent_us"] is None or r["sent_us"] != r["sent_us"] else int(r["sent_us"])
-                content_type, body = r["content_type"], r["body"]
-                changed = True
-            for r in pdf[pdf["is_reply"] == 1].itertuples(index=False):
-                fp = r.fingerprint
-                if fp in fingerprints:
-                    continue
-                fingerprints.add(fp)
-                attempts += 1
-                changed = True
-                if status_code is None or _reply_key(r.status_code, r.reply_body, r.responded_us) < _reply_key(
-                    status_code, reply_body, responded_us
-                ):
-                    status_code, reply_body = int(r.status_code), r.reply_body
-                    model_name, responded_us = r.model_name, int(r.responded_us)
-        state.update((has_request, endpoint, customer, sent_us, content_type, body, attempts,
-                      status_code, reply_body, model_name, responded_us, ",".join(sorted(fingerprints)),
-                      last_event_ms))
-        expire = max(last_event_ms + max_lag_ms, state.getCurrentWatermarkMs() + 1)
-        state.setTimeoutTimestamp(expire)
-        if changed and has_request:
-            yield pd.DataFrame([{
-                "request_id": key[0], "endpoint": endpoint, S.KEY: customer, "sent_us": sent_us,
-                "content_type": content_type, "body": body, "attempts": attempts,
-                "status_code": status_code, "reply_body": reply_body, "model_name": model_name,
-                "responded_us": responded_us,
-            }])
-
-    return update
-
-
-def capture_updates(requests: DataFrame, responses: DataFrame, max_lag: str = "30 days",
-                    delay: str = "1 hour", sample_percent: float = 100.0) -> DataFrame:
-    """Streaming state per request_id -> changed requests as flat rows.
-
-    ``delay`` is how far out of order rows may come within one log (the logs
-    are written in time order, so little is needed); ``max_lag`` how long a
-    request's state waits for more log rows.  With ``sample_percent`` below
-    100, both logs keep only the captured share of request ids, so replies of
-    requests that are not captured never enter the state store."""
-    if sample_percent < 100:
-        requests = requests.where(captured(F.col("request_id"), sample_percent))
-        responses = responses.where(captured(F.col("request_id"), sample_percent))
-    events = capture_events(
-        requests.withWatermark("logged_at", delay), responses.withWatermark("responded_at", delay)
-    )
-    max_lag_ms = int(spark_interval_ms(max_lag))
-    return events.groupBy("request_id").applyInPandasWithState(
-        make_update_fn(max_lag_ms), UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def spark_interval_ms(text: str) -> int:
-    """Milliseconds of an interval such as '30 days' or '12 hours'."""
-    amount, unit = text.split()
-    per = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000, "week": 604_800_000}
-    return int(float(amount) * per[unit.rstrip("s")])
-
-
-def capture_rows(updates: DataFrame) -> DataFrame:
-    """Flat capture updates -> capture log rows."""
-    output = F.struct(
-        F.col("status_code"), F.col("reply_body").alias("body"), F.col("model_name"),
-        F.timestamp_micros("responded_us").alias("responded_at"),
-    )
-    return updates.select(
-        "request_id", "endpoint", S.KEY, F.timestamp_micros("sent_us").alias("sent_at"),
-        F.struct("content_type", "body").alias("input"),
-        F.when(F.col("status_code").isNotNull(), output).alias("output"),
-        F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"),
-    )
-
-
-def run_capture_change_feed(
-    spark: SparkSession,
-    requests_source: str,
-    responses_source: str,
-    output: str,
-    checkpoint: str,
-    files_per_batch: int = 1,
-    available_now: bool = True,
-    max_lag: str = "30 days",
-    sample_percent: float = 100.0,
-):
-    """Starts the bounded-state feed of changed capture rows into ``output``."""
-    requests, responses = _log_streams(spark, requests_source, responses_source, files_per_batch)
-    writer = (
-        capture_updates(requests, responses, max_lag, sample_percent=sample_percent)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, output, bid))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, available_now, output)
-
-
-def read_capture_changes(spark: SparkSession, output: str) -> DataFrame:
-    """The capture log as the change feed left it: latest version per request."""
-    return capture_rows(latest_versions(spark, output, "request_id"))

@@ -5,7 +5,7 @@ The source is a folder of line tables (file_name, line_no, line,
 arrived_at); files are taken oldest first and may cut landed files
 anywhere.  Each micro-batch runs the same batch operators as the landing
 and feature jobs, with every landed file's first line taken from a small
-store of file heads (one row per file) that earlier batches left, and
+store of file heads (one row per file), and
 writes accepted rows and quarantined lines to idempotent batch folders.
 The streaming checkpoint makes a restart resume after the last committed
 batch with no gap and no duplicate.
@@ -62,33 +62,31 @@ HEADS_SCHEMA = StructType([
 ])
 
 
-def batch_heads(spark: SparkSession, batch: DataFrame, batch_id: int, heads_store: str) -> DataFrame:
-    """The first line of every file in ``batch``: the batch's own lines merged
-    with the heads stored by earlier batches, so a file whose lines span
-    several micro-batches keeps its header.  The merged heads of the batch's
-    files are stored under the batch id; the store holds one row per file
-    and batch (every batch stores its heads, so from batch 1 on there are
-    earlier ones)."""
-    mine = L.file_heads(batch)
-    merged = mine
+def complete_lines(batch: DataFrame, batch_id: int, state: str) -> tuple[DataFrame, DataFrame]:
+    """The lines that can be parsed now, and their files' first lines.
+
+    A file's first line is its header, without which no other line can be read.  So
+    lines whose file has not shown its line 1 yet wait: every micro-batch passes
+    them on to the next under ``state``, where the first lines are kept too."""
+    spark = batch.sparkSession
+    lines = batch.select(*LINES_SCHEMA.names)
+    if batch_id > 0:
+        waiting = read_committed(spark, f"{state}/waiting", LINES_SCHEMA).where(F.col("batch") == batch_id - 1)
+        lines = lines.unionByName(waiting.drop("batch"))
+    heads = spark.read.schema(HEADS_SCHEMA).parquet(
+        write_batch(L.file_heads(lines.where("line_no = 1")), f"{state}/heads", batch_id)
+    )
     if batch_id > 0:
-        earlier = (
-            read_committed(spark, heads_store, HEADS_SCHEMA)
-            .where(F.col("batch") < batch_id).drop("batch")
-            .join(mine.select("file_name"), "file_name", "left_semi")
-        )
-        merged = L.file_heads(
-            mine.unionByName(earlier).select("file_name", F.col("first_no").alias("line_no"),
-                                             F.col("first_line").alias("line"))
-        )
-    return spark.read.schema(HEADS_SCHEMA).parquet(write_batch(merged, heads_store, batch_id))
-
-
-def _process(batch: DataFrame, batch_id: int, output: str, quarantine: str, heads_store: str,
+        earlier = read_committed(spark, f"{state}/heads", HEADS_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
+        seen = earlier.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+        heads = heads.unionByName(seen).dropDuplicates(["file_name"])
+    write_batch(lines.join(heads, "file_name", "left_anti").select(*LINES_SCHEMA.names), f"{state}/waiting", batch_id)
+    return lines.join(heads, "file_name", "left_semi"), heads
+
+
+def _process(batch: DataFrame, batch_id: int, output: str, quarantine: str, state: str,
              model: PipelineModel | None) -> None:
-    spark = batch.sparkSession
-    heads = batch_heads(spark, batch, batch_id, heads_store)
-    parsed = L.parse_lines(L.annotate_lines(batch, heads)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = L.parse_lines(L.annotate_lines(*complete_lines(batch, batch_id, state))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(L.rejected_lines(parsed), quarantine, batch_id)
         if model is None:
@@ -116,13 +114,13 @@ def run_landing_stream(
 ):
     """Starts (and with ``available_now`` runs to the end of the current
     input) the landing stream.  Without ``model_path`` it writes featured
-    rows; with it, churn probabilities and risk bands.  The first line of
-    every file seen is kept beside the checkpoint (``<checkpoint>-heads``),
-    so micro-batches may cut landed files anywhere."""
+    rows; with it, churn probabilities and risk bands.  First lines, and lines that
+    wait for theirs, are kept beside the checkpoint (``<checkpoint>-state``), so
+    micro-batches may cut landed files anywhere and bring their parts in any order."""
     model = PipelineModel.load(model_path) if model_path else None
     writer = (
         landing_stream(spark, source, files_per_batch).writeStream
-        .foreachBatch(lambda df, bid: _process(df, bid, output, quarantine, f"{checkpoint}-heads", model))
+        .foreachBatch(lambda df, bid: _process(df, bid, output, quarantine, f"{checkpoint}-state", model))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -75,15 +75,3 @@ def compact(spark: SparkSession, folder: str, schema: StructType | None = None)
 def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Union of the committed batches (the ``batch`` column dropped)."""
     return read_committed(spark, folder, schema).drop("batch")
-
-
-def latest_versions(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """Merge-on-read view of an upserted table: per key, the row written by
-    the latest batch.  Older versions are never rewritten by the stream."""
-    df = read_committed(spark, folder)
-    cols = [c for c in df.columns if c != "batch"]
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*[c for c in cols if c != key]), "batch").alias("__row"))
-        .select(key, "__row.*")
-    )

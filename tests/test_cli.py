@@ -22,3 +22,16 @@ def test_feature_job_and_scoring_from_the_command_line(spark, odd, tmp_path, cap
     assert got.count() == rows
     assert got.where((F.col("predicted") == 1) != (F.col("p") > 0.5)).count() == 0
     capsys.readouterr()
+
+
+def test_training_from_folders_with_given_settings(spark, odd, tmp_path, capsys):
+    run = models.trained_model(spark, odd)
+    folders = ["--train", run.train_path, "--validation", run.validation_path]
+    settings = ["--num-round", "1", "--max-depth", "1", "--lambda", "2", "--subsample", "1"]
+    assert main(["train", *folders, "--work-dir", str(tmp_path / "w"), *settings]) == 0
+    scores = spark.read.parquet(str(tmp_path / "w" / "scores"))
+    assert scores.select("p").distinct().count() == 2
+    assert scores.count() == spark.read.parquet(run.scores_path).count()
+    capsys.readouterr()
+    with pytest.raises(SystemExit):
+        main(["train", "--train", run.train_path, "--work-dir", str(tmp_path / "x")])

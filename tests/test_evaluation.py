@@ -49,9 +49,9 @@ def test_exact_auc_against_pair_counting(spark):
     rows += [("a", rng.randint(0, 1), 0.5) for _ in range(300)]
     rows += [("d", 1, rng.random()) for _ in range(20)]
     df = spark.createDataFrame(rows, "g string, label int, p double")
-    for per_unit in (4, metrics.SCORE_BUCKETS):
+    for per_octave in (4, metrics.SCORE_BUCKETS):
         got = {r.g: r for r in metrics.exact_auc(df, ["g"], error_threshold=0.5,
-                                                 buckets_per_unit=per_unit).collect()}
+                                                 buckets_per_octave=per_octave).collect()}
         for g in ["a", "b", "c", None, "d"]:
             mine = [(y, p) for gg, y, p in rows if gg == g]
             expect = brute_auc(mine)
@@ -113,3 +113,11 @@ def test_metrics_document(spark, odd):
     assert doc.training_job == best.run_name and doc.hyperparameters == best.hyperparameters
     cb = doc.class_balance
     assert cb.scale_pos_weight == pytest.approx(cb.negative_class / cb.positive_class)
+
+
+@pytest.mark.parametrize("scale", [100.0, 1e-7, -3.0])
+def test_binned_auc_suits_scores_of_any_scale(spark, scale):
+    rng = random.Random(11)
+    rows = [(int(y), scale * min(max(rng.gauss(0.6 if y else 0.4, 0.2), 0.0), 1.0)) for y in [rng.random() < 0.3 for _ in range(4000)]]
+    df = spark.createDataFrame(rows, "label int, p double")
+    assert metrics.binned_auc(df, []).first().auc == pytest.approx(brute_auc(rows), abs=0.002)

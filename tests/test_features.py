@@ -108,4 +108,10 @@ def test_feature_job_reads_raw_csv_with_declared_schema(spark, tmp_path):
 
     r = read_featured_csv(spark, out).first()
     assert r.TotalCharges == 0.0 and r.PaymentMethod == "Bank transfer, automatic"
-    assert F is not None
+
+
+def test_a_number_with_a_line_break_is_none(spark):
+    from churnwise.functions import parse_decimal
+
+    rows = spark.createDataFrame([("12",), ("12\n",), ("12\r",), ("1e3",)], "t string")
+    assert [r[0] for r in rows.select(parse_decimal("t")).collect()] == [12.0, None, None, 1000.0]

@@ -137,3 +137,8 @@ def test_dictionary_laws(spark, odd):
         assert codes == list(range(len(codes)))
         by_value = sorted(pairs, key=lambda vc: vc[0].encode("utf-8"))
         assert [c for _, c in by_value] == codes
+
+
+def test_a_file_name_without_a_date_has_none(spark):
+    inventory = L.file_inventory(_lines(spark, {"landing/undated.csv": [HEADER, GOOD], "landing/dt=2026-13-45/b.csv": [HEADER]}))
+    assert [r.business_date for r in inventory.collect()] == [None, None]

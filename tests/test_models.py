@@ -59,3 +59,21 @@ def test_request_records_equal_text_equal_score(spark, odd, trained):
     joined = out.join(recs, ["request_id", "record_no"]).where("valid")
     assert joined.groupBy("t").agg(F.countDistinct("p").alias("n")).where("n > 1").count() == 0
     assert out.where(~F.col("valid") & F.col("p").isNotNull()).count() == 0
+
+
+def test_an_altered_model_does_not_pass_the_round_trip(spark, odd, trained, monkeypatch):
+    model = models.load_model(trained.model_path)
+    trees = model.stages[-1]
+    trees.set(trees.trees, "[]")
+    monkeypatch.setattr(models, "load_model", lambda path: model)
+    assert models.model_roundtrip(spark, odd).where("p_saved <> p_loaded").count() > 0
+
+
+def test_a_changed_table_is_not_served_an_old_model(spark, odd, tmp_path):
+    path = str(tmp_path / "subscribers.parquet")
+    rows = spark.read.parquet(f"{odd}/subscribers.parquet")
+    rows.limit(10).write.parquet(path)
+    before = models.input_key(spark, path, "")
+    assert before == models.input_key(spark, path, "") != models.input_key(spark, path, "other settings")
+    rows.limit(5).write.mode("append").parquet(path)
+    assert models.input_key(spark, path, "") != before

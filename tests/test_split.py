@@ -88,3 +88,37 @@ def test_partition_sizing(spark):
     assert partitions_for(spark, 150) == 1
     assert partitions_for(spark, 10_000) == min(cores, 5)
     assert partitions_for(spark, 10**9) == max(min(cores, 500_000), 1_000)
+
+
+def test_exported_values_are_codes_and_unchanged_numbers(spark, odd, tmp_path):
+    import math
+
+    from churnwise.operators.dictionary import category_dictionary
+    from churnwise import schema as S
+
+    # One row gets a line break, a backslash and a missing number that is not NULL.
+    raw = spark.read.parquet(f"{odd}/subscribers.parquet")
+    first = raw.first()["customerID"]
+    hit = F.col("customerID") == first
+    path = str(tmp_path / "subscribers")
+    raw.withColumn("PaymentMethod", F.when(hit, "Mailed\ncheck\\").otherwise(F.col("PaymentMethod"))).withColumn(
+        "MonthlyCharges", F.when(hit, F.lit(float("nan"))).otherwise(F.col("MonthlyCharges"))
+    ).write.parquet(path)
+    ts = TR.prepare_training_set(spark, path, str(tmp_path / "w"))
+    featured = TR.read_featured_csv(spark, ts.featured_path)
+    assert featured.count() == raw.count()
+    codes = {(r.column, r.value): r.code for r in category_dictionary(featured).collect()}
+    assert ("PaymentMethod", "Mailed\ncheck\\") in codes
+
+    def plain(value):
+        return "nan" if isinstance(value, float) and math.isnan(value) else value
+
+    def inputs(row):
+        return (row["customerID"], *(
+            float(codes[c, row[c] if row[c] is not None else "nan"]) if c in S.CATEGORICAL_INPUTS
+            else None if row[c] is None else plain(float(row[c])) for c in S.MODEL_INPUTS
+        ))
+
+    got = sorted(((r.customerID, *map(plain, r.features)) for r in ts.table.collect()), key=str)
+    assert got == sorted(map(inputs, featured.collect()), key=str)
+    assert any("nan" in row for row in got if row[0] == first)

@@ -10,12 +10,7 @@ from churnwise.operators import traffic as T
 from churnwise.operators.features import add_features
 import pytest
 
-from churnwise.streaming.capture_stream import (
-    read_capture_changes,
-    read_capture_table,
-    run_capture_change_feed,
-    run_capture_stream,
-)
+from churnwise.streaming.capture_stream import read_capture_table, run_capture_stream
 from churnwise.streaming.landing_stream import STREAM_LANDING_FEATURES_SQL, run_landing_stream
 from churnwise.streaming.sinks import read_batches
 from frames import assert_same_frames, assert_same_rows, duck
@@ -39,24 +34,20 @@ def _write(table, folder, chunks, numbers):
         os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
 
 
-CAPTURE_RUNS = [(run_capture_stream, read_capture_table), (run_capture_change_feed, read_capture_changes)]
-
-
-@pytest.mark.parametrize("run,read", CAPTURE_RUNS, ids=["table", "change_feed"])
-def test_capture_stream_equals_batch_across_batches_and_a_restart(spark, odd, tmp_path, run, read):
+def test_capture_stream_equals_batch_across_batches_and_a_restart(spark, odd, tmp_path):
     req = pq.read_table(f"{odd}/score_requests.parquet")
     rsp = pq.read_table(f"{odd}/score_responses.parquet")
     req_parts, rsp_parts = _chunks(req, ["logged_at"], 4), _chunks(rsp, ["responded_at"], 4)
     _write(req, str(tmp_path / "requests"), req_parts, [0, 1])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [0, 1, 2])
     out, ckpt = str(tmp_path / "capture"), str(tmp_path / "ckpt")
-    run(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
-    first = read(spark, out).count()
+    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    first = read_capture_table(spark, out).count()
     # the rest of both logs arrives after a stop
     _write(req, str(tmp_path / "requests"), req_parts, [2, 3])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [3])
-    run(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
-    got = read(spark, out)
+    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    got = read_capture_table(spark, out)
     want = T.capture_traffic(spark.read.parquet(f"{odd}/score_requests.parquet"),
                              spark.read.parquet(f"{odd}/score_responses.parquet"))
     assert 0 < first < want.count()
@@ -89,17 +80,6 @@ def _late_reply_logs(spark, tmp_path):
                 os.utime(os.path.join(path, f), (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
 
 
-def test_change_feed_state_expires_after_the_lag(spark, tmp_path):
-    _late_reply_logs(spark, tmp_path)
-    out = str(tmp_path / "capture")
-    run_capture_change_feed(spark, str(tmp_path / "requests" / "*"), str(tmp_path / "responses" / "*"),
-                            out, str(tmp_path / "ckpt"), max_lag="1 day")
-    rows = {r["request_id"]: r for r in read_capture_changes(spark, out).collect()}
-    # the reply two days after request 1's last activity no longer counts
-    assert rows[1]["output"]["status_code"] == 503 and rows[1]["attempts"] == 1
-    assert rows[2]["output"]["status_code"] == 200 and rows[3]["output"] is None
-
-
 def test_capture_table_pairs_replies_however_late(spark, tmp_path):
     _late_reply_logs(spark, tmp_path)
     out = str(tmp_path / "capture")
@@ -129,6 +109,27 @@ def test_landing_stream_equals_batch_across_batches_and_a_restart(spark, odd, tm
     assert_same_frames(read_batches(spark, quarantine), L.rejected_lines(parsed))
 
 
+def test_lines_wait_for_a_header_that_arrives_later(spark, odd, tmp_path):
+    lines = pq.read_table(f"{odd}/landing_lines.parquet")
+    parts = _chunks(lines, ["line_no", "file_name"], 3)[::-1]  # every file's last lines come first
+    out, state = str(tmp_path / "rows"), str(tmp_path / "ckpt")
+    for numbers in ([0], [1, 2]):  # with a stop in between
+        _write(lines, str(tmp_path / "landing"), parts, numbers)
+        run_landing_stream(spark, str(tmp_path / "landing"), out, str(tmp_path / "bad"), state)
+    parsed = L.parse_lines(L.annotate_lines(spark.read.parquet(f"{odd}/landing_lines.parquet")))
+    assert_same_frames(read_batches(spark, out), add_features(L.accepted_rows(parsed)))
+
+
+def test_stream_scores_equal_batch_scores(spark, odd, tmp_path):
+    from churnwise.plans import models, streams
+
+    scored = streams.stream_score_landing(spark, odd)
+    parsed = L.parse_lines(L.annotate_lines(spark.read.parquet(f"{odd}/landing_lines.parquet")))
+    model = models.load_model(models.trained_model(spark, odd).model_path)
+    want = model.transform(L.accepted_rows(parsed)).select("file_name", "line_no", S.KEY, "p")
+    assert_same_frames(scored.drop("risk_band"), want)
+
+
 def test_sink_reads_each_batch_once_and_skips_unfinished_attempts(spark, tmp_path):
     from churnwise.streaming.sinks import write_batch
 
