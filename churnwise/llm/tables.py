@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.session import new_work_dir
-
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+from churnwise.session import stored
 
+__all__ = ["UPPER", "ascii_lower", "matches", "small", "small_batches", "stored"]
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The same rows, written once as Parquet under the session's checkpoint
-    folder and read back.  Later steps start from files that every executor
-    can reach, so a lost executor costs no recomputation."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def ascii_lower(text: Column) -> Column:
