@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import chat, chat_digest, decontamination, exact_dedup, line_templates, personal_data, quality, repeated_passages, sentencepiece_codec, simhash, url_filter
+from churnwise.llm import (
+    chat,
+    chat_digest,
+    decontamination,
+    exact_dedup,
+    line_templates,
+    personal_data,
+    quality,
+    repeated_passages,
+    sentencepiece_codec,
+    simhash,
+    url_filter,
+)
 from churnwise.session import read_table
 
 

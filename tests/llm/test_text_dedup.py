@@ -131,7 +131,7 @@ def test_repeated_bytes_go_and_all_others_stay(documents):
     for largest_group in (repeated_passages.LARGEST_GROUP, 1):  # both ways to look at groups
         rows = repeated_passages.without_repeats(documents(list(enumerate(texts))), largest_group).collect()
         assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == dict(enumerate(expected))
-    assert repeated_passages.without_repeats(documents(texts and {}).limit(0)).count() == 0
+    assert repeated_passages.without_repeats(documents({})).count() == 0
 
 
 def test_sorted_suffixes_find_every_repeated_window():

@@ -57,7 +57,7 @@ def test_texts_round_trip_exactly(codec, documents, tokenizers):
     decoded = sentencepiece_codec.decode_documents(encoded, model).collect()
     assert {r.doc_id: r.text for r in decoded} == {i: text or "" for i, text in enumerate(texts)}
     assert all(r.n_tokens == len(r.token_ids) for r in decoded)
-    assert sentencepiece_codec.encode_documents(documents({}).limit(0), model).count() == 0
+    assert sentencepiece_codec.encode_documents(documents({}), model).count() == 0
 
 
 def test_no_split_into_pieces_scores_higher(codec):

@@ -57,11 +57,10 @@ def test_lines_of_recurring_templates_go(documents):
     texts = {i: f"Own words of document number {'abcdefghijkl'[i]} here\nPage {i} of 12 in total\n\nShort" for i in range(12)}
     texts |= {20: None, 21: "", 22: "Page x of many in total\nA line of its own kind"}
     rows = {r.doc_id: r for r in line_templates.without_boilerplate(documents(texts)).collect()}
-    assert rows[3].text == "Own words of document number d here\n\nShort" or rows[3].text == "\nShort"
-    assert "Page" not in rows[3].text and rows[3].n_lines == 4
+    assert (rows[3].text, rows[3].n_lines, rows[3].n_dropped) == ("\nShort", 4, 2)
     assert rows[22].text == texts[22] and rows[22].n_dropped == 0
     assert (rows[20].n_lines, rows[20].text, rows[21].text) == (0, "", "")
-    assert line_templates.without_boilerplate(documents({}).limit(0)).count() == 0
+    assert line_templates.without_boilerplate(documents({})).count() == 0
 
 
 def test_exact_spans_match_plain_patterns():
@@ -90,7 +89,7 @@ def test_credentials_are_learnt_from_agreeing_labelers(documents):
     assert rows[50].spans == rows[51].spans == rows[52].spans == []
     assert rows[53].exact == ["email:5:13", "ip:17:24", "phone:26:43"] == rows[53].spans
     assert (rows[53].n_email, rows[53].n_ip, rows[53].n_card, rows[53].n_phone) == (1, 1, 0, 1)
-    assert personal_data.find_personal_data(documents({}).limit(0)).count() == 0
+    assert personal_data.find_personal_data(documents({})).count() == 0
 
 
 def test_quality_is_learnt_and_holds_on_other_documents(documents, spark):
@@ -111,7 +110,7 @@ def test_quality_is_learnt_and_holds_on_other_documents(documents, spark):
     one_class = quality.quality_scores(documents(texts), labels.where("label = 1"))
     assert {r.score for r in one_class.collect()} == {1.0}
     assert {r.score for r in quality.quality_scores(documents(texts), labels.limit(0)).collect()} == {0.5}
-    assert quality.quality_scores(documents({}).limit(0), labels).count() == 0
+    assert quality.quality_scores(documents({}), labels).count() == 0
 
 
 def test_isotonic_pools_violators():
