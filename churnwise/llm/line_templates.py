@@ -7,7 +7,7 @@ what remains fixed is the line's template.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.tables import small, stored
@@ -19,17 +19,22 @@ FIELD = "*"
 BROADCAST_LEAVES, BROADCAST_LINES = 1_000_000, 500_000
 
 
+def _fields_masked(words: str) -> Column:
+    """The words with a field in place of each one that has a digit."""
+    return F.expr(f"transform({words}, w -> if(w rlike '[0-9]', '{FIELD}', w))")
+
+
 def parsed_lines(docs: DataFrame, least_tokens: int) -> DataFrame:
-    """``doc, nth, leaf, tokens`` for every line of at least ``least_tokens`` tokens.
-    Tokens with a digit are fields from the start."""
+    """``doc, nth, leaf, words`` for every line of at least ``least_tokens`` words.
+    Words with a digit are fields from the start, also where the tree branches."""
     lines = docs.select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"),
         F.posexplode(F.split("text", "\n")).alias("nth", "line"),
     )
-    tokens = F.expr(rf"transform(regexp_extract_all(line, '\\S+', 0), t -> if(t rlike '[0-9]', '{FIELD}', t))")
-    parsed = lines.select("doc", "nth", tokens.alias("tokens")).where(F.size("tokens") >= least_tokens)
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))
-    return parsed.select("doc", "nth", leaf.alias("leaf"), "tokens")
+    words = F.regexp_extract_all("line", F.lit(r"\S+"), F.lit(0))
+    parsed = lines.select("doc", "nth", words.alias("words")).where(F.size("words") >= least_tokens)
+    leaf = F.xxhash64(F.size("words"), _fields_masked(f"slice(words, 1, {DEPTH})"))
+    return parsed.select("doc", "nth", leaf.alias("leaf"), "words")
 
 
 def recurring_lines(
@@ -52,9 +57,8 @@ def recurring_lines(
         return shared.where(F.col("count") >= least_documents).drop("count")
 
     leaves = small(stored(recurring(parsed, "leaf"), "leaves"), BROADCAST_LEAVES)
-    lines = stored(
-        parsed.join(leaves, "leaf").withColumn("wording", F.xxhash64("leaf", "tokens")), "lines"
-    )
+    masked = parsed.join(leaves, "leaf").select("doc", "nth", "leaf", _fields_masked("words").alias("tokens"))
+    lines = stored(masked.withColumn("wording", F.xxhash64("leaf", "tokens")), "lines")
     placed = ["leaf", "place", "token"]
     fixed = recurring(lines.select("doc", "leaf", F.posexplode("tokens").alias("place", "token")), *placed)
     wordings = lines.select("wording", "leaf", "tokens").distinct()
