@@ -63,6 +63,13 @@ def test_lines_of_recurring_templates_go(documents):
     assert line_templates.without_boilerplate(documents({})).count() == 0
 
 
+def test_lines_that_two_documents_share_go(documents):
+    long = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "klmnopqr")
+    texts = {1: f"{long}\nOne of a kind", 2: f"Other words\n  {long.replace(' ', '  ')}\r", 3: f"{long} more\nTwice here\nTwice here"}
+    rows = {r.doc_id: r.text for r in line_templates.without_boilerplate(documents(texts)).collect()}
+    assert rows == {1: "One of a kind", 2: "Other words", 3: texts[3]}
+
+
 def test_exact_spans_match_plain_patterns():
     # Invented strings that resemble personal data.
     chance = random.Random(5)
