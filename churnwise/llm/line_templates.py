@@ -21,7 +21,7 @@ BROADCAST_LEAVES, BROADCAST_LINES = 1_000_000, 500_000
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """``doc, nth, wording, size, leaf, shape`` for every line of over ``DEPTH`` words.
+    """``doc, nth, wording, size, leaf, shape`` for every line that is not blank.
 
     ``shape`` is the line with fields in place of words with a digit, and ``wording``
     tells shapes apart.  A line of such words only has no wording but its own.  Lines
@@ -42,7 +42,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
         (F.length("shape") - F.length(F.replace("shape", F.lit(" "), F.lit(""))) + 1).alias("size"),
     )
     deep = F.col("size") > DEPTH
-    return sized.where(deep).select(
+    return sized.select(
         "doc", "nth", "wording", "size",
         F.when(deep, F.xxhash64("size", F.substring_index("shape", " ", DEPTH))).alias("leaf"),
         F.when(deep, F.col("shape")).alias("shape"),
@@ -67,7 +67,8 @@ def _templates(lines: DataFrame, fixed_documents: int, least_fixed: float) -> Da
         .agg(F.sort_array(F.collect_list("token")).alias("fixed"), F.max("worded").alias("worded"))
     )
     n_fixed = F.size("fixed")
-    return found.where(n_fixed >= F.lit(least_fixed) * F.col("size")).select("wording", F.xxhash64("fixed").alias("template"))
+    enough = (n_fixed >= F.lit(least_fixed) * F.col("size")) | (F.col("worded") & (n_fixed >= F.col("size") - 1))
+    return found.where(enough).select("wording", F.xxhash64("fixed").alias("template"))
 
 
 def recurring_lines(docs: DataFrame, fixed_documents: int = 10, least_fixed: float = 0.8) -> DataFrame:
@@ -75,7 +76,8 @@ def recurring_lines(docs: DataFrame, fixed_documents: int = 10, least_fixed: flo
 
     Lines that are equal but for words with a digit follow one template.  So do lines
     of a leaf that have the same fixed words: those that at least ``fixed_documents``
-    documents have in the same place.  A share of ``least_fixed`` must be fixed.
+    documents have in the same place.  All words but one must be fixed, or a share of
+    ``least_fixed``.
 
     Everything is counted with sums that combine before each shuffle, so a line that
     a third of all documents share is no burden for a single task.
@@ -97,7 +99,7 @@ def without_boilerplate(docs: DataFrame, fixed_documents: int = 10) -> DataFrame
     """One row per row of ``docs(doc_id, text)``: ``doc_id, n_lines, n_dropped,
     text``, the text without lines that follow a template of two documents or more.
 
-    Blank lines and lines of under four words stay.  NULL texts are empty and have no lines.  Rows that repeat id
+    Blank lines stay.  NULL texts are empty and have no lines.  Rows that repeat id
     and text count as one document and give equal results.  Copies under different
     ids are different documents that share all their lines, so drop copies first.
     Other columns are ignored.

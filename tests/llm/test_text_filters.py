@@ -57,7 +57,7 @@ def test_lines_of_recurring_templates_go(documents):
     texts = {i: f"Own words of document number {'abcdefghijkl'[i]} here\nPage {i} of 12 in total\n\nShort" for i in range(12)}
     texts |= {20: None, 21: "", 22: "Page x of many in total\nA line of its own kind"}
     rows = {r.doc_id: r for r in line_templates.without_boilerplate(documents(texts)).collect()}
-    assert (rows[3].text, rows[3].n_lines, rows[3].n_dropped) == ("\nShort", 4, 2)
+    assert (rows[3].text, rows[3].n_lines, rows[3].n_dropped) == ("", 4, 3)
     assert rows[22].text == texts[22] and rows[22].n_dropped == 0
     assert (rows[20].n_lines, rows[20].text, rows[21].text) == (0, "", "")
     assert line_templates.without_boilerplate(documents({})).count() == 0
@@ -70,6 +70,15 @@ def test_lines_that_two_documents_share_go(documents):
     assert rows == {1: "One of a kind", 2: "Other words", 3: texts[3]}
 
 
+def test_short_lines_have_templates_too(documents):
+    names = "Ann Ben Cem Dora Eli Fay Gus Hal Ida Jon Kim Lea".split()
+    texts = {i: f"All rights reserved.\nPage {i}\nPosted by user {name}\n{i}\n{name}" for i, name in enumerate(names)}
+    texts |= {20: "Posted by nobody else\n7 8\n* * *", 21: "8 7\n7"}
+    rows = {r.doc_id: r.text for r in line_templates.without_boilerplate(documents(texts)).collect()}
+    # A number alone is no template: only the same number is the same line.
+    assert rows == {i: f"{i}\n{name}" for i, name in enumerate(names)} | {7: "Hal", 20: texts[20], 21: "8 7"}
+
+
 def test_exact_spans_match_plain_patterns():
     # Invented strings that resemble personal data.
     chance = random.Random(5)
