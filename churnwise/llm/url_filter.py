@@ -58,6 +58,11 @@ def _letters(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))
 
 
+def _topics(path: Column) -> Column:
+    """The words of a path as one text, each as often as it occurs."""
+    return F.array_join(_letters(path), " ")
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs in the column ``text``, markup left out."""
     plain = F.regexp_replace("text", "<[^<>]*+>", " ")
@@ -136,7 +141,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], texts: DataFrame) -> DataFra
     places = stored(pages.select("page_id", host.alias("host"), path.alias("path")), "places")
     parts = (
         places.groupBy("host", "path").count()
-        .select("host", F.array_join(F.array_distinct(_letters(F.col("path"))), " ").alias("topics"), "count")
+        .select("host", _topics(F.col("path")).alias("topics"), "count")
         .groupBy("host", "topics").agg(F.sum("count").alias("pages"))
     )
     parts = stored(parts, "addresses")
@@ -146,8 +151,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], texts: DataFrame) -> DataFra
         names.join(split, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words")), "hosts"
     )
     unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS))).cast("int")
-    examples = parts.join(hosts, "host").select(
-        F.concat("words", F.split("topics", " ")).alias("words"), "pages", unwanted.alias("bad")
+    # Hosts without letters, such as IP addresses, have no words but are examples too.
+    examples = parts.where("host != ''").join(hosts, "host", "left").select(
+        F.concat(F.coalesce("words", F.array().cast("array<string>")), F.split("topics", " ")).alias("words"),
+        "pages", F.coalesce(unwanted, F.lit(0)).alias("bad"),
     )
     totals = examples.agg(F.sum("pages"), F.sum(F.col("pages") * F.col("bad"))).first()
     n_pages, n_bad = totals[0] or 0, totals[1] or 0
@@ -172,8 +179,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], texts: DataFrame) -> DataFra
         parts.select("topics").distinct().select("topics", F.split("topics", " ").alias("words")), "topics"
     )
     prior = math.log((n_bad + 1) / (n_pages - n_bad + 1))
-    topics = F.array_join(F.array_distinct(_letters(F.col("path"))), " ")
-    judged = places.withColumn("topics", topics).join(by_host, "host", "left").join(by_topics, "topics", "left")
+    judged = places.withColumn("topics", _topics(F.col("path"))).join(by_host, "host", "left").join(by_topics, "topics", "left")
     total = prior + F.coalesce("host odds", F.lit(0.0)) + F.coalesce("topics odds", F.lit(0.0))
     by_rule = judged_by(rules, F.col("host"), F.col("path"))
     return judged.select("page_id", "host", "path", by_rule.alias("by_rule"), total.alias("total")).select(

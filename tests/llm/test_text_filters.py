@@ -153,6 +153,21 @@ def test_addresses_are_split_and_judged(spark):
     assert rows[7][3] == rows[8][3] == "block" and rows[9][3] == "allow"
 
 
+def test_repeated_path_words_and_hosts_without_letters_count(spark):
+    urls = ["http://sun.net/win", "http://sun.net/win/win/win/win"]
+    urls += [f"http://cheap-casino.net/win/{i}" for i in range(10)] + [f"http://moon.net/en/{i}" for i in range(60)]
+    urls += [f"http://moon.net/win/{i}" for i in range(5)]
+    texts = spark.createDataFrame([("cheap sun moon net " * 50,)], "text string")
+
+    def verdicts(urls):
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        rows = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], texts).collect()}
+        return rows[0], rows[1]
+
+    assert verdicts(urls) == ("allow", "block")
+    assert verdicts(urls + [f"http://10.0.0.{i}/win/" for i in range(200)]) == ("allow", "allow")
+
+
 def test_names_written_as_one_are_split():
     known = {(0, 5): -3.0, (5, 11): -4.0, (0, 11): -20.0}
     assert url_filter.best_split("cheapcasino", known, 1e6) == ["cheap", "casino"]
