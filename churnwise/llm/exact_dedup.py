@@ -1,4 +1,7 @@
-"""Exact deduplication of texts over an extendible-hash index on shared files."""
+"""Exact deduplication of texts by grouping.
+
+The groups are kept in files that an extendible-hash directory deals out.
+"""
 
 from __future__ import annotations
 
