@@ -1,4 +1,4 @@
-"""SimHash near-duplicate detection with multi-index lookups of fingerprints."""
+"""SimHash near-duplicate detection with fingerprints filed under their neighbours."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from churnwise.llm.components import connected_components
 from churnwise.llm.tables import matches, stored
 
-SEGMENT_BITS = 16
 #: Shingles whose bits are counted at once.
 BLOCK = 1 << 16
 
@@ -58,13 +57,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def ball_masks(radius: int) -> list[int]:
-    """XOR masks of all codes at most ``radius`` bits away, segment by segment:
-    each segment's own small ball, and for wider radii their combinations."""
-    bits = [
-        1 << bit
-        for segment in range(0, 64, SEGMENT_BITS)
-        for bit in range(segment, segment + SEGMENT_BITS)
-    ]
+    """XOR masks of all codes at most ``radius`` bits away."""
+    bits = [1 << bit for bit in range(64)]
     return [
         _signed(sum(flipped))
         for flips in range(radius + 1)
