@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -91,13 +91,13 @@ def _label_secret(span: str, before: str) -> tuple[list[int], int]:
     """Votes of the shape, gazetteer and context labelers, and the span's traits."""
     hexadecimal = re.fullmatch("[0-9a-f]+|[0-9A-F]+", span) is not None
     capitals = re.fullmatch("[0-9A-Z]+", span) is not None
-    changes = len(re.findall("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", span[:200]))
+    changes = sum(1 for _ in islice(re.finditer("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", span), 3))
     votes = [
         YES if (hexadecimal or capitals) and changes >= 3 else NO,
         YES if span.startswith(KEY_PREFIXES) else ABSTAIN,
         YES if SECRET_CUES.search(before) else ABSTAIN if changes >= 3 else NO,
     ]
-    return votes, hexadecimal | capitals << 1 | min(changes, 3) << 2 | (len(span) >= 32) << 4
+    return votes, hexadecimal | capitals << 1 | changes << 2 | (len(span) >= 32) << 4
 
 
 def _label_phone(span: str, before: str) -> tuple[list[int], int]:

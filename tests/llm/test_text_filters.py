@@ -108,6 +108,13 @@ def test_credentials_are_learnt_from_agreeing_labelers(documents):
     assert personal_data.find_personal_data(documents({})).count() == 0
 
 
+def test_letters_and_digits_may_change_late_in_a_credential():
+    # A made-up key.
+    key = "f" * 250 + "1a2b3c"
+    late, early = (personal_data.candidates(f"token={k}", [])[0] for k in (key, key[200:]))
+    assert (late["votes"], late["traits"]) == (early["votes"], early["traits"])
+
+
 def test_quality_is_learnt_and_holds_on_other_documents(documents, spark):
     chance = random.Random(7)
 
