@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.operators.metrics import null_safe_join, score_bucket
 from churnwise.operators.traffic import pair_records
+from churnwise.session import stored
+
+#: Score buckets between one power of two and the next.
+BUCKETS = 1 << 12
 
 
 def live_scores_by_week(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -20,8 +25,9 @@ def live_score_drift(requests: DataFrame, responses: DataFrame, holdout: DataFra
     """One row per model and week: ``live_`` and ``holdout_`` ``count``, ``mean`` and ``deciles``, and
     ``max_gap``, the greatest difference between the shares of scores up to any x.
 
-    Equal scores are counted before any ordering, so what is ordered per model and
-    week are distinct scores only.
+    Equal scores are counted before any ordering.  Distinct scores are ordered within
+    narrow buckets only, and running sums over the buckets' totals place them in their
+    model and week, so no task holds all scores of a busy model.
     """
     live = live_scores_by_week(requests, responses).groupBy("model_name", "week", "p").agg(F.count("*").alias("live"))
     past = (
@@ -32,12 +38,21 @@ def live_score_drift(requests: DataFrame, responses: DataFrame, holdout: DataFra
     counts = live.withColumn("holdout", F.lit(0)).unionByName(
         weeks.join(past, "model_name").withColumn("live", F.lit(0))
     ).groupBy("model_name", "week", "p").agg(F.sum("live").alias("live"), F.sum("holdout").alias("holdout"))
+    counts = stored(counts.withColumn("bucket", score_bucket(F.col("p"), BUCKETS)), "score-counts")
+    bucket = ["model_name", "week", "bucket"]
+    totals = counts.groupBy(*bucket).agg(F.sum("live").alias("live"), F.sum("holdout").alias("holdout"))
     group = Window.partitionBy("model_name", "week")
-    upto = group.orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
-    for side in ("live", "holdout"):
-        counts = counts.withColumn(f"{side}_count", F.sum(side).over(group)).withColumn(
-            f"{side}_upto", F.sum(side).over(upto)
-        )
+    lower = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*bucket).orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
+    sides = ("live", "holdout")
+    placed = totals.select(
+        *bucket, *[F.sum(side).over(group).alias(f"{side}_count") for side in sides],
+        *[F.coalesce(F.sum(side).over(lower), F.lit(0)).alias(f"{side}_lower") for side in sides],
+    )
+    within = counts.select("*", *[F.sum(side).over(upto).alias(f"{side}_within") for side in sides])
+    counts = null_safe_join(within, placed, bucket)
+    for side in sides:
+        counts = counts.withColumn(f"{side}_upto", F.col(f"{side}_lower") + F.col(f"{side}_within"))
 
     def decile(side: str, k: int):
         reached = (F.col(side) > 0) & (10 * F.col(f"{side}_upto") >= k * F.col(f"{side}_count"))

@@ -1,5 +1,6 @@
 """Captured shares, weekly drift and the nightly refresh, against plain Python."""
 
+import re
 from bisect import bisect_right
 from collections import defaultdict
 from datetime import timedelta
@@ -55,6 +56,13 @@ def test_weekly_drift_matches_counting(spark, odd):
         assert row.max_gap == (pytest.approx(gap) if then else None)
 
 
+def test_no_task_orders_all_scores_of_a_model(spark, odd):
+    plan = TP.live_score_drift(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    ordered = [re.findall("[a-z_]+(?=#)", keys) for keys in re.findall(r"windowspecdefinition\(([^()]*) ASC", plan)]
+    by_score = [keys for keys in ordered if keys[-1] == "p"]
+    assert by_score and all("bucket" in keys[:-1] for keys in by_score)
+
+
 def test_the_newest_landed_row_replaces_a_customer(spark, odd):
     merged = LP.feature_job_from_landing(spark, odd)
     parsed = LP.parse_landing(read_table(spark, odd, "landing_lines")).where("reason is null").collect()
