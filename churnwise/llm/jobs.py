@@ -17,7 +17,9 @@ from churnwise.llm import (
     chat_digest,
     decontamination,
     exact_dedup,
+    lexical_search,
     line_templates,
+    packing,
     personal_data,
     quality,
     repeated_passages,
@@ -134,3 +136,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return kept.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 4096 tokens."""
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.best_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
