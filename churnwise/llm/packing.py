@@ -127,7 +127,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     )
 
 
-def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, slice_tokens: int = 256, end_id: int = 2,
+def pack(docs: DataFrame, tokenizer_file: str, length: int = 4096, slice_tokens: int = 512, end_id: int = 2,
          preference: Mapping[str | None, float] | None = None) -> DataFrame:
     """Packs every row of ``docs(doc_id, source, text)`` into sequences of ``length`` tokens.
 
