@@ -10,6 +10,7 @@ from churnwise.functions.columns import (
     nan_to_null,
     parse_decimal,
     split_records,
+    utc_monday,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "nan_to_null",
     "parse_decimal",
     "split_records",
+    "utc_monday",
 ]

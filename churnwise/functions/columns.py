@@ -22,7 +22,7 @@ WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 # commas outside double quotes.  The line gets a comma prepended, so every
 # match consumes at least one character and empty fields are never skipped.
 CSV_FIELD_PATTERN = r',((?:"[^"]*+"|"[^"]*+\z|[^,"]++)*+)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 
 
 def _col(c: Column | str) -> Column:
@@ -39,6 +39,12 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+def utc_monday(time: Column | str) -> Column:
+    """The Monday of a timestamp's week in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_micros(_col(time)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), day - F.pmod(day + 3, F.lit(7)))
+
+
 def is_decimal(text: Column | str) -> Column:
     """True when the text is a decimal number (see DECIMAL_PATTERN)."""
     return _col(text).rlike(DECIMAL_PATTERN)

@@ -33,7 +33,7 @@ def total_charges_kind(text):
         F.when(text.isNull(), "null")
         .when(text == " ", "single_space")
         .when(text.rlike(DECIMAL_PATTERN), "number")
-        .when((text == "") | text.rlike("^  +$"), "blank")
+        .when((text == "") | text.rlike(r"^  +\z"), "blank")
         .otherwise("other")
     )
 

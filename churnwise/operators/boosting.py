@@ -18,8 +18,9 @@ written as Spark jobs.
 * Margins live in a persisted column updated once per round; lineage is cut
   with a reliable ``checkpoint()`` every few rounds, so a lost executor
   recomputes at most a few rounds.
-* Rows are sampled by a hash of their content and the round, so the same rows
-  and seed give the same trees however the table is partitioned.
+* Rows are sampled by a hash of their content and the round, and gradients are added
+  up as whole numbers, so the same rows and seed give the same trees however the
+  table is divided into files and partitions.
 * Validation error is tracked each round for early stopping; the model keeps
   every tree built up to the stop.
 """
@@ -48,6 +49,9 @@ log = logging.getLogger("churnwise")
 
 #: Rows from which the bins' cut points are taken at most.
 CUT_ROWS = 50_000
+#: Gradients are rounded to whole multiples of 1 / STEPS.  Whole numbers add up to the same
+#: total in any order, so the trees do not depend on how the rows are divided.
+STEPS = 1 << 26
 
 
 @dataclass
@@ -102,37 +106,40 @@ class Tree:
     value: list[float] = field(default_factory=list)
 
 
-def _tree_leaf_value(tree_col: Column, x: Column, depth: int) -> Column:
-    """Output of one tree (struct of arrays) for the feature array ``x``."""
-    def step(n, _i):
-        f = F.element_at(tree_col["feature"], n + 1)
-        v = F.element_at(x, f + 1)
-        missing = v.isNull() | F.isnan(v)
-        left = F.when(missing, F.element_at(tree_col["default_left"], n + 1)).otherwise(
-            v <= F.element_at(tree_col["threshold"], n + 1)
-        )
-        return F.when(f < 0, n).otherwise(F.when(left, 2 * n + 1).otherwise(2 * n + 2))
-
-    node = F.aggregate(F.sequence(F.lit(1), F.lit(max(depth, 1))), F.lit(0), step)
-    return F.element_at(tree_col["value"], node + 1)
+class Forest:
+    """Trees as arrays, for scoring many rows at a time."""
 
+    def __init__(self, trees: list[Tree], depth: int):
+        self.trees = [
+            (np.array(t.feature), np.array(t.threshold, float), np.array(t.default_left), np.array(t.value)) for t in trees
+        ]
+        self.depth = depth
 
-_TREES_TYPE = "array<struct<feature:array<int>,threshold:array<double>,default_left:array<boolean>,value:array<double>>>"
+    def outputs(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """Each tree's output for every row of ``x``, one tree after another."""
+        row, missing = np.arange(len(x)), np.isnan(x)
+        for feature, threshold, default_left, value in self.trees:
+            node = np.zeros(len(x), np.int64)
+            for _ in range(self.depth):
+                split = feature[node]
+                column = np.maximum(split, 0)
+                left = np.where(missing[row, column], default_left[node], x[row, column] <= threshold[node])
+                node = np.where(split < 0, node, 2 * node + 2 - left)
+            yield value[node]
 
 
-def _trees_literal(trees: list[Tree]) -> Column:
-    """The trees as one constant column.  Decoded from JSON so the optimizer
-    folds it into a single literal; an ``array(lit(...), ...)`` tree would be
-    rebuilt for every row inside the higher-order functions."""
-    text = json.dumps([asdict(t) for t in trees], allow_nan=True).replace("Infinity", '"Infinity"')
-    return F.from_json(F.lit(text), _TREES_TYPE, {"allowNonNumericNumbers": "true"})
+def margin(trees: list[Tree], x: Column, depth: int) -> Column:
+    """Sum of the trees' outputs for the feature array ``x``: the log-odds."""
 
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        total = np.zeros(len(features))
+        if len(features):
+            for output in Forest(trees, depth).outputs(feature_matrix(features)):
+                total += output
+        return pa.array(total)
 
-def margin_expr(trees: list[Tree], x: Column, depth: int) -> Column:
-    """Sum of tree outputs: the raw margin (log-odds)."""
-    if not trees:
-        return F.lit(0.0)
-    return F.aggregate(_trees_literal(trees), F.lit(0.0), lambda acc, t: acc + _tree_leaf_value(t, x, depth))
+    return score(x)
 
 
 def sigmoid(c: Column) -> Column:
@@ -158,7 +165,7 @@ class BoostedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         return [Tree(**t) for t in json.loads(self.getOrDefault(self.trees))]
 
     def margin(self, x: Column) -> Column:
-        return margin_expr(self.tree_list(), x, self.getOrDefault(self.depth))
+        return margin(self.tree_list(), x, self.getOrDefault(self.depth))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         x = F.col(self.getOrDefault(self.featuresCol))
@@ -190,9 +197,9 @@ def bin_codes(x: np.ndarray, cuts: list[list[float]]) -> np.ndarray:
     return codes
 
 
-def feature_matrix(column: pa.ListArray, width: int) -> np.ndarray:
-    """An Arrow column of equally long double arrays as a matrix, NULL as NaN."""
-    return np.asarray(column.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, width)
+def feature_matrix(column: pa.ListArray) -> np.ndarray:
+    """An Arrow column of equally long double arrays as a matrix, NULL as NaN; it must have rows."""
+    return np.asarray(column.flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(len(column), -1)
 
 
 def _score(G: np.ndarray, H: np.ndarray, p: XGBParams) -> np.ndarray:
@@ -278,8 +285,8 @@ class HistogramBooster:
 
     def _prepare(self, rows: DataFrame, cuts: list[list[float]]) -> DataFrame:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                codes = bin_codes(feature_matrix(batch["features"], len(cuts)), cuts)
+            for batch in filter(len, batches):
+                codes = bin_codes(feature_matrix(batch["features"]), cuts)
                 yield pa.RecordBatch.from_arrays([
                     batch["y"], batch["rid"], batch["is_val"], pa.array([row.tobytes() for row in codes], pa.binary()),
                     pa.array(np.zeros(len(codes))),
@@ -362,7 +369,7 @@ class HistogramBooster:
         limit = np.uint64(min(int(p.subsample * 2**64), 2**64 - 1))
 
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((2, len(features), len(open_nodes) * bins))
+            total = np.zeros((2, len(features), len(open_nodes) * bins), np.int64)
             for batch in batches:
                 draw = (batch["rid"].to_numpy().view(np.uint64) ^ salt) * np.uint64(0xBF58476D1CE4E5B9)
                 draw = (draw ^ (draw >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
@@ -372,23 +379,23 @@ class HistogramBooster:
                 y, margin = batch["y"].to_numpy()[used], batch["margin"].to_numpy()[used]
                 chance = 1 / (1 + np.exp(-margin))
                 weight = np.where((y == 1), p.scale_pos_weight, 1.0) * (node >= 0)
-                gradients = weight * (chance - y), weight * chance * (1 - chance)
+                gradients = [np.rint(STEPS * weight * part) for part in (chance - y, chance * (1 - chance))]
                 node = np.maximum(node, 0) * bins
                 for i, feature in enumerate(features):
                     cell = node + codes[:, feature]
                     for side, values in enumerate(gradients):
-                        total[side, i] += np.bincount(cell, values, total.shape[2])
-            filled = np.flatnonzero(total[1])
+                        total[side, i] += np.bincount(cell, values, total.shape[2]).astype(np.int64)
+            filled = np.flatnonzero(total.any(axis=0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(filled), pa.array(total[0].ravel()[filled]), pa.array(total[1].ravel()[filled])], ["cell", "g", "h"]
             )
 
         table = (
-            data.mapInArrow(sums, "cell long, g double, h double")
+            data.mapInArrow(sums, "cell long, g long, h long")
             .groupBy("cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toArrow()
         )
         found = np.zeros((len(features) * len(open_nodes) * bins, 2))
-        found[table["cell"].to_numpy()] = np.column_stack([table["g"].to_numpy(), table["h"].to_numpy()])
+        found[table["cell"].to_numpy()] = np.column_stack([table["g"].to_numpy(), table["h"].to_numpy()]) / STEPS
         histogram = np.zeros((len(open_nodes), width, bins, 2))
         histogram[:, features] = found.reshape(len(features), len(open_nodes), bins, 2).transpose(1, 0, 2, 3)
         return histogram
@@ -433,21 +440,13 @@ def round_margins(model: BoostedTreesModel, rows: DataFrame) -> DataFrame:
     trees, depth = model.tree_list(), model.getOrDefault(model.depth)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            count = batch.num_rows
-            x = np.asarray(batch["features"].flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(count, -1)
-            margin, row = np.zeros(count), np.arange(count)
-            for r, tree in enumerate(trees):
-                feature, threshold = np.array(tree.feature), np.array(tree.threshold)
-                default_left, node = np.array(tree.default_left), np.zeros(count, np.int64)
-                for _ in range(depth):
-                    split = feature[node]
-                    value = x[row, np.maximum(split, 0)]
-                    left = np.where(np.isnan(value), default_left[node], value <= threshold[node])
-                    node = np.where(split < 0, node, 2 * node + 2 - left)
-                margin = margin + np.array(tree.value)[node]
+        forest = Forest(trees, depth)
+        for batch in filter(len, batches):
+            margin = np.zeros(batch.num_rows)
+            for r, output in enumerate(forest.outputs(feature_matrix(batch["features"]))):
+                margin = margin + output
                 yield pa.RecordBatch.from_arrays(
-                    [batch["split"], pa.array(np.full(count, r, np.int32)), batch["label"], pa.array(margin)],
+                    [batch["split"], pa.array(np.full(batch.num_rows, r, np.int32)), batch["label"], pa.array(margin)],
                     ["split", "round", "label", "margin"],
                 )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions import utc_monday
 from churnwise.operators.metrics import null_safe_join, score_bucket
 from churnwise.operators.traffic import pair_records
 from churnwise.session import stored
@@ -15,8 +16,8 @@ BUCKETS = 1 << 12
 
 def live_scores_by_week(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """``model_name, week, p`` of every paired record with a usable score.  Weeks start on
-    Monday, by the time the request was sent."""
-    sent = requests.select("request_id", F.to_date(F.date_trunc("week", "sent_at")).alias("week"))
+    Monday, in UTC, by the time the request was sent."""
+    sent = requests.select("request_id", utc_monday("sent_at").alias("week"))
     usable = pair_records(requests, responses).where("paired and p is not null and not isnan(p)")
     return usable.join(sent, "request_id").select("model_name", "week", "p")
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import stored
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -123,29 +124,24 @@ def binned_auc(
     score: str = "p",
     bins: int = 2048,
 ) -> DataFrame:
-    """Approximate ROC AUC per group from ``bins`` equal-mass score bins.
-
-    Rows collapse to (group, fine score bucket) counts, combined map-side;
-    a running count over each group's buckets (2**18 per power of two, whatever the
-    table size) cuts them into ``bins`` bins of about equal
-    row counts, and the AUC is computed from the bin histogram, scores in
-    one bin counting as ties.  That bounds the error by the share of
-    (positive, negative) pairs inside one bin, about 1 / bins, unless most
-    rows share one bucket (where they are mostly true ties).  Class counts
-    are exact.
+    """Approximate ROC AUC per group from ``bins`` (a power of two) equal-mass score bins.
+
+    One pass takes the edges from a bounded-memory quantile sketch of each group's own
+    scores, so the bins fit scores of any range; a second pass counts the classes
+    per bin, and scores in one bin count as ties.  That bounds the error by the
+    share of (positive, negative) pairs inside one bin, about 1 / bins; a score that many rows
+    share is an edge of its own.  Class counts are exact.
     """
     g = list(group_cols)
+    sketch = F.percentile_approx(score, [i / bins for i in range(1, bins)], 10 * bins)
+    edges = stored(scored.groupBy(*g).agg(sketch.alias("__edges")), "score-edges")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bins.bit_length() - 1))])
+    # Binary search for the number of edges below the score.
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.element_at("__edges", at + step) < F.col("__score"), at + step).otherwise(at))
     is_pos = (F.col(label) == 1).cast("long")
-    fine = scored.select(*g, score_bucket(F.col(score)).alias("__bucket"), is_pos.alias("__pos")).groupBy(
-        *g, "__bucket"
-    ).agg(F.sum("__pos").alias("pos"), F.sum(1 - F.col("__pos")).alias("neg"))
-    ordered = Window.partitionBy(*g).orderBy("__bucket")
-    before = F.coalesce(F.sum(F.col("pos") + F.col("neg")).over(
-        ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.sum(F.col("pos") + F.col("neg")).over(Window.partitionBy(*g))
-    binned = fine.select(
-        *g, "pos", "neg",
-        F.floor(before.cast("double") * F.lit(float(bins)) / total.cast("double")).cast("long").alias("bin"),
+    binned = null_safe_join(scored.select(*g, F.col(score).alias("__score"), is_pos.alias("pos")), edges, g).select(
+        *g, "pos", (1 - F.col("pos")).alias("neg"), below.alias("bin")
     )
     hist = binned.groupBy(*g, "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     lower = Window.partitionBy(*g).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

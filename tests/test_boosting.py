@@ -3,8 +3,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise import schema as S
 from churnwise.operators import boosting
 from churnwise.operators.boosting import BoostedTreesModel, HistogramBooster, XGBParams, leaf_value
+from churnwise.plans import models, training
+from churnwise.sources import csv_io
 
 
 def _rows(spark, pairs):
@@ -88,15 +91,13 @@ def test_early_stopping_without_a_stop_keeps_every_round(spark):
     assert (row["best_round"], row["stop_round"], row["trees"]) == (5, 5, 6)
 
 
-def test_same_model_whatever_the_partitioning(spark):
-    rows = spark.range(600).select(
-        (F.col("id") % 3 == 0).cast("int").alias("label"),
-        F.array((F.col("id") % 11).cast("double"), (F.col("id") % 5).cast("double")).alias("features"),
-    )
-    params = XGBParams(max_depth=3, num_round=4, subsample=0.7)
-    a, _ = HistogramBooster(params).fit(rows.repartition(1))
-    b, _ = HistogramBooster(params).fit(rows.repartition(7))
-    # the same splits; leaf values agree up to the order of floating-point sums
-    for ta, tb in zip(a.tree_list(), b.tree_list(), strict=True):
-        assert (ta.feature, ta.threshold, ta.default_left) == (tb.feature, tb.threshold, tb.default_left)
-        assert ta.value == pytest.approx(tb.value, rel=1e-12, abs=1e-15)
+def test_same_trees_however_the_subscriber_files_are_divided(spark, odd, tmp_path):
+    rows = training.split_table(spark, odd).where("split = 'train'").select("label", "features")
+    rows = rows.withColumns({c: F.col("features")[i] for i, c in enumerate(S.MODEL_INPUTS)})
+    trees = set()
+    for files in (1, 4, 7):
+        path = str(tmp_path / str(files))
+        csv_io.write_label_first(rows.repartition(files), path)
+        model, _ = HistogramBooster(XGBParams(num_round=8)).fit(models.label_first_rows(spark, path).coalesce(files))
+        trees.add(model.getOrDefault(model.trees))
+    assert len(trees) == 1

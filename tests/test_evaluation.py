@@ -121,3 +121,11 @@ def test_binned_auc_suits_scores_of_any_scale(spark, scale):
     rows = [(int(y), scale * min(max(rng.gauss(0.6 if y else 0.4, 0.2), 0.0), 1.0)) for y in [rng.random() < 0.3 for _ in range(4000)]]
     df = spark.createDataFrame(rows, "label int, p double")
     assert metrics.binned_auc(df, []).first().auc == pytest.approx(brute_auc(rows), abs=0.002)
+
+
+def test_binned_auc_tells_scores_close_to_one_apart(spark):
+    rng = random.Random(8)
+    rows = [(int(rng.random() < 0.3), 1 - rng.random() * 1e-9) for _ in range(4000)]
+    rows = [(y, p if y else min(1.0, p + 3e-10)) for y, p in rows]
+    df = spark.createDataFrame(rows, "label int, p double")
+    assert metrics.binned_auc(df, []).first().auc == pytest.approx(metrics.exact_auc(df, []).first().auc, abs=0.002)

@@ -142,3 +142,10 @@ def test_dictionary_laws(spark, odd):
 def test_a_file_name_without_a_date_has_none(spark):
     inventory = L.file_inventory(_lines(spark, {"landing/undated.csv": [HEADER, GOOD], "landing/dt=2026-13-45/b.csv": [HEADER]}))
     assert [r.business_date for r in inventory.collect()] == [None, None]
+
+
+def test_a_very_long_quoted_field_parses(spark):
+    # made-up text with commas and doubled quotes
+    long = 'a,""b"" ' * 100_000
+    row = spark.createDataFrame([(f'1,"{long}",x,"open',)], "line string").select(csv_fields("line").alias("f")).first()
+    assert row.f == ["1", long.replace('""', '"'), "x", '"open']

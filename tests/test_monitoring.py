@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
+from churnwise.functions import utc_monday
 from churnwise.operators import traffic as T
 from churnwise.operators.features import add_features
 from churnwise.plans import landing as LP
@@ -78,3 +79,14 @@ def test_without_landed_rows_the_refresh_is_the_feature_job(spark, odd):
     old = load_subscribers(spark, odd)
     parsed = LP.parse_landing(read_table(spark, odd, "landing_lines").limit(0))
     assert_same_frames(LP.merge_landed(old, parsed), old.where(F.lit(True)))
+
+
+def test_weeks_are_those_of_utc_in_any_session(spark):
+    times = ["2026-01-04T23:59:59.999999Z", "2026-01-05T00:00:00Z", "1969-12-28T12:00:00Z", "2026-06-28T03:00:00Z"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(utc_monday(F.col("t").cast("timestamp")).alias("w"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert [str(r.w) for r in rows.collect()] == ["2025-12-29", "2026-01-05", "1969-12-22", "2026-06-22"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
