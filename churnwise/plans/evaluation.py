@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.operators import calibration, comparison, outcomes
 from churnwise.operators import holdout as H
 from churnwise.operators.features import add_features
 from churnwise.plans.profiling import load_subscribers
@@ -94,3 +95,21 @@ def model_metrics_report(spark: SparkSession, tables_dir: str, output_dir: str |
     log.info("model metrics document written to %s", out)
     aucs.unpersist()
     return spark.read.schema(doc.schema).json(out)
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The churn rate that each stored score stands for: the non-decreasing function of the score
+    that is closest to the labels of its run."""
+    return calibration.score_calibration(_labelled(spark, tables_dir))
+
+
+def auc_gain_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tuning trial's AUC gain over the baseline with a 95% confidence interval, from the
+    customers that both scored."""
+    return comparison.auc_gain_interval(read_table(spark, tables_dir, "model_runs"), _labelled(spark, tables_dir))
+
+
+def churn_label_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after customers leave their report arrives, corrected for leavers whose report is
+    still to come."""
+    return outcomes.churn_label_lag(read_table(spark, tables_dir, "churn_reports"))

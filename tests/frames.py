@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "subscribers", "landing_lines", "score_requests", "score_responses",
-    "holdout_scores", "model_runs",
+    "holdout_scores", "model_runs", "churn_reports",
 ]
 
 

@@ -1,8 +1,10 @@
 import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators import calibration, comparison, outcomes
 from churnwise.operators import holdout as H
 from churnwise.operators import metrics
 from churnwise.plans import evaluation as E
@@ -18,6 +20,9 @@ CASES = [
     (E.baseline_comparison, H.BASELINE_COMPARISON_SQL),
     (E.best_trial, H.BEST_TRIAL_SQL),
     (E.trial_leaderboard, H.TRIAL_LEADERBOARD_SQL),
+    (E.score_calibration, calibration.SCORE_CALIBRATION_SQL),
+    (E.auc_gain_interval, comparison.AUC_GAIN_INTERVAL_SQL),
+    (E.churn_label_lag, outcomes.CHURN_LABEL_LAG_SQL),
 ]
 
 
@@ -129,3 +134,38 @@ def test_binned_auc_tells_scores_close_to_one_apart(spark):
     rows = [(y, p if y else min(1.0, p + 3e-10)) for y, p in rows]
     df = spark.createDataFrame(rows, "label int, p double")
     assert metrics.binned_auc(df, []).first().auc == pytest.approx(metrics.exact_auc(df, []).first().auc, abs=0.002)
+
+
+def test_calibration_does_not_depend_on_the_ranges(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(run, str(i), int(rng.random() < p), p) for run in "ab" for i, p in
+            enumerate(rng.choice([rng.random(), 0.25, 0.5]) for _ in range(1500))]
+    labelled = spark.createDataFrame(rows, "run_name string, customerID string, label int, p double")
+    whole = {(r.run_name, r.p): r.calibrated for r in calibration.score_calibration(labelled).collect()}
+    monkeypatch.setattr(calibration, "RANGE", 7)
+    assert {(r.run_name, r.p): r.calibrated for r in calibration.score_calibration(labelled).collect()} == whole
+    for run in "ab":
+        rates = [rate for (name, p), rate in sorted(whole.items()) if name == run]
+        assert rates == sorted(rates)
+        assert sum(whole[r[0], r[3]] for r in rows if r[0] == run) == pytest.approx(sum(r[2] for r in rows if r[0] == run))
+
+
+def test_an_interval_needs_two_customers_of_each_class(spark):
+    runs = spark.createDataFrame([("t", "trial"), ("u", "trial"), ("baseline", "baseline")], "run_name string, kind string")
+    rows = [(run, c, y, p) for run in ("t", "baseline") for c, y, p in [("a", 1, 0.9), ("b", 0, 0.9), ("c", 0, 0.1)]]
+    labelled = spark.createDataFrame(rows, "run_name string, customerID string, label int, p double")
+    found = {r.run_name: tuple(r)[1:] for r in comparison.auc_gain_interval(runs, labelled).collect()}
+    assert found == {"t": (1, 2, 0.0, None, None, None), "u": (0, 0, None, None, None, None)}
+
+
+def test_cut_off_reports_still_give_the_true_lags(spark):
+    rng, day = random.Random(6), timedelta(days=1)
+    start, end = datetime(2026, 1, 1), datetime(2026, 6, 30)
+    rows = []
+    for i in range(20_000):
+        left = start + rng.random() * (end - start)
+        reported = left + rng.choice([0.5, 3.5, 40.5]) * day
+        rows += [(str(i), left, reported)] * rng.choice([1, 2]) if reported <= end else []
+    reports = spark.createDataFrame(rows, "customerID string, churned_at timestamp, reported_at timestamp")
+    known = {r.lag_days: r.share_known for r in outcomes.churn_label_lag(reports).collect()}
+    assert known == pytest.approx({1: 1 / 3, 4: 2 / 3, 41: 1.0}, abs=0.015)
