@@ -1,12 +1,15 @@
 """Command line for the main jobs, for ``spark-submit`` or ``python -m churnwise``.
 
-    feature-job  --input PATH --output PATH [--input-format csv|parquet]
+    feature-job  --input PATH --output PATH | --publish PATH   [--input-format csv|parquet]
     train        --subscribers PATH | --train DIR --validation DIR   --work-dir PATH
                  [--max-depth N] [--eta X] ... one option per hyperparameter
-    score        --model PATH --input PATH --output PATH [--input-format csv|parquet]
+    score        --model PATH | --serving PATH   --input PATH --output PATH [--input-format csv|parquet]
+    retrain      --tables DIR --serving PATH
     tune         --tables DIR --output PATH [--trials N] [--parallel N]
 
-Output folders must not exist yet: no job writes over an existing folder.
+Output folders must not exist yet: no job writes over an existing folder.  ``--publish`` names a
+folder whose content each run replaces for its readers, ``--serving`` the one that keeps the model
+in service.
 The session comes from ``spark-submit`` (or a local default); jobs that keep
 intermediate tables put them under ``spark.checkpoint.dir``.
 """
@@ -37,8 +40,10 @@ def _raw(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 
 def feature_job(spark: SparkSession, args) -> dict:
-    from churnwise.plans.profiling import run_feature_job
+    from churnwise.plans.profiling import publish_featured, run_feature_job
 
+    if args.publish:
+        return publish_featured(spark, args.input, args.publish, input_format=args.input_format)
     return run_feature_job(spark, args.input, args.output, input_format=args.input_format)
 
 
@@ -59,8 +64,12 @@ def train(spark: SparkSession, args) -> dict:
 def score(spark: SparkSession, args) -> dict:
     from churnwise.operators import metrics
     from churnwise.plans.models import load_model, score_raw
+    from churnwise.sources.snapshots import current
 
-    scored = score_raw(load_model(args.model), _raw(spark, args.input, args.input_format)).select(
+    model = args.model or current(spark, args.serving)
+    if model is None:
+        raise SystemExit(f"no model is in service in {args.serving}")
+    scored = score_raw(load_model(model), _raw(spark, args.input, args.input_format)).select(
         S.KEY, "p", metrics.predicted("p").alias("predicted"),
         F.when(F.col("p") > 0.5, "HIGH").otherwise("LOW").alias("risk_band"),
     )
@@ -68,6 +77,12 @@ def score(spark: SparkSession, args) -> dict:
     return {"scores": args.output}
 
 
+def retrain(spark: SparkSession, args) -> dict:
+    from churnwise.plans.serving import retrain_served_model
+
+    return retrain_served_model(spark, args.tables, args.serving).asDict()
+
+
 def tune(spark: SparkSession, args) -> dict:
     from churnwise.plans.tuning import tune_churn_model
 
@@ -82,7 +97,9 @@ def parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
     f = sub.add_parser("feature-job", help="raw subscriber export -> featured CSV folder")
     f.add_argument("--input", required=True)
-    f.add_argument("--output", required=True)
+    place = f.add_mutually_exclusive_group(required=True)
+    place.add_argument("--output")
+    place.add_argument("--publish", help="folder whose content is replaced for its readers")
     f.add_argument("--input-format", choices=["csv", "parquet"], default="csv")
     f.set_defaults(run=feature_job)
     t = sub.add_parser("train", help="train, evaluate and save the churn model")
@@ -95,11 +112,17 @@ def parser() -> argparse.ArgumentParser:
         t.add_argument(f"--{name.replace('_', '-')}", dest=name)
     t.set_defaults(run=train)
     s = sub.add_parser("score", help="score raw subscriber rows with a saved model")
-    s.add_argument("--model", required=True)
+    model = s.add_mutually_exclusive_group(required=True)
+    model.add_argument("--model")
+    model.add_argument("--serving", help="folder that keeps the model in service")
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--input-format", choices=["csv", "parquet"], default="parquet")
     s.set_defaults(run=score)
+    r = sub.add_parser("retrain", help="retrain on landed rows; serve the new model if it ranks new customers better")
+    r.add_argument("--tables", required=True, help="folder holding subscribers.parquet and landing_lines.parquet")
+    r.add_argument("--serving", required=True)
+    r.set_defaults(run=retrain)
     u = sub.add_parser("tune", help="search hyperparameters, save the best model")
     u.add_argument("--tables", required=True, help="folder holding subscribers.parquet")
     u.add_argument("--output", required=True)

@@ -17,6 +17,7 @@ from churnwise.operators.features import add_features
 from churnwise.plans.profiling import load_subscribers
 from churnwise.session import new_work_dir, read_table, stored
 from churnwise.sources.csv_io import read_featured_csv, write_csv_with_header
+from churnwise.sources.snapshots import new_version, publish
 
 log = logging.getLogger("churnwise")
 
@@ -89,17 +90,27 @@ def merge_landed(subscribers: DataFrame, parsed: DataFrame) -> DataFrame:
     return kept.unionByName(landed)
 
 
-def feature_job_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nightly refresh: newly landed rows merged into the subscriber table, then the feature
-    job.  Rejected lines go to quarantine; the featured table is written as CSV and read back."""
-    work = new_work_dir(spark, "refresh")
+def merged_subscribers(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> DataFrame:
+    """The subscriber table with all landed rows merged in, as a written table; rejected lines go
+    to ``quarantine_dir``."""
     parsed = stored(parse_landing(read_table(spark, tables_dir, "landing_lines")), "landed")
-    L.rejected_lines(parsed).write.parquet(f"{work}/quarantine")
+    L.rejected_lines(parsed).write.parquet(quarantine_dir)
     subscribers = load_subscribers(spark, tables_dir)
     merged = stored(merge_landed(subscribers, parsed), "merged")
     landed = parsed.where("reason is null").select(S.KEY).distinct()
     replaced = subscribers.select(S.KEY).distinct().join(landed, S.KEY, "left_semi").count()
     new, rows = landed.count(), merged.count()
     log.info("refresh: %d customers replaced, %d added, %d rows kept", replaced, new - replaced, rows - new)
-    write_csv_with_header(add_features(merged), f"{work}/featured")
-    return read_featured_csv(spark, f"{work}/featured")
+    return merged
+
+
+def feature_job_from_landing(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The nightly refresh: newly landed rows merged into the subscriber table, then the feature
+    job.  The featured table is written as CSV, published in place of the last refresh in
+    ``output_dir``, and read back."""
+    out = output_dir or new_work_dir(spark, "refresh")
+    version = new_version(out)
+    merged = merged_subscribers(spark, tables_dir, f"{version}-quarantine")
+    write_csv_with_header(add_features(merged), version)
+    publish(spark, out, version)
+    return read_featured_csv(spark, version)

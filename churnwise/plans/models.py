@@ -38,6 +38,7 @@ class TrainedChurnModel:
     model_path: str        # scoring PipelineModel: raw rows -> p
     scores_path: str       # customerID, split, label, p (parquet)
     raw_scores_path: str   # raw rows with p_saved, scored before the model was saved
+    inputs_path: str       # customerID, split, label, inputs: what the model was given for every row
     train_path: str        # label-first files
     validation_path: str
 
@@ -96,14 +97,16 @@ def run_training(
     ts = prepare_training_set(spark, subscribers_path, work_dir, params.seed)
     model = fit_folders(spark, ts.train_path, ts.validation_path, params)
     run = TrainedChurnModel(
-        f"{work_dir}/model", f"{work_dir}/scores", f"{work_dir}/raw-scores", ts.train_path, ts.validation_path
+        f"{work_dir}/model", f"{work_dir}/scores", f"{work_dir}/raw-scores", f"{work_dir}/inputs",
+        ts.train_path, ts.validation_path,
     )
     pipeline = PipelineModel(stages=[ChurnFeatures(), ts.encoder, model])
     raw = spark.read.parquet(subscribers_path).select(*S.RAW_SCHEMA.names)
     packed = raw.select("*", F.struct(*raw.columns).alias("raw"))
     pipeline.transform(packed).select("raw.*", F.col("p").alias("p_saved")).write.parquet(run.raw_scores_path)
     pipeline.write().save(run.model_path)
-    scored = model.transform(ts.table.withColumnRenamed("features", "inputs"))
+    ts.table.withColumnRenamed("features", "inputs").write.parquet(run.inputs_path)
+    scored = model.transform(spark.read.parquet(run.inputs_path))
     scored.select(S.KEY, "split", "label", "p").write.parquet(run.scores_path)
     report(spark.read.parquet(run.scores_path))
     return run
@@ -136,7 +139,7 @@ def trained_model(spark: SparkSession, tables_dir: str, params: XGBParams | None
     """The saved model of the subscriber table as it is now; trains if there is none."""
     params = params or XGBParams()
     path = f"{tables_dir.rstrip('/')}/subscribers.parquet"
-    key = input_key(spark, path, f"model {asdict(params)}")
+    key = input_key(spark, path, f"model {asdict(params)} {[f.name for f in fields(TrainedChurnModel)]}")
     found = recorded(spark, key)
     if found is None:
         run = run_training(spark, path, new_work_dir(spark, "churn-model"), params)

@@ -12,6 +12,7 @@ from churnwise.operators import audit, profile
 from churnwise.operators.features import add_features
 from churnwise.session import new_work_dir
 from churnwise.sources.csv_io import read_featured_csv, read_raw_csv, write_csv_with_header
+from churnwise.sources.snapshots import new_version, publish
 
 log = logging.getLogger("churnwise")
 
@@ -27,7 +28,7 @@ def featured_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_feature_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> dict:
-    """Raw subscriber export -> featured CSV folder (header, folder replaced).
+    """Raw subscriber export -> featured CSV folder (with a header), which must not exist yet.
 
     Input and output row counts are gathered with ``Observation`` during the
     single write, so the job reads its input once.  Returns the counts.
@@ -50,13 +51,20 @@ def run_feature_job(spark: SparkSession, input_path: str, output_path: str, inpu
     return {"input_rows": rows_in, "output_rows": rows_out, "output_path": output_path}
 
 
-def feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_featured(spark: SparkSession, input_path: str, folder: str, input_format: str = "parquet") -> dict:
+    """Runs the feature job and replaces what readers of ``folder`` get (see ``sources.snapshots``)."""
+    counts = run_feature_job(spark, input_path, new_version(folder), input_format)
+    publish(spark, folder, counts["output_path"])
+    return counts
+
+
+def feature_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw subscriber export -> the 33-column featured table (cleaned TotalCharges, churn label and
-    eleven value, service and risk features), written as CSV with a header into a fresh folder,
-    row counts checked, and read back."""
-    out = new_work_dir(spark, "featured")
-    run_feature_job(spark, f"{tables_dir.rstrip('/')}/subscribers.parquet", out)
-    return read_featured_csv(spark, out)
+    eleven value, service and risk features), written as CSV with a header, row counts checked,
+    published in place of the last version in ``output_dir``, and read back."""
+    out = output_dir or new_work_dir(spark, "featured")
+    written = publish_featured(spark, f"{tables_dir.rstrip('/')}/subscribers.parquet", out)
+    return read_featured_csv(spark, written["output_path"])
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
