@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
+from churnwise.functions import flag, utc_monday
+from churnwise.operators import metrics
+from churnwise.operators.holdout import auc_sql
+from churnwise.operators.traffic import PAIRED_RECORDS_SQL
 
 _DAY = 86_400_000_000  # microseconds
 
@@ -47,6 +51,20 @@ def churn_label_lag(reports: DataFrame) -> DataFrame:
     return lags.select("lag_days", "customers", "comparable", share.alias("share_known"))
 
 
+def live_outcome_auc(outcomes: DataFrame) -> DataFrame:
+    """``model_name, week, requests, churned, auc`` over scored requests ``(model_name, sent_at, p,
+    churned_at)``.  Requests without a usable score, or sent after the customer had left, are dropped."""
+    usable = F.col("p").isNotNull() & ~F.isnan("p")
+    there = F.col("churned_at").isNull() | (F.col("sent_at") < F.col("churned_at"))
+    labelled = outcomes.where(usable & there).select(
+        "model_name", utc_monday("sent_at").alias("week"), flag(F.col("churned_at").isNotNull()).alias("label"), "p"
+    )
+    return metrics.exact_auc(labelled, ["model_name", "week"]).select(
+        "model_name", "week", (F.col("positives") + F.col("negatives")).alias("requests"),
+        F.col("positives").alias("churned"), "auc",
+    )
+
+
 CHURN_LABEL_LAG_SQL = """
 WITH c AS (
   SELECT customerID, min(reported_at) FILTER (churned_at IS NOT NULL) AS first_report
@@ -64,3 +82,15 @@ SELECT lag_days, customers, comparable,
        coalesce((SELECT product(1 - customers::DOUBLE / comparable) FROM l o WHERE o.lag_days > l.lag_days), 1.0) AS share_known
 FROM l
 """
+
+LIVE_OUTCOME_AUC_SQL = f"""
+SELECT model_name, week, (positives + negatives)::BIGINT AS requests, positives AS churned, auc FROM ({auc_sql(f"""
+  SELECT model_name, date_trunc('week', q.sent_at AT TIME ZONE 'UTC')::DATE AS week,
+         (churned_at IS NOT NULL)::INTEGER AS label, v AS p
+  FROM ({PAIRED_RECORDS_SQL}) pr JOIN score_requests q USING (request_id)
+  LEFT JOIN (SELECT customerID AS id, churned_at FROM churn_reports QUALIFY row_number() OVER (
+               PARTITION BY customerID ORDER BY reported_at DESC, churned_at DESC NULLS LAST) = 1) ON id = pr.customerID
+  WHERE records = 1 AND paired AND v IS NOT NULL AND NOT isnan(v) AND pr.customerID IS NOT NULL
+    AND (churned_at IS NULL OR q.sent_at < churned_at)
+""", "model_name, week")}) a
+"""

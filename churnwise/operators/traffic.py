@@ -233,6 +233,8 @@ pr AS (
 )
 """
 
+PAIRED_RECORDS_SQL = _PAIRING_SQL + "SELECT * FROM pr"
+
 REQUEST_RESPONSE_PAIRING_SQL = _PAIRING_SQL + """
 SELECT request_id, record_no, customerID, record, CASE WHEN paired THEN v END AS p, paired FROM pr
 """

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.operators.outcomes import live_outcome_auc
 from churnwise.plans.models import trained_model
 from churnwise.session import new_work_dir
 from churnwise.streaming.capture_stream import read_capture_table, run_capture_stream
 from churnwise.streaming.landing_stream import run_landing_stream
+from churnwise.streaming.outcome_stream import read_outcomes, run_outcome_stream
 from churnwise.streaming.sinks import read_batches
 
 
@@ -47,3 +49,12 @@ def stream_capture_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_capture_stream(spark, _table_path(tables_dir, "score_requests"), _table_path(tables_dir, "score_responses"),
                        f"{work}/versions", f"{work}/checkpoint")
     return read_capture_table(spark, f"{work}/versions")
+
+
+def stream_live_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the outcome stream over requests, replies and churn reports (resumable from its
+    checkpoint) and returns each served model's AUC by week, as far as outcomes are known."""
+    work = new_work_dir(spark, "outcome-stream")
+    sources = [_table_path(tables_dir, name) for name in ("score_requests", "score_responses", "churn_reports")]
+    run_outcome_stream(spark, *sources, f"{work}/tables", f"{work}/checkpoint")
+    return live_outcome_auc(read_outcomes(spark, f"{work}/tables"))

@@ -20,18 +20,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 COMMITS = "_commits"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, prefix: str = "a") -> str:
+def write_batch(df: DataFrame, folder: str, batch_id: int, prefix: str = "a", partition_by: tuple[str, ...] = ()) -> str:
     """Writes one attempt at micro-batch ``batch_id`` into a new folder,
-    records it as committed and returns that folder."""
+    records it as committed and returns that folder.  Columns in ``partition_by``
+    become folders, so that readers can skip those they do not need."""
     attempt = f"{prefix}{uuid.uuid4().hex}"
     path = f"{folder}/batch={batch_id}/attempt={attempt}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     record = df.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
     record.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{COMMITS}/{batch_id}-{attempt}")
     return path
@@ -52,8 +53,8 @@ def committed_attempts(spark: SparkSession, folder: str) -> DataFrame:
 def read_committed(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Rows of the attempts to read, with their ``batch`` number."""
     reader = spark.read.option("basePath", folder)
-    if schema is not None:
-        reader = reader.schema(schema)
+    if schema is not None:  # naming the folders' columns too lets a store without rows be read
+        reader = reader.schema(StructType([*schema, StructField("batch", LongType()), StructField("attempt", StringType())]))
     rows = reader.parquet(f"{folder}/batch=*/attempt=*")
     rows = rows.withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
     return rows.join(committed_attempts(spark, folder), ["batch", "attempt"], "left_semi").drop("attempt")

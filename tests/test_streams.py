@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,8 +11,21 @@ from churnwise.operators import traffic as T
 from churnwise.operators.features import add_features
 import pytest
 
-from churnwise.streaming.capture_stream import read_capture_table, run_capture_stream
+from churnwise.operators.outcomes import LIVE_OUTCOME_AUC_SQL, live_outcome_auc
+from churnwise.streaming.capture_stream import (
+    REQUESTS_SCHEMA,
+    RESPONSES_SCHEMA,
+    read_capture_table,
+    run_capture_stream,
+)
 from churnwise.streaming.landing_stream import STREAM_LANDING_FEATURES_SQL, run_landing_stream
+from churnwise.streaming.outcome_stream import (
+    REPORTS,
+    outcome_events,
+    read_outcomes,
+    run_outcome_stream,
+    update_outcomes,
+)
 from churnwise.streaming.sinks import read_batches
 from frames import assert_same_frames, assert_same_rows, duck
 
@@ -177,3 +191,42 @@ def test_capture_table_reads_the_same_after_compaction(spark, odd, tmp_path):
     want = T.capture_traffic(spark.read.parquet(f"{odd}/score_requests.parquet"),
                              spark.read.parquet(f"{odd}/score_responses.parquet"))
     assert_same_frames(read_capture_table(spark, out), want)
+
+
+def test_outcomes_equal_the_batch_result_however_the_logs_interleave(spark, odd, tmp_path):
+    names = {"score_requests": ["logged_at"], "score_responses": ["responded_at"], "churn_reports": ["reported_at"]}
+    tables = {name: pq.read_table(f"{odd}/{name}.parquet") for name in names}
+    parts = {name: _chunks(tables[name], order, 3) for name, order in names.items()}
+    # reports run ahead first, then lag behind, with a stop in between
+    arrivals = [
+        {"score_requests": [0], "score_responses": [0], "churn_reports": [0, 1]},
+        {"score_requests": [1, 2], "score_responses": [1, 2], "churn_reports": [2]},
+    ]
+    folders, out = [str(tmp_path / name) for name in names], str(tmp_path / "outcomes")
+    for arrived in arrivals:
+        for name, numbers in arrived.items():
+            _write(tables[name], str(tmp_path / name), parts[name], numbers)
+        run_outcome_stream(spark, *folders, out, str(tmp_path / "checkpoint"))
+    assert_same_rows(live_outcome_auc(read_outcomes(spark, out)), duck(odd), LIVE_OUTCOME_AUC_SQL)
+
+
+def test_reports_correct_outcomes_that_are_already_known(spark, tmp_path):
+    # made-up log rows; the report about "a" comes after its score, is repeated, and then withdrawn
+    body = ",".join(["1"] * 30)
+    t = [datetime(2026, 3, day) for day in range(1, 9)]
+    asked = [(i, "e", who, "text/csv", body, t[1], t[1]) for i, who in enumerate(["a", "b", "a"])]
+    answered = [(i, 200, f"0.{i + 1}\n", "m", 1.0, t[1]) for i in range(3)]
+    batches = [(asked, answered[:2], []), ([], answered[2:], [("a", t[3], t[4])]), ([], [], [("a", t[3], t[4]), ("b", t[0], t[5])]),
+               ([], [], [("a", None, t[6])])]
+    states = []
+    for number, rows in enumerate(batches):
+        logs = [spark.createDataFrame(r, s) for r, s in zip(rows, (REQUESTS_SCHEMA, RESPONSES_SCHEMA, REPORTS))]
+        for _ in range(2):  # a micro-batch that is run again changes nothing
+            update_outcomes(outcome_events(*logs), number, str(tmp_path))
+        states.append({r.request_id: (r.p, r.churned_at) for r in read_outcomes(spark, str(tmp_path)).collect()})
+    assert states[0] == {0: (0.1, None), 1: (0.2, None)}
+    assert states[1] == {0: (0.1, t[3]), 1: (0.2, None), 2: (0.3, t[3])}
+    assert states[2] == {0: (0.1, t[3]), 1: (0.2, t[0]), 2: (0.3, t[3])}
+    assert states[3] == {0: (0.1, None), 1: (0.2, t[0]), 2: (0.3, None)}
+    left = live_outcome_auc(read_outcomes(spark, str(tmp_path))).first()
+    assert (left.requests, left.churned, left.auc) == (2, 0, None)  # "b" had left before it was scored
