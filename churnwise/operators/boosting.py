@@ -52,6 +52,8 @@ CUT_ROWS = 50_000
 #: Gradients are rounded to whole multiples of 1 / STEPS.  Whole numbers add up to the same
 #: total in any order, so the trees do not depend on how the rows are divided.
 STEPS = 1 << 26
+#: Tasks whose sums the driver adds up itself; more are added up by a shuffle first.
+FEW_TASKS = 16
 
 
 @dataclass
@@ -282,6 +284,7 @@ class HistogramBooster:
 
     def __init__(self, params: XGBParams):
         self.p = params
+        self.tasks = 1
 
     def _prepare(self, rows: DataFrame, cuts: list[list[float]]) -> DataFrame:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,7 +314,8 @@ class HistogramBooster:
         rows = part(train, False)
         if validation is not None:
             rows = rows.unionByName(part(validation, True))
-        rows = rows.repartition(partitions_for(train.sparkSession, rows.count()))
+        self.tasks = partitions_for(train.sparkSession, rows.count())
+        rows = rows.repartition(self.tasks)
         data = self._prepare(rows, cuts).persist(StorageLevel.MEMORY_AND_DISK)
         rng = np.random.default_rng(p.seed)
         trees: list[Tree] = []
@@ -390,12 +394,13 @@ class HistogramBooster:
                 [pa.array(filled), pa.array(total[0].ravel()[filled]), pa.array(total[1].ravel()[filled])], ["cell", "g", "h"]
             )
 
-        table = (
-            data.mapInArrow(sums, "cell long, g long, h long")
-            .groupBy("cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h")).toArrow()
-        )
-        found = np.zeros((len(features) * len(open_nodes) * bins, 2))
-        found[table["cell"].to_numpy()] = np.column_stack([table["g"].to_numpy(), table["h"].to_numpy()]) / STEPS
+        sums_by_task = data.mapInArrow(sums, "cell long, g long, h long")
+        if self.tasks > FEW_TASKS:
+            sums_by_task = sums_by_task.groupBy("cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+        table = sums_by_task.toArrow()
+        added = np.zeros((len(features) * len(open_nodes) * bins, 2), np.int64)
+        np.add.at(added, table["cell"].to_numpy(), np.column_stack([table["g"].to_numpy(), table["h"].to_numpy()]))
+        found = added / STEPS
         histogram = np.zeros((len(open_nodes), width, bins, 2))
         histogram[:, features] = found.reshape(len(features), len(open_nodes), bins, 2).transpose(1, 0, 2, 3)
         return histogram
