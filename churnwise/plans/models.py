@@ -22,6 +22,7 @@ from churnwise.functions import split_records
 from churnwise.operators import boosting, metrics
 from churnwise.operators.boosting import BoostedTreesModel, HistogramBooster, XGBParams
 from churnwise.operators.encoding import ChurnFeatures
+from churnwise.operators.reasons import with_reasons
 from churnwise.operators.traffic import CSV_CONTENT, good_record
 from churnwise.plans.profiling import load_subscribers
 from churnwise.plans.training import prepare_training_set
@@ -238,3 +239,16 @@ def score_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "request_id", "record_no", S.KEY, "valid", F.when(F.col("valid"), F.col("p")).alias("p")
     )
+
+
+def churn_reasons(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How much every model input raises or lowers each subscriber's churn margin.  Uses the saved
+    model (loaded from storage, never retrained here) and writes the contributions."""
+    run = trained_model(spark, tables_dir)
+    model = load_model(run.model_path)
+    encoded = PipelineModel(stages=model.stages[:-1]).transform(load_subscribers(spark, tables_dir))
+    train = spark.read.parquet(run.inputs_path).where("split = 'train'")
+    explained = with_reasons(model.stages[-1], train, encoded.select(S.KEY, "inputs"), S.MODEL_INPUTS)
+    out = output_dir or new_work_dir(spark, "churn-reasons")
+    model.stages[-1].transform(explained).select(S.KEY, "p", "base", "contributions").write.parquet(out)
+    return spark.read.parquet(out)
