@@ -30,10 +30,12 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Candidate spans of the kinds that have no exact rule.
-SECRET = re.compile(r"[A-Za-z0-9_]{16,}+")
+SECRET = re.compile(r"[A-Za-z0-9_]{16,}+|(?<![A-Za-z0-9_-])(?:glpat|xox[a-z])-[A-Za-z0-9_-]{10,}+")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{2,4}[)]?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])")
 #: Strings that well-known services put in front of their keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat", "sk_live", "xoxb", "xoxp")
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk_live_", "xoxb-", "xoxp-")
+#: How area codes begin: a trunk zero, or a North American code with its exchange.
+AREA_CODE = re.compile(r"\(?0[1-9]|\(?[2-9][0-8][0-9]\)?[ .-][2-9][0-9]{2}[ .-]")
 #: Words that announce a credential or a phone number.
 SECRET_CUES = re.compile(r"(?i)(?:key|token|secret|password|passwd|pwd|bearer|credential)[\s:=\"']{0,6}$")
 PHONE_CUES = re.compile(r"(?i)\b(?:phone|tel|telephone|mobile|cell|call|fax|contact)\b[^0-9\n]{0,12}$")
@@ -41,6 +43,11 @@ CONTEXT_CHARS = 30
 
 NO, YES, ABSTAIN = 0, 1, 2
 LABELERS = 3
+#: How often each labeler is assumed to say YES to false and to true spans before any is seen.
+#: Most keys have no known prefix, but hardly anything else has one.
+ASSUMED_RATES = {"secret": ((0.2, 0.02, 0.2), (0.8, 0.4, 0.8)), "local_phone": ((0.2, 0.2, 0.2), (0.8, 0.8, 0.8))}
+#: What the classifier sees of a span, one bit each.
+TRAITS = 7
 CANDIDATE = pa.struct([
     ("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("votes", pa.int32()), ("traits", pa.int32()),
 ])
@@ -92,22 +99,22 @@ def _label_secret(span: str, before: str) -> tuple[list[int], int]:
     hexadecimal = re.fullmatch("[0-9a-f]+|[0-9A-F]+", span) is not None
     capitals = re.fullmatch("[0-9A-Z]+", span) is not None
     changes = sum(1 for _ in islice(re.finditer("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", span), 3))
+    prefixed, announced = span.startswith(KEY_PREFIXES), SECRET_CUES.search(before) is not None
+    plain_key = (hexadecimal or capitals) and changes >= 3  # often stands without an announcement
     votes = [
-        YES if (hexadecimal or capitals) and changes >= 3 else NO,
-        YES if span.startswith(KEY_PREFIXES) else ABSTAIN,
-        YES if SECRET_CUES.search(before) else ABSTAIN if changes >= 3 else NO,
+        YES if changes >= 3 else ABSTAIN if prefixed else NO,
+        YES if prefixed else NO,
+        YES if announced else ABSTAIN if plain_key or prefixed else NO,
     ]
-    return votes, hexadecimal | capitals << 1 | changes << 2 | (len(span) >= 32) << 4
+    return votes, hexadecimal | capitals << 1 | changes << 2 | (len(span) >= 32) << 4 | prefixed << 5 | announced << 6
 
 
 def _label_phone(span: str, before: str) -> tuple[list[int], int]:
     grouped = re.fullmatch(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}", span) is not None
-    votes = [
-        YES if grouped else NO,
-        YES if re.search("[^0-9]555[^0-9]|^\\(?0[1-9]", span) else ABSTAIN,
-        YES if PHONE_CUES.search(before) else NO,
-    ]
-    return votes, grouped | span.startswith("(") << 1 | min(len(_digits(span)) - 7, 3) << 2 | ("." in span) << 4
+    area, announced = AREA_CODE.match(span) is not None, PHONE_CUES.search(before) is not None
+    votes = [YES if grouped else NO, YES if area else ABSTAIN, YES if announced else NO]
+    shape = grouped | span.startswith("(") << 1 | min(len(_digits(span)) - 7, 3) << 2 | ("." in span) << 4
+    return votes, shape | area << 5 | announced << 6
 
 
 def candidates(text: str, taken: list[tuple[int, int]]) -> list[dict]:
@@ -157,16 +164,16 @@ def scan(docs: DataFrame) -> DataFrame:
     )
 
 
-def vote_posteriors(votes: np.ndarray, weights: np.ndarray, rounds: int = 100) -> np.ndarray:
+def vote_posteriors(votes: np.ndarray, weights: np.ndarray, assumed: tuple, rounds: int = 100) -> np.ndarray:
     """Probability that each vote pattern marks a true span.
 
     Expectation-maximisation over patterns (rows of ``votes``) that occur
     ``weights`` times.  Every labeler has a rate of YES on true and on false spans;
-    it starts as somewhat reliable, and pseudo-counts keep it so where the corpus
+    they start as ``assumed``, and pseudo-counts keep them so where the corpus
     says little.  Abstentions carry no evidence.
     """
     said, yes = votes != ABSTAIN, votes == YES
-    rates, prior = np.array([[0.2], [0.8]]) * np.ones((2, votes.shape[1])), 0.5
+    rates, prior = np.array(assumed), 0.5
     for _ in range(rounds):
         log = np.stack([
             (np.where(yes, np.log(rate), np.log(1 - rate)) * said).sum(axis=1) for rate in rates
@@ -174,24 +181,24 @@ def vote_posteriors(votes: np.ndarray, weights: np.ndarray, rounds: int = 100) -
         log += np.log([[1 - prior], [prior]])
         true = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
         mass = np.stack([1 - true, true]) * weights
-        rates = (mass @ (yes & said) + [[2.0], [8.0]]) / (mass @ said + 10.0)
+        rates = (mass @ (yes & said) + 10 * np.array(assumed)) / (mass @ said + 10)
         prior = (mass[1].sum() + 5) / (weights.sum() + 10)
     return true
 
 
 def _trait_features(traits: np.ndarray) -> np.ndarray:
-    bits = (traits[:, None] >> np.arange(5)) & 1
+    bits = (traits[:, None] >> np.arange(TRAITS)) & 1
     return np.column_stack([np.ones(len(traits)), bits])
 
 
 def train_classifier(traits: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Logistic regression from a span's traits to its probable truth (Newton steps
     with a small ridge)."""
-    x, beta = _trait_features(traits), np.zeros(6)
+    x, beta = _trait_features(traits), np.zeros(TRAITS + 1)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (weights * (truth - p)) - beta
-        curve = (x * (weights * p * (1 - p))[:, None]).T @ x + np.eye(6)
+        curve = (x * (weights * p * (1 - p))[:, None]).T @ x + np.eye(TRAITS + 1)
         beta = beta + np.linalg.solve(curve, slope)
     return beta
 
@@ -200,7 +207,7 @@ def accepted_traits(scanned: DataFrame) -> dict[str, list[int]]:
     """By kind, the traits of candidates that the trained classifier accepts.
 
     The corpus enters as counts of (kind, votes, traits), of which there are at
-    most 2 * 27 * 32.
+    most 2 * 27 * 128.
     """
     patterns = (
         scanned.select(F.inline("candidates")).groupBy("kind", "votes", "traits").count().toPandas()
@@ -209,7 +216,7 @@ def accepted_traits(scanned: DataFrame) -> dict[str, list[int]]:
     for kind, rows in patterns.groupby("kind"):
         votes = (rows["votes"].to_numpy()[:, None] // 3 ** np.arange(LABELERS)) % 3
         weights, traits = rows["count"].to_numpy(float), rows["traits"].to_numpy()
-        beta = train_classifier(traits, vote_posteriors(votes, weights), weights)
+        beta = train_classifier(traits, vote_posteriors(votes, weights, ASSUMED_RATES[kind]), weights)
         known = np.unique(traits)
         accepted[kind] = known[_trait_features(known) @ beta > 0].tolist()
     return accepted

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from churnwise.llm.tables import UPPER, stored
 
 #: Words of sites that do not belong in training text: gambling, medicine sellers,
-#: adult content, spam and advertising.  Hosts with one of them teach the bad class.
+#: adult content, spam and advertising.  Pages of hosts with one of them are examples to block.
 UNWANTED_WORDS = (
     "ads", "adult", "bets", "bingo", "casino", "escort", "gambling", "jackpot", "pills", "poker", "porn",
     "slots", "spam", "viagra", "xxx",
 )
-LONGEST_WORD = 20
+#: No part of a host name is longer.
+LONGEST_WORD = 63
 #: Occurrences by which each unwanted word counts as known in the unigram model.
 ASSUMED_COUNT = 50
 
@@ -63,6 +64,10 @@ def _topics(path: Column) -> Column:
     return F.array_join(_letters(path), " ")
 
 
+def _topic_words() -> Column:
+    return F.filter(F.split("topics", " "), lambda word: word != "")
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs in the column ``text``, markup left out."""
     plain = F.regexp_replace("text", "<[^<>]*+>", " ")
@@ -128,10 +133,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], texts: DataFrame) -> DataFra
     """One row per row of ``pages(page_id, url)``: ``page_id, host, path, rule,
     verdict``.
 
-    The longest fitting rule decides.  Where none fits, naive Bayes does: it
-    learns from all addresses, taking hosts with one of ``UNWANTED_WORDS`` as
-    examples to block, and all others as examples to allow.  The words in
-    ``texts(text)`` say how host names are split.
+    The longest fitting rule decides.  Where none fits, naive Bayes does.  Its examples to block are
+    the pages that a rule blocks and those of hosts with one of ``UNWANTED_WORDS``.  All others are
+    examples to allow: those that a rule allows, and the rest, of which most are worth keeping.
+    The words in ``texts(text)`` say how host names are split.
 
     A NULL or malformed address has an empty host and path and is allowed unless a
     rule says otherwise.  Repeated rows give repeated results.  Other columns are
@@ -139,10 +144,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], texts: DataFrame) -> DataFra
     """
     host, path = split_url(F.col("url"))
     places = stored(pages.select("page_id", host.alias("host"), path.alias("path")), "places")
+    by_rule = judged_by(rules, F.col("host"), F.col("path"))
     parts = (
         places.groupBy("host", "path").count()
-        .select("host", _topics(F.col("path")).alias("topics"), "count")
-        .groupBy("host", "topics").agg(F.sum("count").alias("pages"))
+        .select("host", _topics(F.col("path")).alias("topics"), by_rule["verdict"].alias("known"), "count")
+        .groupBy("host", "topics", "known").agg(F.sum("count").alias("pages"))
     )
     parts = stored(parts, "addresses")
     names = parts.select("host").distinct().select("host", F.posexplode(_letters(F.col("host"))).alias("nth", "name"))
@@ -150,11 +156,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], texts: DataFrame) -> DataFra
     hosts = stored(
         names.join(split, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words")), "hosts"
     )
-    unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS))).cast("int")
+    unwanted = F.coalesce(F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED_WORDS))), F.lit(False))
+    known = F.coalesce("known", F.when(unwanted, "block").otherwise("allow"))
     # Hosts without letters, such as IP addresses, have no words but are examples too.
     examples = parts.where("host != ''").join(hosts, "host", "left").select(
-        F.concat(F.coalesce("words", F.array().cast("array<string>")), F.split("topics", " ")).alias("words"),
-        "pages", F.coalesce(unwanted, F.lit(0)).alias("bad"),
+        F.concat(F.coalesce("words", F.array().cast("array<string>")), _topic_words()).alias("words"),
+        "pages", (known == "block").cast("int").alias("bad"),
     )
     totals = examples.agg(F.sum("pages"), F.sum(F.col("pages") * F.col("bad"))).first()
     n_pages, n_bad = totals[0] or 0, totals[1] or 0
@@ -174,15 +181,16 @@ def judge_urls(pages: DataFrame, rules: list[Rule], texts: DataFrame) -> DataFra
             F.sum("odds").alias(f"{key} odds")
         )
 
-    by_host = scored(hosts, "host")
-    by_topics = scored(
-        parts.select("topics").distinct().select("topics", F.split("topics", " ").alias("words")), "topics"
-    )
+    # Written, so that their size is known and small ones are broadcast.
+    by_host = stored(scored(hosts, "host"), "host-odds")
+    topics = parts.select("topics").distinct().select("topics", _topic_words().alias("words"))
+    by_topics = stored(scored(topics, "topics"), "topic-odds")
     prior = math.log((n_bad + 1) / (n_pages - n_bad + 1))
     judged = places.withColumn("topics", _topics(F.col("path"))).join(by_host, "host", "left").join(by_topics, "topics", "left")
     total = prior + F.coalesce("host odds", F.lit(0.0)) + F.coalesce("topics odds", F.lit(0.0))
-    by_rule = judged_by(rules, F.col("host"), F.col("path"))
-    return judged.select("page_id", "host", "path", by_rule.alias("by_rule"), total.alias("total")).select(
+    judged = judged.select("page_id", "host", "path", by_rule.alias("by_rule"), total.alias("total"))
+    bad = (F.col("total") > 0) & (F.concat("host", "path") != "")
+    return judged.select(
         "page_id", "host", "path", F.col("by_rule.rule").alias("rule"),
-        F.coalesce("by_rule.verdict", F.when(F.col("total") > 0, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("by_rule.verdict", F.when(bad, "block").otherwise("allow")).alias("verdict"),
     )

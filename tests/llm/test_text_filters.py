@@ -1,7 +1,9 @@
 """Decontamination, boilerplate lines, personal data, quality and addresses."""
 
+import math
 import random
 import re
+from collections import Counter
 
 from churnwise.llm import decontamination, line_templates, personal_data, quality, url_filter
 
@@ -179,3 +181,97 @@ def test_names_written_as_one_are_split():
     known = {(0, 5): -3.0, (5, 11): -4.0, (0, 11): -20.0}
     assert url_filter.best_split("cheapcasino", known, 1e6) == ["cheap", "casino"]
     assert url_filter.best_split("", {}, 1e6) == []
+
+
+def slow_verdicts(urls, rules):
+    """Naive Bayes by counting, for addresses whose host names are single words."""
+    def words(url):
+        return re.findall(r"[a-z]+", url.partition("://")[2])
+
+    def rule_for(url):
+        host, _, path = url.partition("://")[2].partition("/")
+        fitting = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and ("/" + path).startswith(r.path)]
+        return max(fitting, key=lambda r: len(r.host + r.path)).verdict if fitting else None
+
+    counts, pages = {"allow": Counter(), "block": Counter()}, Counter()
+    for url in urls:
+        counts[rule_for(url) or "allow"].update(words(url))
+        pages[rule_for(url) or "allow"] += 1
+    known = set(counts["allow"]) | set(counts["block"])
+    size = {c: sum(counts[c].values()) + len(known) + 1 for c in counts}
+    found = []
+    for url in urls:
+        odds = math.log((pages["block"] + 1) / (pages["allow"] + 1)) + sum(
+            math.log((counts["block"][w] + 1) / size["block"]) - math.log((counts["allow"][w] + 1) / size["allow"])
+            for w in words(url) if w in known
+        )
+        found.append(rule_for(url) or ("block" if odds > 0 else "allow"))
+    return found
+
+
+def test_rules_teach_the_verdict_on_other_addresses(spark):
+    rng = random.Random(7)
+    rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "com", "/shop/"), url_filter.Rule("allow", "com", "/docs/")]
+    topics = {"org": ["history", "science", "news"], "com": ["shop", "shop", "deals", "cheap", "history"], "net": ["cheap", "deals", "science", "news"]}
+    urls = []
+    for _ in range(600):
+        end = rng.choice(list(topics))
+        first, second = rng.choices(topics[end], k=2)
+        urls.append(f"http://{rng.choice(['sun', 'moon', 'sea'])}.{end}/{first}/{second}")
+    pages = spark.createDataFrame([*enumerate(urls), (-1, None), (-2, "no address"), (0, urls[0])], "page_id long, url string")
+    texts = spark.createDataFrame([("sun moon sea org com net " * 50,)], "text string")
+    found = [(r.page_id, r.verdict) for r in url_filter.judge_urls(pages, rules, texts).collect()]
+    verdicts = slow_verdicts([*urls, urls[0]], rules)[:-1]
+    assert sorted(found) == sorted([*enumerate(verdicts), (-1, "allow"), (-2, "allow"), (0, verdicts[0])])
+    assert {"allow", "block"} == {v for v, u in zip(verdicts, urls) if re.search(r"\.com/(cheap|deals|history)/", u)}
+    assert url_filter.judge_urls(pages.limit(0), rules, texts).count() == 0
+
+
+def slow_digit_runs(text, first, between, plus):
+    """Leftmost longest runs that start and end in a digit, by reading one character at a time."""
+    found, at = [], 0
+    while at < len(text):
+        start = at + plus
+        if (plus and text[at] != "+") or start >= len(text) or text[start] not in "0123456789":
+            at += 1
+            continue
+        end = start + 1
+        for i in range(start + 1, len(text)):
+            if text[i] in "0123456789":
+                if first or i > start + 1:
+                    end = i + 1
+            elif text[i] not in between or (first and text[i - 1] in between):
+                break
+        if end > start + 1:
+            found.append((at, end))
+        at = end
+    return found
+
+
+def test_cards_and_phones_match_reading_by_character():
+    # made-up digits, most of which are no numbers at all
+    rng = random.Random(12)
+    for _ in range(4000):
+        text = "".join(rng.choices("0123456789 -+().x", [9] * 10 + [6, 4, 3, 1, 1, 1, 1], k=rng.randrange(60)))
+        found = personal_data.exact_spans(text)
+        digits = {span: re.sub("[^0-9]", "", text[slice(*span)]) for span in
+                  slow_digit_runs(text, True, " -", 0) + slow_digit_runs(text, False, " ().-", 1)}
+        cards = [s for s in slow_digit_runs(text, True, " -", 0) if 16 <= len(digits[s]) <= 19 and sum(
+            int(d) if i % 2 == 0 else (2 * int(d)) // 10 + (2 * int(d)) % 10 for i, d in enumerate(digits[s][::-1])) % 10 == 0]
+        assert found["card"] == cards, text
+        assert found["phone"] == [s for s in slow_digit_runs(text, False, " ().-", 1) if 8 <= len(digits[s]) <= 15], text
+
+
+def test_known_prefixes_tell_keys_from_identifiers_of_the_same_shape(documents):
+    # made-up keys, half of them announced, and identifiers of the same letters
+    rng = random.Random(9)
+    letters = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz23456789"
+    texts = {}
+    for i in range(600):
+        mixed = "".join(rng.choices(letters, k=23)) + "7"
+        if i % 3 == 0:
+            mixed = rng.choice(["ghp_", "glpat-", "xoxb-", "AKIA", "AIza"]) + mixed
+        texts[i] = ("my key: " if i % 6 == 0 else "see page ") + mixed + " for more"
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(texts)).collect() if r.spans}
+    assert set(found) == set(range(0, 600, 3))
+    assert all(spans == [f"secret:{texts[i].index(': ') + 2 if i % 6 == 0 else 9}:{len(texts[i]) - 9}"] for i, spans in found.items())
