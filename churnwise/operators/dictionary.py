@@ -3,15 +3,17 @@
 A dictionary is a small table (column, value, code): every distinct value of
 a column, NULL written as the text 'nan', numbered 0..k-1 in code-point order.
 It is built with one unpivot + distinct (partial aggregation, so repeated
-values never pile up in a task) and a ranking over the distinct values only.
+values never pile up in a task) and a ranking by value range over the distinct values only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
+from churnwise.operators.ranking import numbered
+from churnwise.session import stored
 
 MISSING_TEXT = "nan"
 
@@ -26,10 +28,26 @@ def long_categories(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def category_dictionary(df: DataFrame) -> DataFrame:
-    """(column, value, code): codes 0..k-1 by code-point order of the values."""
-    values = long_categories(df).distinct()
-    rank = F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1
-    return values.select("column", "value", rank.cast("int").alias("code"))
+    """(column, value, code): codes 0..k-1 by code-point order of the values.
+
+    Values are numbered over all columns at once and range by range, so a column may have
+    any number of them; each column's numbers then start at zero.
+    """
+    placed = stored(numbered(long_categories(df).distinct(), ["column", "value"], "place"), "dictionary")
+    first = placed.groupBy("column").agg(F.min("place").alias("first"))  # one row per column
+    return placed.join(F.broadcast(first), "column").select(
+        "column", "value", (F.col("place") - F.col("first")).cast("int").alias("code")
+    )
+
+
+def with_codes(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``rows(..., column, value)`` with their ``code``.  A value that the dictionary lacks gets the
+    column's size, one past its last code.  The dictionary is joined in, not collected."""
+    known = stored(dictionary, "codes")  # read twice; its size decides how Spark joins it
+    sizes = known.groupBy("column").agg(F.count("*").cast("int").alias("size"))
+    return rows.join(known, ["column", "value"], "left").join(F.broadcast(sizes), "column", "left").select(
+        *rows.columns, F.coalesce("code", "size", F.lit(0)).alias("code")
+    )
 
 
 CATEGORY_DICTIONARY_SQL = "WITH u AS (\n  " + "\n  UNION ".join(

@@ -73,14 +73,3 @@ def category_indexer(dictionary: DataFrame) -> StringIndexerModel:
 def fit_category_encoder(rows: DataFrame) -> PipelineModel:
     """The encoder with codes fitted on all given rows."""
     return PipelineModel(stages=[CategoryTexts(), category_indexer(category_dictionary(rows)), InputArray()])
-
-
-def encoded_long(encoder: PipelineModel, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, column, value, code`` for every categorical input of every row.  Rows are encoded
-    whole and unpivoted afterwards, so no value is a join key."""
-    coded = PipelineModel(stages=encoder.stages[:-1]).transform(rows)
-    fields = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(TEXTS[c]).alias("value"), F.col(CODES[c]).cast("int").alias("code"))
-        for c in S.CATEGORICAL_INPUTS
-    ])
-    return coded.select(*keys, F.inline(fields))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
-from churnwise.operators.encoding import encoded_long, fit_category_encoder
 from churnwise.operators import dictionary as D
 from churnwise.operators import landing as L
 from churnwise.operators.features import add_features
@@ -73,9 +72,10 @@ def category_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes of the landed rows' categorical fields under the dictionary of
     the existing subscriber table; unseen values get a reserved code."""
-    encoder = fit_category_encoder(load_subscribers(spark, tables_dir))
     rows = L.accepted_rows(parse_landing(read_table(spark, tables_dir, "landing_lines")))
-    return encoded_long(encoder, rows, ["file_name", "line_no"])
+    return D.with_codes(
+        D.long_categories(rows, ["file_name", "line_no"]), D.category_dictionary(load_subscribers(spark, tables_dir))
+    )
 
 
 def merge_landed(subscribers: DataFrame, parsed: DataFrame) -> DataFrame:

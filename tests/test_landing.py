@@ -149,3 +149,17 @@ def test_a_very_long_quoted_field_parses(spark):
     long = 'a,""b"" ' * 100_000
     row = spark.createDataFrame([(f'1,"{long}",x,"open',)], "line string").select(csv_fields("line").alias("f")).first()
     assert row.f == ["1", long.replace('""', '"'), "x", '"open']
+
+
+def test_a_column_may_have_very_many_values(spark):
+    values = spark.range(200_000).select(*[
+        F.concat(F.lit("v"), F.hex(F.xxhash64("id"))).alias(c) if c == "Contract" else F.lit("one").alias(c)
+        for c in S.CATEGORICAL_INPUTS
+    ])
+    codes = D.category_dictionary(values).where("column = 'Contract'")
+    ordered = sorted(r.Contract for r in values.select("Contract").collect())
+    assert [r.value for r in codes.orderBy("code").collect()] == ordered
+    assert codes.agg(F.min("code"), F.max("code")).first() == (0, 199_999)
+    unseen = spark.createDataFrame([("Contract", "new"), ("Contract", ordered[7]), ("Partner", "new")], "column string, value string")
+    assert {(r[0], r[1]): r.code for r in D.with_codes(unseen, D.category_dictionary(values)).collect()} == {
+        ("Contract", "new"): 200_000, ("Contract", ordered[7]): 7, ("Partner", "new"): 1}
