@@ -4,12 +4,14 @@ inventory the files and encode the new rows."""
 from __future__ import annotations
 
 import logging
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
+from churnwise.operators import daily_profile
 from churnwise.operators import dictionary as D
 from churnwise.operators import landing as L
 from churnwise.operators.features import add_features
@@ -114,3 +116,17 @@ def feature_job_from_landing(spark: SparkSession, tables_dir: str, output_dir: s
     write_csv_with_header(add_features(merged), version)
     publish(spark, out, version)
     return read_featured_csv(spark, version)
+
+
+def incremental_profile(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Summarises the landed days that ``store_dir`` lacks, from their own lines, and returns the
+    profile of all landed rows up to each day from the stored summaries."""
+    store = store_dir or new_work_dir(spark, "daily-profile")
+    last = daily_profile.last_day(spark, store)
+    lines = read_table(spark, tables_dir, "landing_lines")
+    if last is not None:  # reaches the scan as a filter on the arrival time
+        next_midnight = datetime.combine(last + timedelta(days=1), time(), timezone.utc)
+        lines = lines.where(F.col("arrived_at") >= F.lit(next_midnight))
+    accepted = parse_landing(lines).where("reason is null")
+    daily_profile.add_days(accepted.select(daily_profile.day_of("arrived_at").alias("day"), *S.RAW_COLUMNS), store)
+    return daily_profile.profile_to_date(daily_profile.stored_summaries(spark, store))
