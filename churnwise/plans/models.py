@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from churnwise import schema as S
 from churnwise.functions import split_records
-from churnwise.operators import boosting, metrics
+from churnwise.operators import boosting, input_drift, metrics
 from churnwise.operators.boosting import BoostedTreesModel, HistogramBooster, XGBParams
-from churnwise.operators.encoding import ChurnFeatures
+from churnwise.operators.encoding import ChurnFeatures, fit_category_encoder
 from churnwise.operators.reasons import with_reasons
-from churnwise.operators.traffic import CSV_CONTENT, good_record
-from churnwise.plans.profiling import load_subscribers
+from churnwise.operators.traffic import CSV_CONTENT, good_record, validate_requests
+from churnwise.plans.profiling import featured_subscribers, load_subscribers
 from churnwise.plans.training import prepare_training_set
 from churnwise.session import models_root, new_work_dir, read_table
 from churnwise.sources.csv_io import read_label_first
@@ -252,3 +252,12 @@ def churn_reasons(spark: SparkSession, tables_dir: str, output_dir: str | None =
     out = output_dir or new_work_dir(spark, "churn-reasons")
     model.stages[-1].transform(explained).select(S.KEY, "p", "base", "contributions").write.parquet(out)
     return spark.read.parquet(out)
+
+
+def live_input_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model input in live requests, week by week, against the training data."""
+    requests = validate_requests(read_table(spark, tables_dir, "score_requests")).where("accepted")
+    sent = requests.select("request_id", "sent_at")
+    records = request_records(requests).where("valid").join(sent, "request_id").select("sent_at", "inputs")
+    featured = featured_subscribers(spark, tables_dir)
+    return input_drift.live_input_drift(records, fit_category_encoder(featured).transform(featured).select("inputs"))

@@ -13,6 +13,7 @@ from churnwise.functions import utc_monday
 from churnwise.operators import traffic as T
 from churnwise.operators.features import add_features
 from churnwise.plans import landing as LP
+from churnwise.plans import models, training
 from churnwise.plans import traffic as TP
 from churnwise.plans.profiling import load_subscribers
 from churnwise.session import read_table
@@ -90,3 +91,26 @@ def test_weeks_are_those_of_utc_in_any_session(spark):
         assert [str(r.w) for r in rows.collect()] == ["2025-12-29", "2026-01-05", "1969-12-22", "2026-06-22"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_input_drift_matches_comparing_at_every_value(spark, odd):
+    found = {(r.week, r.input): r for r in models.live_input_drift(spark, odd).collect()}
+    requests = read_table(spark, odd, "score_requests")
+    accepted = {r.request_id: r.sent_at for r in T.validate_requests(requests).where("accepted").collect()}
+    live, past = defaultdict(list), defaultdict(list)
+    for r in models.request_records(requests).collect():
+        if r.request_id in accepted:
+            day = accepted[r.request_id].date()
+            for name, value in zip(S.MODEL_INPUTS, r.inputs):
+                live[day - timedelta(days=day.weekday()), name].append(value)
+    for r in training.split_table(spark, odd).collect():
+        for name, value in zip(S.MODEL_INPUTS, r.features):
+            past[name].append(None if value is None or value != value else value)
+    assert set(found) == set(live)
+    for (week, name), values in live.items():
+        row = found[week, name]
+        a, b = (sorted(v for v in side if v is not None) for side in (values, past[name]))
+        assert (row.live_values, row.live_missing) == (len(a), len(values) - len(a))
+        assert (row.training_values, row.training_missing) == (len(b), len(past[name]) - len(b))
+        gap = max(abs(bisect_right(a, x) / len(a) - bisect_right(b, x) / len(b)) for x in {*a, *b}) if a and b else None
+        assert row.max_gap == pytest.approx(gap)
