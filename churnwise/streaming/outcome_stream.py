@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from churnwise import schema as S
 from churnwise.operators.traffic import reply_values, validate_requests
 from churnwise.streaming.capture_stream import REQUESTS_SCHEMA, RESPONSES_SCHEMA
+from churnwise.streaming.files import new_files
 from churnwise.streaming.sinks import read_committed, write_batch
 
 log = logging.getLogger("churnwise")
@@ -80,10 +82,14 @@ def update_outcomes(events: DataFrame, batch_id: int, output: str) -> None:
     schemas = {"asked": ASKED, "answered": ANSWERED, "reported": REPORTED}
     present = {"asked": "sent_at is not null", "answered": "reply is not null", "reported": "report is not null"}
     new = {}
-    for table, key in key_of.items():
-        facts = _merged(events.where(present[table]), table).withColumn("bucket", _bucket(key)).repartition("bucket")
-        path = write_batch(facts, f"{output}/{table}", batch_id, partition_by=("bucket",))
-        new[table] = spark.read.schema(schemas[table]).parquet(path)
+    events = events.persist(StorageLevel.MEMORY_AND_DISK)  # so that the logs are read and checked once
+    try:
+        for table, key in key_of.items():
+            facts = _merged(events.where(present[table]), table).withColumn("bucket", _bucket(key)).repartition("bucket")
+            path = write_batch(facts, f"{output}/{table}", batch_id, partition_by=("bucket",))
+            new[table] = spark.read.schema(schemas[table]).parquet(path)
+    finally:
+        events.unpersist()
 
     def filed(table: str, keys: DataFrame) -> DataFrame:
         return _merged(_filed(spark, f"{output}/{table}", schemas[table], key_of[table], keys, batch_id), table)
@@ -114,11 +120,11 @@ def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
 
 def run_outcome_stream(
     spark: SparkSession, requests: str, responses: str, reports: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ):
     """Starts (and with ``available_now`` runs to the end of the current logs) the outcome stream."""
     logs = [
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        new_files(spark, schema, path, files_per_batch)
         for schema, path in ((REQUESTS_SCHEMA, requests), (RESPONSES_SCHEMA, responses), (REPORTS, reports))
     ]
     writer = (

@@ -26,7 +26,7 @@ from churnwise.streaming.outcome_stream import (
     run_outcome_stream,
     update_outcomes,
 )
-from churnwise.streaming.sinks import read_batches
+from churnwise.streaming.sinks import committed_attempts, read_batches
 from frames import assert_same_frames, assert_same_rows, duck
 
 
@@ -55,12 +55,12 @@ def test_capture_stream_equals_batch_across_batches_and_a_restart(spark, odd, tm
     _write(req, str(tmp_path / "requests"), req_parts, [0, 1])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [0, 1, 2])
     out, ckpt = str(tmp_path / "capture"), str(tmp_path / "ckpt")
-    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt, files_per_batch=1)
     first = read_capture_table(spark, out).count()
     # the rest of both logs arrives after a stop
     _write(req, str(tmp_path / "requests"), req_parts, [2, 3])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [3])
-    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt, files_per_batch=1)
     got = read_capture_table(spark, out)
     want = T.capture_traffic(spark.read.parquet(f"{odd}/score_requests.parquet"),
                              spark.read.parquet(f"{odd}/score_responses.parquet"))
@@ -98,7 +98,7 @@ def test_capture_table_pairs_replies_however_late(spark, tmp_path):
     _late_reply_logs(spark, tmp_path)
     out = str(tmp_path / "capture")
     run_capture_stream(spark, str(tmp_path / "requests" / "*"), str(tmp_path / "responses" / "*"),
-                       out, str(tmp_path / "ckpt"))
+                       out, str(tmp_path / "ckpt"), files_per_batch=1)
     rows = {r["request_id"]: r for r in read_capture_table(spark, out).collect()}
     assert rows[1]["output"]["status_code"] == 200 and rows[1]["attempts"] == 2
     assert rows[1]["output"]["body"] == "0.9"
@@ -111,9 +111,9 @@ def test_landing_stream_equals_batch_across_batches_and_a_restart(spark, odd, tm
     parts = _chunks(lines, ["arrived_at", "file_name", "line_no"], 7)
     _write(lines, str(tmp_path / "landing"), parts, [0, 1])
     out, quarantine, ckpt = str(tmp_path / "featured"), str(tmp_path / "quarantine"), str(tmp_path / "ckpt")
-    run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, ckpt)
+    run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, ckpt, files_per_batch=1)
     _write(lines, str(tmp_path / "landing"), parts, [2, 3, 4, 5, 6])
-    run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, ckpt)
+    run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, ckpt, files_per_batch=1)
     got = read_batches(spark, out)
     parsed = L.parse_lines(L.annotate_lines(spark.read.parquet(f"{odd}/landing_lines.parquet")))
     want = add_features(L.accepted_rows(parsed))
@@ -129,7 +129,7 @@ def test_lines_wait_for_a_header_that_arrives_later(spark, odd, tmp_path):
     out, state = str(tmp_path / "rows"), str(tmp_path / "ckpt")
     for numbers in ([0], [1, 2]):  # with a stop in between
         _write(lines, str(tmp_path / "landing"), parts, numbers)
-        run_landing_stream(spark, str(tmp_path / "landing"), out, str(tmp_path / "bad"), state)
+        run_landing_stream(spark, str(tmp_path / "landing"), out, str(tmp_path / "bad"), state, files_per_batch=1)
     parsed = L.parse_lines(L.annotate_lines(spark.read.parquet(f"{odd}/landing_lines.parquet")))
     assert_same_frames(read_batches(spark, out), add_features(L.accepted_rows(parsed)))
 
@@ -183,11 +183,11 @@ def test_capture_table_reads_the_same_after_compaction(spark, odd, tmp_path):
     _write(req, str(tmp_path / "requests"), req_parts, [0, 1])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [0, 1])
     out, ckpt = str(tmp_path / "capture"), str(tmp_path / "ckpt")
-    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt, files_per_batch=1)
     assert compact_capture_table(spark, out) is not None
     _write(req, str(tmp_path / "requests"), req_parts, [2])
     _write(rsp, str(tmp_path / "responses"), rsp_parts, [2])
-    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt)
+    run_capture_stream(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ckpt, files_per_batch=1)
     want = T.capture_traffic(spark.read.parquet(f"{odd}/score_requests.parquet"),
                              spark.read.parquet(f"{odd}/score_responses.parquet"))
     assert_same_frames(read_capture_table(spark, out), want)
@@ -206,7 +206,7 @@ def test_outcomes_equal_the_batch_result_however_the_logs_interleave(spark, odd,
     for arrived in arrivals:
         for name, numbers in arrived.items():
             _write(tables[name], str(tmp_path / name), parts[name], numbers)
-        run_outcome_stream(spark, *folders, out, str(tmp_path / "checkpoint"))
+        run_outcome_stream(spark, *folders, out, str(tmp_path / "checkpoint"), files_per_batch=1)
     assert_same_rows(live_outcome_auc(read_outcomes(spark, out)), duck(odd), LIVE_OUTCOME_AUC_SQL)
 
 
@@ -230,3 +230,14 @@ def test_reports_correct_outcomes_that_are_already_known(spark, tmp_path):
     assert states[3] == {0: (0.1, None), 1: (0.2, t[0]), 2: (0.3, None)}
     left = live_outcome_auc(read_outcomes(spark, str(tmp_path))).first()
     assert (left.requests, left.churned, left.auc) == (2, 0, None)  # "b" had left before it was scored
+
+
+def test_small_log_files_share_an_outcome_batch(spark, odd, tmp_path):
+    names = {"score_requests": ["logged_at"], "score_responses": ["responded_at"], "churn_reports": ["reported_at"]}
+    for name, order in names.items():
+        table = pq.read_table(f"{odd}/{name}.parquet")
+        _write(table, str(tmp_path / name), _chunks(table, order, 4), range(4))
+    out = str(tmp_path / "outcomes")
+    run_outcome_stream(spark, *[str(tmp_path / name) for name in names], out, str(tmp_path / "checkpoint"))
+    assert committed_attempts(spark, f"{out}/outcomes").count() == 1
+    assert_same_rows(live_outcome_auc(read_outcomes(spark, out)), duck(odd), LIVE_OUTCOME_AUC_SQL)
