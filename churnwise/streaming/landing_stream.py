@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from churnwise import schema as S
 from churnwise.operators import landing as L
 from churnwise.operators.features import add_features, featured_sql
+from churnwise.streaming.files import new_files
 from churnwise.streaming.sinks import read_committed, write_batch
 
 log = logging.getLogger("churnwise")
@@ -40,14 +41,9 @@ LINES_SCHEMA = StructType([
 ])
 
 
-def landing_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing line tables under ``source`` as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
+    return new_files(spark, LINES_SCHEMA, source, files_per_batch)
 
 
 def featured_landing_rows(parsed: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ def run_landing_stream(
     quarantine: str,
     checkpoint: str,
     model_path: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Starts (and with ``available_now`` runs to the end of the current

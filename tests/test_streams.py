@@ -241,3 +241,11 @@ def test_small_log_files_share_an_outcome_batch(spark, odd, tmp_path):
     run_outcome_stream(spark, *[str(tmp_path / name) for name in names], out, str(tmp_path / "checkpoint"))
     assert committed_attempts(spark, f"{out}/outcomes").count() == 1
     assert_same_rows(live_outcome_auc(read_outcomes(spark, out)), duck(odd), LIVE_OUTCOME_AUC_SQL)
+
+
+def test_small_landing_files_share_a_micro_batch(spark, odd, tmp_path):
+    lines = pq.read_table(f"{odd}/landing_lines.parquet")
+    _write(lines, str(tmp_path / "landing"), _chunks(lines, ["arrived_at", "file_name", "line_no"], 4), range(4))
+    out, quarantine = str(tmp_path / "featured"), str(tmp_path / "quarantine")
+    run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, str(tmp_path / "ckpt"))
+    assert committed_attempts(spark, out).count() == committed_attempts(spark, quarantine).count() == 1
