@@ -249,3 +249,4 @@ def test_small_landing_files_share_a_micro_batch(spark, odd, tmp_path):
     out, quarantine = str(tmp_path / "featured"), str(tmp_path / "quarantine")
     run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, str(tmp_path / "ckpt"))
     assert committed_attempts(spark, out).count() == committed_attempts(spark, quarantine).count() == 1
+    assert_same_rows(read_batches(spark, out), duck(odd), STREAM_LANDING_FEATURES_SQL)
