@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 
 from churnwise import schema as S
 from churnwise.operators.traffic import capture_log, captured, reply_summary
+from churnwise.streaming.files import new_files
 from churnwise.streaming.sinks import compact, read_batches, write_batch
 
 log = logging.getLogger("churnwise")
@@ -99,7 +100,7 @@ def run_capture_stream(
     responses_source: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     sample_percent: float = 100.0,
 ):
@@ -133,11 +134,9 @@ def compact_capture_table(spark: SparkSession, output: str) -> int | None:
     return upto
 
 
-def _log_streams(spark: SparkSession, requests_source: str, responses_source: str, files_per_batch: int):
-    requests = spark.readStream.schema(REQUESTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(requests_source)
-    responses = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(responses_source)
+def _log_streams(spark: SparkSession, requests_source: str, responses_source: str, files_per_batch: int | None):
+    requests = new_files(spark, REQUESTS_SCHEMA, requests_source, files_per_batch)
+    responses = new_files(spark, RESPONSES_SCHEMA, responses_source, files_per_batch)
     return requests, responses
 
 

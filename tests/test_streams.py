@@ -250,3 +250,14 @@ def test_small_landing_files_share_a_micro_batch(spark, odd, tmp_path):
     run_landing_stream(spark, str(tmp_path / "landing"), out, quarantine, str(tmp_path / "ckpt"))
     assert committed_attempts(spark, out).count() == committed_attempts(spark, quarantine).count() == 1
     assert_same_rows(read_batches(spark, out), duck(odd), STREAM_LANDING_FEATURES_SQL)
+
+
+def test_small_log_files_share_a_capture_batch(spark, odd, tmp_path):
+    for name, order in {"score_requests": ["logged_at"], "score_responses": ["responded_at"]}.items():
+        table = pq.read_table(f"{odd}/{name}.parquet")
+        _write(table, str(tmp_path / name), _chunks(table, order, 4), range(4))
+    out = str(tmp_path / "capture")
+    run_capture_stream(spark, str(tmp_path / "score_requests"), str(tmp_path / "score_responses"), out, str(tmp_path / "ckpt"))
+    assert committed_attempts(spark, f"{out}/requests").count() == 1
+    want = T.capture_traffic(*[spark.read.parquet(f"{odd}/score_{name}.parquet") for name in ("requests", "responses")])
+    assert_same_frames(read_capture_table(spark, out), want)
