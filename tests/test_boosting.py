@@ -101,3 +101,14 @@ def test_same_trees_however_the_subscriber_files_are_divided(spark, odd, tmp_pat
         model, _ = HistogramBooster(XGBParams(num_round=8)).fit(models.label_first_rows(spark, path).coalesce(files))
         trees.add(model.getOrDefault(model.trees))
     assert len(trees) == 1
+
+
+def test_a_round_sends_the_driver_one_child_of_each_split(spark, monkeypatch):
+    rows = spark.range(500).select(
+        (F.xxhash64("id") % 3 == 0).cast("int").alias("label"), F.array((F.xxhash64("id") % 50).cast("double")).alias("features")
+    )
+    summed, histogram = [], HistogramBooster._histogram
+    monkeypatch.setattr(HistogramBooster, "_histogram", lambda self, data, grown, depth, nodes, *rest: (
+        summed.append(len(nodes)) or histogram(self, data, grown, depth, nodes, *rest)))
+    HistogramBooster(XGBParams(max_depth=3, num_round=1)).fit(rows)
+    assert summed == [1, 1, 2]
