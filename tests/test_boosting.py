@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
-from churnwise.operators import boosting
+from churnwise.operators import boosting, metrics
 from churnwise.operators.boosting import BoostedTreesModel, HistogramBooster, XGBParams, leaf_value
 from churnwise.plans import models, training
 from churnwise.sources import csv_io
@@ -103,6 +103,23 @@ def test_same_trees_however_the_subscriber_files_are_divided(spark, odd, tmp_pat
     assert len(trees) == 1
 
 
+def test_history_is_the_exact_auc_of_every_round_however_scores_are_cut(spark):
+    rows = spark.range(900).select(
+        F.when(F.col("id") % 4 == 0, "validation").otherwise("train").alias("split"),
+        (F.xxhash64("id") % 3 == 0).cast("int").alias("label"),
+        F.array((F.col("id") % 7).cast("double"), (F.xxhash64("id") % 50).cast("double")).alias("features"),
+    )
+    model, _ = HistogramBooster(XGBParams(max_depth=3, num_round=4)).fit(rows.select("label", "features"))
+    trees = model.tree_list()
+    for range_rows in (10, 100_000):
+        found = {(r.split, r.round): (r.auc, r.error) for r in boosting.eval_history(model, rows, range_rows).collect()}
+        assert len(found) == 8
+        for r in range(4):
+            p = boosting.sigmoid(boosting.margin(trees[:r + 1], F.col("features"), 3))
+            for want in metrics.exact_auc(rows.withColumn("p", p), ["split"], error_threshold=0.5).collect():
+                assert found[want.split, r] == pytest.approx((want.auc, want.error), abs=1e-12)
+
+
 def test_a_round_sends_the_driver_one_child_of_each_split(spark, monkeypatch):
     rows = spark.range(500).select(
         (F.xxhash64("id") % 3 == 0).cast("int").alias("label"), F.array((F.xxhash64("id") % 50).cast("double")).alias("features")
