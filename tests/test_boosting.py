@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,18 @@ def test_a_round_sends_the_driver_one_child_of_each_split(spark, monkeypatch):
         summed.append(len(nodes)) or histogram(self, data, grown, depth, nodes, *rest)))
     HistogramBooster(XGBParams(max_depth=3, num_round=1)).fit(rows)
     assert summed == [1, 1, 2]
+
+
+def test_training_goes_on_to_the_trees_of_an_uninterrupted_run(spark):
+    rows = spark.range(600).select(
+        (F.xxhash64("id") % 3 == 0).cast("int").alias("label"),
+        F.transform(F.sequence(F.lit(1), F.lit(5)), lambda i: F.when(
+            F.col("id") % 11 != i, (F.xxhash64("id", i) % 20).cast("double"))).alias("features"),
+    )
+    params = XGBParams(max_depth=3, num_round=5, colsample_bylevel=0.5)
+    whole, errors = HistogramBooster(params).fit(rows, rows)
+    part, _ = HistogramBooster(replace(params, num_round=2)).fit(rows, rows)
+    more, later_errors = HistogramBooster(params).fit(rows, rows, start=part)
+    assert len(part.tree_list()) == 2
+    assert more.getOrDefault(more.trees) == whole.getOrDefault(whole.trees)
+    assert later_errors == errors[2:]
