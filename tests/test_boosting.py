@@ -145,3 +145,18 @@ def test_training_goes_on_to_the_trees_of_an_uninterrupted_run(spark):
     assert len(part.tree_list()) == 2
     assert more.getOrDefault(more.trees) == whole.getOrDefault(whole.trees)
     assert later_errors == errors[2:]
+
+
+def test_rounds_between_checkpoints_build_on_the_same_blocks(spark, monkeypatch):
+    rows = spark.range(600).select(
+        (F.xxhash64("id") % 3 == 0).cast("int").alias("label"), F.array((F.xxhash64("id") % 50).cast("double")).alias("features")
+    )
+    steps, samples = [], HistogramBooster._samples
+    monkeypatch.setattr(HistogramBooster, "_samples", lambda self, blocks, r: (
+        steps.append(blocks.toDebugString().count(b"RDD[")) or samples(self, blocks, r)))
+    params = XGBParams(max_depth=2, num_round=6, checkpoint_every=10)
+    kept, errors = HistogramBooster(params).fit(rows, rows)
+    assert len(set(steps[1:])) == 1
+    renewed, same_errors = HistogramBooster(replace(params, checkpoint_every=2)).fit(rows, rows)
+    assert renewed.getOrDefault(renewed.trees) == kept.getOrDefault(kept.trees)
+    assert same_errors == errors
