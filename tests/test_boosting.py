@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from churnwise import schema as S
@@ -160,3 +161,16 @@ def test_rounds_between_checkpoints_build_on_the_same_blocks(spark, monkeypatch)
     renewed, same_errors = HistogramBooster(replace(params, checkpoint_every=2)).fit(rows, rows)
     assert renewed.getOrDefault(renewed.trees) == kept.getOrDefault(kept.trees)
     assert same_errors == errors
+
+
+def test_the_driver_gets_one_sum_for_each_feature_of_a_wide_level(spark, monkeypatch):
+    rows = spark.range(16_000).select(
+        (F.xxhash64("id") % 3 == 0).cast("int").alias("label"),
+        F.array((F.xxhash64("id") % 50).cast("double"), (F.xxhash64("id") % 7).cast("double")).alias("features"),
+    )
+    received, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda self: received.append(collect(self)) or received[-1])
+    HistogramBooster(XGBParams(max_depth=5, num_round=1, colsample_bytree=1.0)).fit(rows)
+    sums = [len(found) for found in received if isinstance(found[0], tuple)]
+    assert len(sums) == 5
+    assert sums[0] == 2 * 8 and sums[-1] == 2
