@@ -87,6 +87,18 @@ def test_links_connect_exactly_the_codes_within_two_bits(spark):
     assert {c: found.get(c, c) for c in codes} == {c: find(c) for c in codes}
 
 
+def test_only_codes_that_share_segments_are_compared(spark):
+    chance = random.Random(4)
+    apart = [chance.getrandbits(63) for _ in range(300)]
+    for max_bits in (0, 2, 4):
+        near = {code ^ sum(1 << bit for bit in chance.sample(range(63), max_bits)) for code in apart[:100]}
+        codes = {*apart, *near}
+        table = spark.createDataFrame([(c,) for c in codes], "code long")
+        found = {row.code for row in simhash.close_codes(table, max_bits).collect()}
+        linked = near | {*apart[:100]} if max_bits else set()
+        assert linked <= found and len(found - linked) < 5
+
+
 def test_one_document_of_each_near_group_stays(documents):
     words = [f"w{i}" for i in range(2000)]
     texts = [(3, " ".join(words)), (1, " ".join(words + ["more"])), (2, None), (5, ""), (9, "quite different"), (9, "quite different")]
