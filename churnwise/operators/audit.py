@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from churnwise import schema as S
 from churnwise.functions import DECIMAL_PATTERN
+from churnwise.operators.metrics import null_safe_join
+from churnwise.session import stored
 
 
 def category_value_audit(raw: DataFrame) -> DataFrame:
@@ -57,7 +59,11 @@ def total_charges_audit(raw: DataFrame) -> DataFrame:
 def subscriber_duplicates(raw: DataFrame) -> DataFrame:
     """Customers with more than one row: exact repeats versus conflicts.
 
-    Two aggregations, both with map-side combining: first identical rows
+    Most customers have one row, so ids are counted first and only the rows of
+    repeated ones are compared.  The ids of those are stored: Spark knows their
+    size then, and shuffles the rows to them only if they are too many to broadcast.
+
+    Two aggregations follow, both with map-side combining: first identical rows
     collapse to (row, count) -- grouping treats NULL = NULL and NaN = NaN --
     then per customer the distinct rows are counted and each column is tested
     for disagreement (min != max, or some but not all values NULL).  A
@@ -65,7 +71,9 @@ def subscriber_duplicates(raw: DataFrame) -> DataFrame:
     before partial aggregation has shrunk it.
     """
     cols = S.RAW_COLUMNS
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(raw.groupBy(S.KEY).count().where("count > 1").select(S.KEY), "repeated-customers")
+    rows = null_safe_join(raw, repeated, [S.KEY], "left_semi")
+    distinct_rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     aggs = [F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
     differs = []
     for c in cols[1:]:
@@ -78,8 +86,7 @@ def subscriber_duplicates(raw: DataFrame) -> DataFrame:
             | ((F.col(f"cnt_{c}") > 0) & (F.col(f"cnt_{c}") < F.col("distinct_rows"))),
             F.lit(c),
         ))
-    per_customer = distinct_rows.groupBy(S.KEY).agg(*aggs).where(F.col("rows") > 1)
-    return per_customer.select(
+    return distinct_rows.groupBy(S.KEY).agg(*aggs).select(
         S.KEY,
         F.col("rows").cast("bigint").alias("rows"),
         F.col("distinct_rows").cast("bigint").alias("distinct_rows"),

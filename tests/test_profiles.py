@@ -66,3 +66,15 @@ def test_conflict_columns_on_built_rows(spark):
     assert out["K1"].conflict_columns == ["tenure", "TotalCharges"]
     assert (out["K2"].rows, out["K2"].distinct_rows, out["K2"].conflict_columns) == (2, 1, [])
     assert out["K4"].conflict_columns == ["gender"]
+
+
+def test_only_rows_of_repeated_customers_are_compared(spark):
+    from churnwise import schema as S
+
+    ids = ["K1", "K2", "K2", None, None, "K3"]
+    df = spark.createDataFrame([(key, "Male", i % 2) + (None,) * 18 for i, key in enumerate(ids)], S.RAW_SCHEMA)
+    found = audit.subscriber_duplicates(df)
+    assert {(r.customerID, r.rows, *r.conflict_columns) for r in found.collect()} == {
+        ("K2", 2, "SeniorCitizen"), (None, 2, "SeniorCitizen")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan.split("Aggregate")[-1]  # rows are dropped before they are grouped
